@@ -1,0 +1,130 @@
+"""A declared pipeline of named datasets, refreshed in the order they are declared.
+
+* A *streaming table* is fed incrementally: each refresh reads only input that arrived since
+  the last one (a checkpointed ``availableNow`` stream into an append-only Parquet table).
+* A *materialized table* is recomputed from its current inputs on every refresh and stored as a
+  new snapshot version, so readers never see a half-written result.
+
+Expectations drop failing rows and count them per refresh without a second pass; the counts go
+to an event log next to the tables.  Dataset comments are kept with the dataset.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+from dataclasses import dataclass, field
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from lakeshelf.operators.quality import expect_or_drop
+from lakeshelf.storage import fs
+from lakeshelf.storage.snapshots import SnapshotTable
+from lakeshelf.streaming.ingest import append_files, run_available
+
+
+@dataclass
+class Dataset:
+    name: str
+    comment: str
+    kind: str  # "streaming" or "materialized"
+    build: Callable[["LivePipeline"], DataFrame]
+    expectations: dict[str, str] = field(default_factory=dict)
+
+
+class LivePipeline:
+    def __init__(self, spark: SparkSession, root: str, timeout_s: float = 900):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.timeout_s = timeout_s
+        self.datasets: dict[str, Dataset] = {}
+
+    # ------------------------------------------------------------------ declaring
+    def streaming_table(self, name: str, comment: str, build, expectations=None) -> None:
+        self.datasets[name] = Dataset(name, comment, "streaming", build, dict(expectations or {}))
+
+    def materialized_table(self, name: str, comment: str, build) -> None:
+        self.datasets[name] = Dataset(name, comment, "materialized", build)
+
+    # ------------------------------------------------------------------ reading
+    def path(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
+
+    def _schema_path(self, name: str) -> str:
+        return f"{self.root}/schemas/{name}.json"
+
+    def _schema(self, name: str) -> T.StructType:
+        return T.StructType.fromJson(json.loads(fs.read_text(self.spark, self._schema_path(name))))
+
+    def read(self, name: str) -> DataFrame:
+        """Current rows of a dataset (batch)."""
+        ds = self.datasets[name]
+        if ds.kind == "materialized":
+            return SnapshotTable(self.spark, self.path(name)).read()
+        return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
+
+    def read_stream(self, name: str) -> DataFrame:
+        """New rows of a streaming dataset, as a stream."""
+        return self.spark.readStream.schema(self._schema(name)).parquet(self.path(name))
+
+    def comment(self, name: str) -> str:
+        meta = json.loads(fs.read_text(self.spark, f"{self.path(name)}/_dataset.json"))
+        return meta["comment"]
+
+    def events(self) -> DataFrame:
+        """The event log: one row per dataset refresh with its expectation counts."""
+        return self.spark.read.schema(
+            "time_ms bigint, dataset string, kind string, dropped map<string,bigint>"
+        ).json(f"{self.root}/events")
+
+    # ------------------------------------------------------------------ refreshing
+    def refresh(self) -> dict[str, dict[str, int]]:
+        """Refresh every dataset in declaration order; returns the rows dropped per
+        expectation, per dataset."""
+        report = {}
+        for ds in self.datasets.values():
+            report[ds.name] = self._refresh_one(ds)
+        return report
+
+    def _describe(self, ds: Dataset) -> None:
+        meta = f"{self.path(ds.name)}/_dataset.json"
+        if not fs.exists(self.spark, meta):
+            fs.write_text(self.spark, meta, json.dumps(
+                {"name": ds.name, "comment": ds.comment, "kind": ds.kind}))
+
+    def _refresh_one(self, ds: Dataset) -> dict[str, int]:
+        dropped: dict[str, int] = {}
+        df = ds.build(self)
+        if ds.kind == "materialized":
+            table = SnapshotTable(self.spark, self.path(ds.name))
+            if ds.expectations:
+                df, obs = expect_or_drop(df, ds.expectations, f"{ds.name}_expectations")
+            table.create_as(df, comment=ds.comment, replace=table.exists(),
+                            operation="COMPLETE REFRESH")
+            if ds.expectations:
+                dropped = {k: int(v) for k, v in obs.get.items()}
+        else:
+            if not fs.exists(self.spark, self._schema_path(ds.name)):
+                fs.write_text(self.spark, self._schema_path(ds.name), df.schema.json())
+            obs_name = None
+            if ds.expectations:
+                obs_name = f"{ds.name}_expectations"
+                df, _ = expect_or_drop(df, ds.expectations, obs_name)
+            q = append_files(df, self.path(ds.name), f"{self.root}/checkpoints/{ds.name}",
+                             name=None)
+            run_available(q, self.timeout_s)
+            if obs_name:
+                dropped = {k: 0 for k in ds.expectations}
+                for p in q.recentProgress:
+                    metrics = p.observedMetrics.get(obs_name) if p.observedMetrics else None
+                    if metrics is not None:
+                        for k in ds.expectations:
+                            dropped[k] += int(metrics[k] or 0)
+        self._describe(ds)
+        event = {"time_ms": int(time.time() * 1000), "dataset": ds.name, "kind": ds.kind,
+                 "dropped": dropped}
+        fs.write_text(self.spark, f"{self.root}/events/{event['time_ms']}-{ds.name}.json",
+                      json.dumps(event) + "\n", overwrite=True)
+        return dropped
