@@ -98,7 +98,7 @@ def multi_copy_orders(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.size("multiple_copies") > 0))
 
 
-def discounted_subtotals_job(spark: SparkSession, folder: str) -> DataFrame:
+def discounted_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's subtotal after a 20% discount, truncated to a whole number, and their sum."""
     orders = read_table(spark, folder, "book_orders")
     after = discounted_subtotals("books")
@@ -127,3 +127,45 @@ def daily_customer_books_backfill(spark: SparkSession, folder: str) -> DataFrame
     use_utc(spark)
     return daily_books_backfill(read_table(spark, folder, "order_feed"),
                                 read_table(spark, folder, "customers"))
+
+
+# ---------------------------------------------------------------------- reference SQL (DuckDB)
+# What the jobs above return, stated in DuckDB SQL over the same tables; the tests compare the
+# Spark jobs with these.  Text that is not valid JSON gives NULL fields, hence the json_valid
+# guards.
+
+PROFILE_NAME_COUNTRY_SQL = """
+SELECT customer_id,
+       CASE WHEN json_valid(profile) THEN json_extract_string(profile, '$.first_name') END AS first_name,
+       CASE WHEN json_valid(profile) THEN json_extract_string(profile, '$.address.country') END AS country
+FROM customers
+"""
+
+UPDATE_ROW_AND_CUSTOMER_COUNTS_SQL = """
+SELECT count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers FROM customer_updates
+"""
+
+DAILY_BOOKS_PER_CUSTOMER_SQL = """
+WITH names AS (
+  SELECT customer_id,
+         CASE WHEN json_valid(profile) THEN json_extract_string(profile, '$.first_name') END AS f_name,
+         CASE WHEN json_valid(profile) THEN json_extract_string(profile, '$.last_name') END AS l_name
+  FROM customers)
+SELECT o.customer_id, n.f_name, n.l_name,
+       make_timestamp((o.order_timestamp - o.order_timestamp % 86400) * 1000000) AS order_date,
+       CAST(sum(o.quantity) AS BIGINT) AS books_counts
+FROM order_feed o JOIN names n ON o.customer_id = n.customer_id
+WHERE o.quantity > 0
+GROUP BY ALL
+"""
+
+BESTSELLER_QUANTITIES_PER_CUSTOMER_SQL = """
+WITH lines AS (SELECT customer_id, UNNEST(books) AS book FROM book_orders),
+enriched AS (
+  SELECT l.customer_id, l.book.book_id AS book_id, l.book.quantity AS quantity
+  FROM lines l JOIN books b ON l.book.book_id = b.book_id)
+SELECT customer_id, """ + ",\n       ".join(
+    f"CAST(sum(quantity) FILTER (WHERE book_id = '{b}') AS BIGINT) AS \"{b}\"" for b in LISTED_BOOKS
+) + """
+FROM enriched GROUP BY customer_id
+"""

@@ -44,3 +44,29 @@ def email_domain_udf(spark: SparkSession, folder: str) -> DataFrame:
     view = _customers_view(spark, folder)
     fn = email.register_email_domain(spark, "get_domain")
     return spark.sql(f"SELECT customer_id, email, {fn}(email) AS domain FROM {view}")
+
+
+# ---------------------------------------------------------------------- reference SQL (DuckDB)
+# The same results in DuckDB SQL (lists index from 1 there); the tests compare with these.
+
+EMAIL_URL_SQL = """
+SELECT customer_id, email,
+       CASE WHEN email LIKE '%@%' THEN 'https://www.' || string_split(email, '@')[2] END AS domain
+FROM customers
+"""
+
+EMAIL_SITE_TYPE_SQL = """
+SELECT customer_id, email,
+       CASE WHEN email LIKE '%.com' THEN 'Commercial business'
+            WHEN email LIKE '%.org' THEN 'Non-profits organization'
+            WHEN email LIKE '%.edu' THEN 'Educational institution'
+            WHEN email LIKE '%@%' THEN 'Unknown extension for domain: ' || string_split(email, '@')[2]
+       END AS site_type
+FROM customers
+"""
+
+EMAIL_DOMAIN_SQL = """
+SELECT customer_id, email,
+       CASE WHEN email LIKE '%@%' THEN string_split(email, '@')[2] END AS domain
+FROM customers
+"""

@@ -253,3 +253,71 @@ def recent_phones_global_view(spark: SparkSession, folder: str) -> DataFrame:
     view = unique_name("latest_phones")
     catalog.create_global_view(spark, view, f"SELECT * FROM {table} WHERE year > 2020 ORDER BY year DESC")
     return spark.newSession().table(f"global_temp.{view}")
+
+
+# ---------------------------------------------------------------------- reference SQL (DuckDB)
+# What the jobs above return, in DuckDB SQL over the source tables; the tests compare with these.
+
+_EMPLOYEE_VERSIONS = """
+WITH v1 AS (SELECT id, name, salary FROM employees),
+v2 AS (SELECT id, name, CASE WHEN name LIKE 'A%' THEN salary + 10 ELSE salary END AS salary FROM v1),
+v5 AS (SELECT id, name, CASE WHEN name LIKE '%o%' THEN salary * 2 ELSE salary END AS salary FROM v2),
+v7 AS (SELECT * FROM v5 WHERE NOT coalesce(name LIKE 'A%', false))
+"""
+
+RAISED_A_SALARIES_SQL = _EMPLOYEE_VERSIONS + "SELECT * FROM v2"
+
+DOUBLED_O_SALARIES_SQL = """
+SELECT id, name, CASE WHEN name LIKE '%o%' THEN salary * 2 ELSE salary END AS salary FROM employees
+"""
+
+WITHOUT_A_NAMES_SQL = """
+SELECT id, name, salary FROM employees WHERE NOT coalesce(name LIKE 'A%', false)
+"""
+
+NO_EMPLOYEES_SQL = "SELECT id, name, salary FROM employees WHERE false"
+
+EMPLOYEE_VERSION_SUMMARY_SQL = _EMPLOYEE_VERSIONS + """
+SELECT 0::BIGINT AS version, 'CREATE' AS operation, 0::BIGINT AS num_rows, NULL::DOUBLE AS salary_sum
+UNION ALL SELECT 1, 'WRITE', count(*), sum(salary) FROM v1
+UNION ALL SELECT 2, 'UPDATE', count(*), sum(salary) FROM v2
+UNION ALL SELECT 3, 'DELETE', 0, NULL
+UNION ALL SELECT 4, 'RESTORE', count(*), sum(salary) FROM v2
+UNION ALL SELECT 5, 'UPDATE', count(*), sum(salary) FROM v5
+UNION ALL SELECT 6, 'OPTIMIZE', count(*), sum(salary) FROM v5
+UNION ALL SELECT 7, 'DELETE', count(*), sum(salary) FROM v7
+"""
+
+LAST_EMPLOYEE_VERSION_SQL = _EMPLOYEE_VERSIONS + "SELECT * FROM v7"
+
+ROUNDED_FAMILY_SQL = "SELECT id, name, round(age) AS age FROM family_members"
+
+FAMILY_RULE_VIOLATIONS_SQL = """
+SELECT 'age_validation' AS rule, count(*) FILTER (WHERE NOT coalesce(age > 0, false)) AS violations,
+       count(*) FILTER (WHERE NOT coalesce(age > 0, false)) = 0 AS accepted
+FROM family_members
+UNION ALL
+SELECT 'name_validation', count(*) FILTER (WHERE NOT coalesce(name NOT LIKE 'Mar%', false)),
+       count(*) FILTER (WHERE NOT coalesce(name NOT LIKE 'Mar%', false)) = 0
+FROM family_members
+"""
+
+FAMILY_NAME_NULLS_SQL = """
+SELECT 'name' AS column_name, count(*) FILTER (WHERE name IS NULL) AS nulls,
+       count(*) FILTER (WHERE name IS NULL) = 0 AS accepted
+FROM family_members
+"""
+
+FAMILY_ROWS_SQL = "SELECT id, name, age FROM family_members"
+
+BOOKS_WITH_LITERAL_ROWS_SQL = """
+SELECT book_id, title, author, category, price FROM books
+UNION ALL SELECT 'B9999999998', 'Quiet ledger', 'Ansel Vorn', 'Computer Science', 1000.0
+UNION ALL SELECT 'B9999999999', 'Copper atlas', NULL, 'Poetry', 12.5
+"""
+
+NIMBUS_PHONES_SQL = "SELECT id, name, brand, year FROM phones WHERE brand = 'Nimbus'"
+
+PHONE_BRANDS_SQL = "SELECT DISTINCT brand FROM phones"
+
+PHONES_AFTER_2020_SQL = "SELECT id, name, brand, year FROM phones WHERE year > 2020 ORDER BY year DESC"

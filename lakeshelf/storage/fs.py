@@ -101,3 +101,13 @@ def count_files(spark: SparkSession, path: str) -> int:
         if not name.startswith(("_", ".")):
             n += 1
     return n
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or folder within one file system (a metadata operation, so an arriving file
+    appears whole).  The destination's parent folder is created if needed."""
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")

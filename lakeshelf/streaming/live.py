@@ -80,12 +80,13 @@ class LivePipeline:
         ).json(f"{self.root}/events")
 
     # ------------------------------------------------------------------ refreshing
-    def refresh(self) -> dict[str, dict[str, int]]:
-        """Refresh every dataset in declaration order; returns the rows dropped per
-        expectation, per dataset."""
+    def refresh(self, only: list[str] | None = None) -> dict[str, dict[str, int]]:
+        """Refresh every dataset (or the ``only`` ones) in declaration order; returns the rows
+        dropped per expectation, per dataset."""
         report = {}
         for ds in self.datasets.values():
-            report[ds.name] = self._refresh_one(ds)
+            if only is None or ds.name in only:
+                report[ds.name] = self._refresh_one(ds)
         return report
 
     def _describe(self, ds: Dataset) -> None:
