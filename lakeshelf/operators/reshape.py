@@ -51,7 +51,7 @@ def customer_book_sets(orders: DataFrame) -> DataFrame:
 
     Orders are first reduced per (customer, order) - a shuffle spread over order ids, so one
     large account does not land in a single task - and only then gathered per customer.  Arrays
-    are sorted so results are stable.
+    are sorted so results are stable, and NULL elements are left out of every array.
     """
     per_order = (orders
                  .select("customer_id", "order_id", F.col("books.book_id").alias("ids"))
@@ -62,12 +62,12 @@ def customer_book_sets(orders: DataFrame) -> DataFrame:
         F.flatten(F.collect_list(F.array_repeat(F.col("order_id"), F.col("n").cast("int")))).alias("orders_list"),
         F.array_distinct(F.flatten(F.collect_list("id_arrays"))).alias("id_arrays"),
     )
-    books_set = F.flatten(F.col("id_arrays"))
+    books_set = F.filter(F.flatten(F.col("id_arrays")), lambda x: x.isNotNull())
     return gathered.select(
         "customer_id",
         F.array_sort("orders_set").alias("orders_set"),
         F.array_sort(books_set).alias("books_set"),
-        F.array_sort(F.array_distinct(F.filter(books_set, lambda x: x.isNotNull()))).alias("unique_books_set"),
+        F.array_sort(F.array_distinct(books_set)).alias("unique_books_set"),
         F.array_sort(F.filter("orders_list", lambda x: x.isNotNull())).alias("orders_list"),
     )
 
