@@ -1,5 +1,5 @@
 """The declared order flow: raw orders -> customers lookup -> cleaned orders -> daily books per
-customer for China and for France.
+customer for China and for France (computed together in one pass, then split).
 
 ``orders_raw`` and ``orders_cleaned`` are streaming tables (each refresh adds only new input);
 ``customers`` and the two country tables are recomputed on every refresh.
@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from lakeshelf.operators.joins import lookup_join
 from lakeshelf.plans.orders import cleaned_orders, country_daily_books, customer_lookup
@@ -41,8 +42,14 @@ def declare_order_flow(spark: SparkSession, root: str, orders_source: str,
                                  customer_lookup(p.read("customers"), with_country=True),
                                  join=partial(lookup_join, salt=salt)),
         expectations=ORDER_RULES)
+    # One pass over the cleaned orders for all listed countries; each country table is then a
+    # filter over that much smaller summary.
+    flow.materialized_table(
+        "country_daily_customer_books", "Daily number of books per customer in the listed countries",
+        lambda p: country_daily_books(p.read("orders_cleaned"), [c for _, c in COUNTRY_TABLES]))
     for table, country in COUNTRY_TABLES:
         flow.materialized_table(
             table, f"Daily number of books per customer in {country}",
-            lambda p, c=country: country_daily_books(p.read("orders_cleaned"), [c]).drop("country"))
+            lambda p, c=country: (p.read("country_daily_customer_books")
+                                  .where(F.col("country") == c).drop("country")))
     return flow

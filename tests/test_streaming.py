@@ -117,7 +117,7 @@ def test_declared_flow_counts_dropped_rows_and_keeps_comments(spark):
     assert flow.comment("orders_raw") == "The raw books orders, ingested from orders-raw"
     assert flow.refresh()["orders_cleaned"] == {"valid_order_number": 0}
     assert flow.read("orders_raw").count() == len(ORDER_ROWS)
-    assert flow.events().count() == 10
+    assert flow.events().count() == 12
 
 
 def test_views_visibility(spark):
@@ -132,3 +132,25 @@ def test_views_visibility(spark):
     other = spark.newSession()
     assert not other.catalog.tableExists(temp)
     assert spark.table(f"global_temp.{glob}").count() == 2
+
+
+def test_author_counts_sql_over_a_stream(spark):
+    from lakeshelf.storage.snapshots import SnapshotTable
+    from lakeshelf.streaming.catalogue import author_counts
+    from lakeshelf.streaming.complete import write_complete
+    from lakeshelf.streaming.ingest import run_available
+
+    root = new_dir(spark, "authors")
+    schema = "book_id STRING, author STRING"
+    # Made-up catalogue rows: a NULL author, authors differing only by case or a space.
+    spark.createDataFrame([("b1", "Ann"), ("b2", "ann"), ("b3", None), (None, "Ann")], schema) \
+        .write.parquet(f"{root}/books")
+    stream = author_counts(spark, spark.readStream.schema(schema).parquet(f"{root}/books"))
+    assert stream.isStreaming
+    table = SnapshotTable(spark, f"{root}/counts")
+    run_available(write_complete(stream, table, f"{root}/ckpt"))
+    spark.createDataFrame([("b4", "Ann "), ("b5", "Ann")], schema).write.mode("append").parquet(f"{root}/books")
+    stream = author_counts(spark, spark.readStream.schema(schema).parquet(f"{root}/books"))
+    run_available(write_complete(stream, table, f"{root}/ckpt"))
+    assert bag(table.read()) == Counter({("Ann", 2): 1, ("ann", 1): 1, (None, 1): 1, ("Ann ", 1): 1})
+    assert [v.operation for v in table.versions()][-2:] == ["STREAMING UPDATE", "STREAMING UPDATE"]
