@@ -106,13 +106,23 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataF
 
 
 def update_table(table: SnapshotTable, assignments: Mapping[str, object], where=None):
-    """Apply ``update_where`` to a snapshot table and commit it as an UPDATE version."""
-    new = update_where(table.read(), assignments, where)
-    return table.rewrite(new, "UPDATE", {"predicate": str(where), "set": {k: str(v) for k, v in assignments.items()}})
+    """Apply ``update_where`` to a snapshot table as an UPDATE version.  Only the data folders
+    holding matching rows are rewritten; a table grown by appends keeps its untouched folders."""
+    params = {"predicate": str(where), "set": {k: str(v) for k, v in assignments.items()}}
+    if where is None:
+        return table.rewrite(update_where(table.read(), assignments), "UPDATE", params)
+    touched = table.dirs_holding(_matches(where))
+    if not touched:
+        return table.replace_dirs([], table.read().limit(0), "UPDATE", params)
+    rows = update_where(table.read_dirs(touched), assignments, where)
+    return table.replace_dirs(touched, rows, "UPDATE", params)
 
 
 def delete_from_table(table: SnapshotTable, where=None):
-    """Apply ``delete_where`` to a snapshot table and commit it as a DELETE version."""
+    """Apply ``delete_where`` to a snapshot table as a DELETE version.  Without a predicate the
+    new version is empty; with one, only folders holding matching rows are rewritten."""
     if where is None:
         return table.overwrite(table.read().limit(0), operation="DELETE", parameters={"predicate": "true"})
-    return table.rewrite(delete_where(table.read(), where), "DELETE", {"predicate": str(where)})
+    touched = table.dirs_holding(_matches(where))
+    rows = delete_where(table.read_dirs(touched), where)
+    return table.replace_dirs(touched, rows, "DELETE", {"predicate": str(where)})

@@ -199,6 +199,39 @@ class SnapshotTable:
         df = self.spark.read.schema(schema).parquet(*v.dirs)
         return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
+    def read_dirs(self, dirs: list[str], version: int | None = None) -> DataFrame:
+        """Rows of some of a version's data folders."""
+        v = self.current() if version is None else self.version(version)
+        if not dirs:
+            return self.spark.createDataFrame([], v.schema)
+        df = self.spark.read.schema(v.schema).parquet(*dirs)
+        return df.select(*[F.col(f"`{f.name}`") for f in v.schema.fields])
+
+    def dirs_holding(self, where: Column) -> list[str]:
+        """The current data folders holding at least one row that matches ``where``.  One
+        filtered scan (the predicate is pushed to Parquet); only folder names reach the driver."""
+        v = self.current()
+        if not v.dirs:
+            return []
+        marker = f"/{DATA}/"
+        found = (self.read().where(where)
+                 .select(F.regexp_extract(F.col("_metadata.file_path"),
+                                          f"^(.*{marker}[^/]+)", 1).alias("d"))
+                 .distinct().collect())
+        hit = {r["d"] for r in found}
+        by_qualified = {fs.qualify(self.spark, d): d for d in v.dirs}
+        return [by_qualified[q] for q in by_qualified if q in hit]
+
+    def replace_dirs(self, old_dirs: list[str], rows: DataFrame, operation: str,
+                     parameters: dict | None = None) -> Version:
+        """Commit a version in which ``old_dirs`` are replaced by one new folder holding
+        ``rows`` (copy on write per data folder; the other folders are kept as they are)."""
+        base = self.current()
+        rows = conform_by_name(rows, base.schema)
+        path = self._write_rows(rows, base, base.version + 1)
+        kept = [d for d in base.dirs if d not in set(old_dirs)]
+        return self._commit(base, operation, kept + [path], parameters=parameters or {})
+
     # ------------------------------------------------------------------ writing
     def _commit(self, base: Version | None, operation: str, dirs: list[str], **changes) -> Version:
         number = 0 if base is None else base.version + 1

@@ -162,3 +162,20 @@ def test_partitioned_table_keeps_column_order_and_null_partition(spark):
     assert t.read().columns == ["id", "name", "age"]
     assert rows(t.read()) == [(1, "Mara", 3.0), (2, None, 4.0)]
     assert layout.detail(t, "p").collect()[0]["partition_columns"] == ["name"]
+
+
+def test_changes_rewrite_only_folders_with_matching_rows(spark):
+    t = SnapshotTable(spark, new_dir(spark, "cow"))
+    t.create(SCHEMA)
+    t.append(spark.createDataFrame([(1, "Adam", 1.0), (2, "bob", 2.0)], SCHEMA))
+    t.append(spark.createDataFrame([(3, "carl", 3.0)], SCHEMA))
+    first, second = t.current().dirs
+    update_table(t, {"salary": "salary * 10"}, "name LIKE 'A%'")
+    dirs = t.current().dirs
+    assert second in dirs and first not in dirs and len(dirs) == 2
+    assert rows(t.read()) == [(1, "Adam", 10.0), (2, "bob", 2.0), (3, "carl", 3.0)]
+    delete_from_table(t, "id = 3")
+    assert second not in t.current().dirs
+    assert rows(t.read()) == [(1, "Adam", 10.0), (2, "bob", 2.0)]
+    update_table(t, {"salary": "0"}, "name = 'nobody'")
+    assert rows(t.read()) == [(1, "Adam", 10.0), (2, "bob", 2.0)]
