@@ -65,7 +65,8 @@ def test_three_hops_equal_batch_for_any_split(spark):
     expected = None
     for split in ([ORDER_ROWS], [ORDER_ROWS[:3], ORDER_ROWS[3:6], ORDER_ROWS[6:]]):
         root, landing = _setup(spark, split)
-        hops = OrderHops(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers", salt=4)
+        hops = OrderHops(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers", salt=4,
+                         max_files_per_trigger=1)
         for path in landing:
             _arrive(spark, path, f"{root}/orders")
             hops.run_all()
