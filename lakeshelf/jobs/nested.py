@@ -169,3 +169,54 @@ SELECT customer_id, """ + ",\n       ".join(
 ) + """
 FROM enriched GROUP BY customer_id
 """
+
+# The jobs with nested (array and struct) results, stated the same way.
+
+ORDER_LINES_SQL = "SELECT order_id, customer_id, UNNEST(books) AS book FROM book_orders"
+
+ENRICHED_ORDER_LINES_SQL = """
+WITH lines AS (
+  SELECT order_id, order_timestamp, customer_id, quantity, total, books, UNNEST(books) AS book
+  FROM book_orders)
+SELECT l.*, b.book_id, b.title, b.author, b.category, b.price
+FROM lines l JOIN books b ON l.book.book_id = b.book_id
+"""
+
+_DELIVERY = ("SELECT order_id, order_timestamp, customer_id, quantity, total, books "
+             "FROM book_orders WHERE batch_name = '{}'")
+ORDERS_IN_EITHER_DELIVERY_SQL = _DELIVERY.format("orders") + " UNION " + _DELIVERY.format("orders-new")
+ORDERS_IN_BOTH_DELIVERIES_SQL = _DELIVERY.format("orders") + " INTERSECT " + _DELIVERY.format("orders-new")
+ORDERS_ONLY_IN_FIRST_DELIVERY_SQL = _DELIVERY.format("orders") + " EXCEPT " + _DELIVERY.format("orders-new")
+
+MULTI_COPY_LINES_SQL = """
+SELECT order_id, books, list_filter(books, lambda b: b.quantity >= 2) AS multiple_copies
+FROM book_orders
+WHERE len(list_filter(books, lambda b: b.quantity >= 2)) > 0
+"""
+
+DISCOUNTED_LINES_SQL = """
+WITH d AS (
+  SELECT order_id, books,
+         list_transform(books, lambda b: CAST(trunc(b.subtotal * 0.8) AS INTEGER)) AS after
+  FROM book_orders)
+SELECT order_id, books, after AS subtotal_after_discount,
+       CASE WHEN after IS NULL THEN NULL
+            WHEN len(list_filter(after, lambda x: x IS NULL)) > 0 THEN NULL
+            ELSE CAST(coalesce(list_sum(after), 0) AS INTEGER) END AS sliced
+FROM d
+"""
+
+CUSTOMER_BOOK_SETS_SQL = """
+WITH per AS (
+  SELECT customer_id, order_id, list_transform(books, lambda b: b.book_id) AS ids FROM book_orders),
+arrays AS (
+  SELECT customer_id, list_distinct(coalesce(list(ids) FILTER (WHERE ids IS NOT NULL), [])) AS id_arrays,
+         list(order_id) AS all_orders
+  FROM per GROUP BY customer_id)
+SELECT customer_id,
+       list_sort(list_distinct(all_orders)) AS orders_set,
+       list_sort(list_filter(flatten(id_arrays), lambda x: x IS NOT NULL)) AS books_set,
+       list_sort(list_distinct(list_filter(flatten(id_arrays), lambda x: x IS NOT NULL))) AS unique_books_set,
+       list_sort(list_filter(all_orders, lambda x: x IS NOT NULL)) AS orders_list
+FROM arrays
+"""

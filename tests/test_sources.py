@@ -51,6 +51,14 @@ def test_permissive_read_keeps_every_row(spark):
     assert got["B2;T;;;"]["title"] is None
 
 
+def test_permissive_read_nulls_only_the_bad_field(spark):
+    out = new_dir(spark, "perm2")
+    # A made-up line whose fifth piece is not a number.
+    fs.write_text(spark, f"{out}/a.csv", "h\nB1;A.b.c.d.e.f\n")
+    r = files.read_csv(spark, out, schema=BOOKS_SCHEMA, sep=".", header=True).collect()[0]
+    assert tuple(r) == ("B1;A", "b", "c", "d", None)
+
+
 def test_json_lines_and_multiline(spark):
     rows = [("c1", None, '{"first_name":"A"}', "2024"), ("c2", "x@y.z", "{bad", "2024")]
     schema = "customer_id STRING, email STRING, profile STRING, updated STRING"
