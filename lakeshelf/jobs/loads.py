@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshelf.operators.changes import latest_per_key, merge_insert_absent, merge_upsert
+from lakeshelf.operators.changes import insert_absent_into_table, latest_per_key, merge_into_table
 from lakeshelf.sources.files import BOOKS_SCHEMA, read_csv, read_json
 from lakeshelf.sources.sinks import write_delimited
 from lakeshelf.storage import catalog
@@ -38,12 +38,9 @@ def merge_customer_updates(table: SnapshotTable, updates: DataFrame) -> Snapshot
     (and its time) on known customers and new customers are inserted.  Idempotent."""
     source = latest_per_key(updates.select(*table.schema.fieldNames()), ["customer_id"],
                             ["updated", "email", "profile"])
-    merged = merge_upsert(
-        table.read(), source, ["customer_id"],
-        update_when="t.email IS NULL AND s.email IS NOT NULL",
-        update_set={"email": "s.email", "updated": "s.updated"},
-    )
-    table.rewrite(merged, "MERGE", {"matchedPredicates": "t.email IS NULL AND s.email IS NOT NULL"})
+    merge_into_table(table, source, ["customer_id"],
+                     update_when="t.email IS NULL AND s.email IS NOT NULL",
+                     update_set={"email": "s.email", "updated": "s.updated"})
     return table
 
 
@@ -51,9 +48,8 @@ def insert_new_titles(table: SnapshotTable, updates: DataFrame, category: str) -
     """Insert catalogue updates of one category whose (book_id, title) pair is not in the
     catalogue yet."""
     cond = f"category = '{category.replace(chr(39), chr(39) * 2)}'"
-    merged = merge_insert_absent(table.read(), updates.select(*table.schema.fieldNames()),
-                                 ["book_id", "title"], insert_when=cond)
-    table.rewrite(merged, "MERGE", {"notMatchedPredicates": cond})
+    insert_absent_into_table(table, updates.select(*table.schema.fieldNames()),
+                             ["book_id", "title"], insert_when=cond)
     return table
 
 

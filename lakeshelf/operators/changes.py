@@ -83,15 +83,19 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
     return joined.where(in_t | do_insert).select(*out)
 
 
+def absent_rows(target: DataFrame, source: DataFrame, keys: list[str], insert_when=None) -> DataFrame:
+    """Qualifying source rows whose key is absent from the target (repeats included).  Only the
+    target's key columns take part in the anti join; NULL keys never match."""
+    candidates = source.where(_matches(insert_when)).select(*target.columns)
+    present = target.select(*keys)
+    return candidates.join(present, on=[candidates[k] == present[k] for k in keys], how="left_anti")
+
+
 def merge_insert_absent(target: DataFrame, source: DataFrame, keys: list[str],
                         insert_when=None) -> DataFrame:
     """``MERGE INTO t USING s ON keys WHEN NOT MATCHED AND c THEN INSERT *``: the target plus
-    every qualifying source row whose key is absent from the target (repeats included).  Only the
-    target's key columns take part in the anti join."""
-    candidates = source.where(_matches(insert_when)).select(*target.columns)
-    present = target.select(*keys)
-    new_rows = candidates.join(present, on=[candidates[k] == present[k] for k in keys], how="left_anti")
-    return target.unionByName(new_rows)
+    every qualifying source row whose key is absent from the target."""
+    return target.unionByName(absent_rows(target, source, keys, insert_when))
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
@@ -126,3 +130,31 @@ def delete_from_table(table: SnapshotTable, where=None):
     touched = table.dirs_holding(_matches(where))
     rows = delete_where(table.read_dirs(touched), where)
     return table.replace_dirs(touched, rows, "DELETE", {"predicate": str(where)})
+
+
+def merge_into_table(table: SnapshotTable, source: DataFrame, keys: list[str], update_when=None,
+                     update_set: Mapping[str, object] | None = None, insert_when=None):
+    """``merge_upsert`` applied to a snapshot table as a MERGE version.  Only the data folders
+    holding a target row whose key appears in the source are rewritten, together with the
+    inserted rows; every other folder is kept as it is."""
+    source_keys = source.select(*keys).where(
+        F.lit(True) if not keys else _all_not_null(keys)).distinct()
+    touched = table.dirs_holding(rows_of=lambda rows: rows.join(source_keys, on=keys, how="left_semi"))
+    merged = merge_upsert(table.read_dirs(touched), source, keys, update_when=update_when,
+                          update_set=update_set, insert_when=insert_when)
+    return table.replace_dirs(touched, merged, "MERGE", {
+        "matchedPredicate": str(update_when), "notMatchedPredicate": str(insert_when)})
+
+
+def insert_absent_into_table(table: SnapshotTable, source: DataFrame, keys: list[str], insert_when=None):
+    """``merge_insert_absent`` applied to a snapshot table: the new rows are appended as one
+    MERGE version and no existing data is rewritten."""
+    return table.append(absent_rows(table.read(), source, keys, insert_when), operation="MERGE",
+                        by_name=True)
+
+
+def _all_not_null(cols: list[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(f"`{c}`").isNotNull()
+    return cond

@@ -48,12 +48,20 @@ def detail(table: SnapshotTable, name: str) -> DataFrame:
 def compact(table: SnapshotTable, target_bytes: int = DEFAULT_TARGET_BYTES) -> Version:
     """``OPTIMIZE``: rewrite the current rows as files of about ``target_bytes``.
 
-    The file count comes from the bytes on disk; ``coalesce`` merges input splits without a
-    shuffle, so each output task reads about one target's worth of data.
+    The file count comes from the bytes on disk.  For an unpartitioned table ``coalesce``
+    merges input splits without a shuffle, so each output task reads about one target's worth
+    of data; a partitioned table is range-partitioned on its partition columns first.
     """
     v = table.current()
     n = max(1, math.ceil(_data_bytes(table.spark, v) / target_bytes))
-    rows = table.read().coalesce(n)
+    rows = table.read()
+    if v.partition_columns:
+        # Give each task a contiguous range of partition values, so each partition folder gets
+        # few files; the row hash splits a large partition over several tasks.
+        spread = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
+        rows = rows.repartitionByRange(n, *[F.col(f"`{c}`") for c in v.partition_columns], spread)
+    else:
+        rows = rows.coalesce(n)
     return table.rewrite(rows, "OPTIMIZE", {"targetBytes": target_bytes, "files": n})
 
 

@@ -207,16 +207,20 @@ class SnapshotTable:
         df = self.spark.read.schema(v.schema).parquet(*dirs)
         return df.select(*[F.col(f"`{f.name}`") for f in v.schema.fields])
 
-    def dirs_holding(self, where: Column) -> list[str]:
-        """The current data folders holding at least one row that matches ``where``.  One
-        filtered scan (the predicate is pushed to Parquet); only folder names reach the driver."""
+    def dirs_holding(self, where: Column | None = None, rows_of=None) -> list[str]:
+        """The current data folders holding at least one row that matches ``where`` (or that
+        ``rows_of(current_rows)`` keeps, for join-based matches).  One scan with the predicate
+        pushed to Parquet; only folder names reach the driver."""
         v = self.current()
         if not v.dirs:
             return []
         marker = f"/{DATA}/"
-        found = (self.read().where(where)
-                 .select(F.regexp_extract(F.col("_metadata.file_path"),
-                                          f"^(.*{marker}[^/]+)", 1).alias("d"))
+        tagged = self.read().withColumn("_file", F.col("_metadata.file_path"))
+        if where is not None:
+            tagged = tagged.where(where)
+        if rows_of is not None:
+            tagged = rows_of(tagged)
+        found = (tagged.select(F.regexp_extract(F.col("_file"), f"^(.*{marker}[^/]+)", 1).alias("d"))
                  .distinct().collect())
         hit = {r["d"] for r in found}
         by_qualified = {fs.qualify(self.spark, d): d for d in v.dirs}

@@ -179,3 +179,35 @@ def test_changes_rewrite_only_folders_with_matching_rows(spark):
     assert rows(t.read()) == [(1, "Adam", 10.0), (2, "bob", 2.0)]
     update_table(t, {"salary": "0"}, "name = 'nobody'")
     assert rows(t.read()) == [(1, "Adam", 10.0), (2, "bob", 2.0)]
+
+
+def test_merges_touch_only_folders_with_matching_keys(spark):
+    from lakeshelf.operators.changes import insert_absent_into_table, merge_into_table
+
+    schema = "id BIGINT, name STRING, salary DOUBLE"
+    t = SnapshotTable(spark, new_dir(spark, "merge"))
+    t.create(schema)
+    t.append(spark.createDataFrame([(1, None, 1.0), (2, "b", 2.0)], schema))
+    t.append(spark.createDataFrame([(3, None, 3.0)], schema))
+    first, second = t.current().dirs
+    src = spark.createDataFrame([(1, "a", 9.0), (4, "d", 4.0), (None, "n", 0.0)], schema)
+    merge_into_table(t, src, ["id"], update_when="t.name IS NULL", update_set={"name": "s.name"})
+    assert second in t.current().dirs and first not in t.current().dirs
+    from collections import Counter
+
+    assert Counter(tuple(r) for r in t.read().collect()) == Counter(
+        [(1, "a", 1.0), (2, "b", 2.0), (3, None, 3.0), (4, "d", 4.0), (None, "n", 0.0)])
+    before = set(t.current().dirs)
+    insert_absent_into_table(t, spark.createDataFrame([(2, "b", 5.0), (5, "e", 5.0)], schema), ["id", "name"])
+    assert before < set(t.current().dirs)
+    assert t.read().count() == 6
+
+
+def test_compaction_of_a_partitioned_table(spark):
+    t = SnapshotTable(spark, new_dir(spark, "pcompact"))
+    data = spark.range(0, 600).selectExpr("id", "CAST(id % 3 AS STRING) AS grp")
+    t.create_as(data.repartition(12), partition_by=["grp"])
+    before = layout.files_of(t).count()
+    layout.compact(t)
+    assert layout.files_of(t).count() < before
+    assert rows(t.read()) == rows(data)
