@@ -32,16 +32,33 @@ def measured_bytes(df: DataFrame) -> int:
     return int(row["b"] or 0)
 
 
+def broadcast_limit_bytes(spark) -> int:
+    """The session's broadcast limit (``spark.sql.autoBroadcastJoinThreshold``), 0 if disabled."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix):
+            return max(0, int(float(raw[: -len(suffix)]) * units[suffix]))
+    return max(0, int(raw))
+
+
+def fits_broadcast(lookup: DataFrame, broadcast_limit: int | None = None) -> bool:
+    """Whether the measured lookup is under the broadcast limit."""
+    limit = broadcast_limit_bytes(lookup.sparkSession) if broadcast_limit is None else broadcast_limit
+    return limit > 0 and measured_bytes(lookup) <= limit
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner",
-                broadcast_limit: int | None = None, salt: int = 16) -> DataFrame:
-    """Join ``facts`` to ``lookup`` on equal ``keys`` (``inner`` or ``left``)."""
+                broadcast_limit: int | None = None, salt: int = 16,
+                broadcast: bool | None = None) -> DataFrame:
+    """Join ``facts`` to ``lookup`` on equal ``keys`` (``inner`` or ``left``).  ``broadcast``
+    passes a decision already taken with ``fits_broadcast`` (for example once per stream
+    start); otherwise the lookup is measured here."""
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
-    spark = lookup.sparkSession
-    if broadcast_limit is None:
-        broadcast_limit = int(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-                              .rstrip("b").rstrip("B") or 0)
-    if broadcast_limit > 0 and measured_bytes(lookup) <= broadcast_limit:
+    if broadcast is None:
+        broadcast = fits_broadcast(lookup, broadcast_limit)
+    if broadcast:
         return facts.join(F.broadcast(lookup), on=keys, how=how)
     spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(salt))
     salted_facts = facts.withColumn("_salt", spread.cast("int"))

@@ -325,9 +325,10 @@ class SnapshotTable:
     def append(self, df: DataFrame, operation: str = "WRITE", by_name: bool = False,
                txn: str | None = None) -> Version:
         """Add rows as a new version; earlier rows are not rewritten.  ``txn`` makes the call
-        idempotent: a second append with the same ``txn`` is skipped."""
+        idempotent for a single writer: if the latest version already carries the same ``txn``
+        (a replayed micro-batch), nothing is written."""
         base = self.current()
-        if txn is not None and any(v.txn == txn for v in self.versions()):
+        if txn is not None and base.txn == txn:
             return base
         rows = conform_by_name(df, base.schema) if by_name else conform(df, base.schema)
         path = self._write_rows(rows, base, base.version + 1)
@@ -337,7 +338,7 @@ class SnapshotTable:
                   parameters: dict | None = None, txn: str | None = None) -> Version:
         """Replace all rows, keeping the schema (``INSERT OVERWRITE``)."""
         base = self.current()
-        if txn is not None and any(v.txn == txn for v in self.versions()):
+        if txn is not None and base.txn == txn:
             return base
         rows = conform_by_name(df, base.schema) if by_name else conform(df, base.schema)
         path = self._write_rows(rows, base, base.version + 1)
