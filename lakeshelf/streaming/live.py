@@ -29,9 +29,12 @@ from lakeshelf.streaming.ingest import append_files, run_available
 class Dataset:
     name: str
     comment: str
-    kind: str  # "streaming" or "materialized"
+    kind: str  # "streaming", "materialized" or "split"
     build: Callable[["LivePipeline"], DataFrame]
     expectations: dict[str, str] = field(default_factory=dict)
+    # For "split": the column whose values route rows, and (table, value, comment) per table.
+    split_column: str | None = None
+    members: list[tuple[str, object, str]] = field(default_factory=list)
 
 
 class LivePipeline:
@@ -48,6 +51,15 @@ class LivePipeline:
     def materialized_table(self, name: str, comment: str, build) -> None:
         self.datasets[name] = Dataset(name, comment, "materialized", build)
 
+    def materialized_split(self, column: str, tables: list[tuple[str, object, str]], build) -> None:
+        """Several recomputed tables from one query: ``build`` runs once per refresh and each
+        ``(table, value, comment)`` receives the rows whose ``column`` equals ``value``, without
+        that column.  The shared result is kept (memory, then disk) only while the tables are
+        written, so the inputs are scanned once however many tables there are."""
+        group = "+".join(t for t, _, _ in tables)
+        self.datasets[group] = Dataset(group, "", "split", build, split_column=column,
+                                       members=list(tables))
+
     # ------------------------------------------------------------------ reading
     def path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
@@ -60,8 +72,10 @@ class LivePipeline:
 
     def read(self, name: str) -> DataFrame:
         """Current rows of a dataset (batch)."""
-        ds = self.datasets[name]
-        if ds.kind == "materialized":
+        ds = self.datasets.get(name)
+        if ds is None or ds.kind == "materialized":
+            if ds is None and not any(name == m[0] for d in self.datasets.values() for m in d.members):
+                raise KeyError(f"no dataset {name!r}")
             return SnapshotTable(self.spark, self.path(name)).read()
         return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
 
@@ -95,7 +109,33 @@ class LivePipeline:
             fs.write_text(self.spark, meta, json.dumps(
                 {"name": ds.name, "comment": ds.comment, "kind": ds.kind}))
 
+    def _refresh_split(self, ds: Dataset) -> dict[str, int]:
+        from pyspark import StorageLevel
+        from pyspark.sql import functions as F
+
+        shared = ds.build(self).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for table, value, comment in ds.members:
+                rows = shared.where(F.col(ds.split_column) == F.lit(value)).drop(ds.split_column)
+                target = SnapshotTable(self.spark, self.path(table))
+                target.create_as(rows, comment=comment, replace=target.exists(),
+                                 operation="COMPLETE REFRESH")
+                member = Dataset(table, comment, "materialized", ds.build)
+                self._describe(member)
+                self._log(member, {})
+        finally:
+            shared.unpersist()
+        return {}
+
+    def _log(self, ds: Dataset, dropped: dict[str, int]) -> None:
+        event = {"time_ms": int(time.time() * 1000), "dataset": ds.name, "kind": ds.kind,
+                 "dropped": dropped}
+        fs.write_text(self.spark, f"{self.root}/events/{event['time_ms']}-{ds.name}.json",
+                      json.dumps(event) + "\n", overwrite=True)
+
     def _refresh_one(self, ds: Dataset) -> dict[str, int]:
+        if ds.kind == "split":
+            return self._refresh_split(ds)
         dropped: dict[str, int] = {}
         df = ds.build(self)
         if ds.kind == "materialized":
@@ -124,8 +164,5 @@ class LivePipeline:
                         for k in ds.expectations:
                             dropped[k] += int(metrics[k] or 0)
         self._describe(ds)
-        event = {"time_ms": int(time.time() * 1000), "dataset": ds.name, "kind": ds.kind,
-                 "dropped": dropped}
-        fs.write_text(self.spark, f"{self.root}/events/{event['time_ms']}-{ds.name}.json",
-                      json.dumps(event) + "\n", overwrite=True)
+        self._log(ds, dropped)
         return dropped

@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from lakeshelf.operators.joins import lookup_join
 from lakeshelf.plans.orders import cleaned_orders, country_daily_books, customer_lookup
@@ -42,14 +41,10 @@ def declare_order_flow(spark: SparkSession, root: str, orders_source: str,
                                  customer_lookup(p.read("customers"), with_country=True),
                                  join=partial(lookup_join, salt=salt)),
         expectations=ORDER_RULES)
-    # One pass over the cleaned orders for all listed countries; each country table is then a
-    # filter over that much smaller summary.
-    flow.materialized_table(
-        "country_daily_customer_books", "Daily number of books per customer in the listed countries",
+    # One pass over the cleaned orders for every listed country, split into one table each.
+    flow.materialized_split(
+        "country",
+        [(table, country, f"Daily number of books per customer in {country}")
+         for table, country in COUNTRY_TABLES],
         lambda p: country_daily_books(p.read("orders_cleaned"), [c for _, c in COUNTRY_TABLES]))
-    for table, country in COUNTRY_TABLES:
-        flow.materialized_table(
-            table, f"Daily number of books per customer in {country}",
-            lambda p, c=country: (p.read("country_daily_customer_books")
-                                  .where(F.col("country") == c).drop("country")))
     return flow
