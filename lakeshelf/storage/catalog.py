@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeshelf.storage.writes import for_partitioned_write
+
 
 def _options(options: dict) -> str:
     if not options:
@@ -31,6 +33,8 @@ def create_table_as(spark: SparkSession, name: str, df: DataFrame, replace: bool
                     partition_by: list[str] | None = None, location: str | None = None,
                     comment: str | None = None) -> DataFrame:
     """``CREATE [OR REPLACE] TABLE name [PARTITIONED BY] [LOCATION] AS query`` in Parquet."""
+    if partition_by:
+        df = for_partitioned_write(df, partition_by)
     writer = df.write.format("parquet").mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshelf.storage import fs
+from lakeshelf.storage.writes import for_partitioned_write
 
 HISTORY = "_history"
 DATA = "data"
@@ -283,6 +284,8 @@ class SnapshotTable:
             raise ReadOnlyTable(f"{self.root} is read-only")
         df, obs = self._enforce(df, v)
         path = self._new_dir(number)
+        if v.partition_columns:
+            df = for_partitioned_write(df, v.partition_columns)
         writer = df.write.mode("errorifexists")
         if v.partition_columns:
             writer = writer.partitionBy(*v.partition_columns)
