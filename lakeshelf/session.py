@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,21 @@ def work_database(spark: SparkSession) -> str:
         location = f"{scratch_root(spark)}/warehouse-{uuid.uuid4().hex[:8]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, n: int | None):
+    """Start a streaming query with ``n`` shuffle partitions (its state partitions, fixed by
+    the checkpoint at the first start).  Streams do not get adaptive partition coalescing, so a
+    count sized for the cluster (one per core by default) matters more than in batch jobs.  The
+    query runs on a copy of the session taken at start, so the caller's setting is restored
+    right after."""
+    if n is None:
+        n = spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)

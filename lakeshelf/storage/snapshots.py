@@ -197,16 +197,27 @@ class SnapshotTable:
         for d in v.dirs:
             if not fs.exists(self.spark, d):
                 raise VersionExpired(f"version {v.version} of {self.root}: data folder {d} was removed")
-        df = self.spark.read.schema(schema).parquet(*v.dirs)
-        return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
+        return self._scan(v, v.dirs)
+
+    def _scan(self, v: Version, dirs: list[str]) -> DataFrame:
+        """One scan over the folders; a partitioned table's folders are separate partition
+        roots, which Spark reads one by one and unions."""
+        schema = v.schema
+        cols = [F.col(f"`{f.name}`") for f in schema.fields]
+        if not v.partition_columns:
+            return self.spark.read.schema(schema).parquet(*dirs).select(*cols)
+        parts = [self.spark.read.schema(schema).parquet(d).select(*cols) for d in dirs]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def read_dirs(self, dirs: list[str], version: int | None = None) -> DataFrame:
         """Rows of some of a version's data folders."""
         v = self.current() if version is None else self.version(version)
         if not dirs:
             return self.spark.createDataFrame([], v.schema)
-        df = self.spark.read.schema(v.schema).parquet(*dirs)
-        return df.select(*[F.col(f"`{f.name}`") for f in v.schema.fields])
+        return self._scan(v, dirs)
 
     def dirs_holding(self, where: Column | None = None, rows_of=None) -> list[str]:
         """The current data folders holding at least one row that matches ``where`` (or that

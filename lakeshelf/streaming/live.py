@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeshelf.operators.quality import expect_or_drop
+from lakeshelf.session import stream_partitions
 from lakeshelf.storage import fs
 from lakeshelf.storage.snapshots import SnapshotTable
 from lakeshelf.streaming.ingest import append_files, run_available
@@ -38,8 +39,12 @@ class Dataset:
 
 
 class LivePipeline:
-    def __init__(self, spark: SparkSession, root: str, timeout_s: float = 900):
+    def __init__(self, spark: SparkSession, root: str, timeout_s: float = 900,
+                 partitions: int | None = None):
+        """``partitions``: shuffle partitions of the streaming tables' queries (default: one
+        per core of the cluster)."""
         self.spark = spark
+        self.partitions = partitions
         self.root = root.rstrip("/")
         self.timeout_s = timeout_s
         self.datasets: dict[str, Dataset] = {}
@@ -153,8 +158,8 @@ class LivePipeline:
             if ds.expectations:
                 obs_name = f"{ds.name}_expectations"
                 df, _ = expect_or_drop(df, ds.expectations, obs_name)
-            q = append_files(df, self.path(ds.name), f"{self.root}/checkpoints/{ds.name}",
-                             name=None)
+            with stream_partitions(self.spark, self.partitions):
+                q = append_files(df, self.path(ds.name), f"{self.root}/checkpoints/{ds.name}")
             run_available(q, self.timeout_s)
             if obs_name:
                 dropped = {k: 0 for k in ds.expectations}

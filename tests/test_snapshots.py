@@ -206,8 +206,11 @@ def test_merges_touch_only_folders_with_matching_keys(spark):
 def test_compaction_of_a_partitioned_table(spark):
     t = SnapshotTable(spark, new_dir(spark, "pcompact"))
     data = spark.range(0, 600).selectExpr("id", "CAST(id % 3 AS STRING) AS grp")
-    t.create_as(data.repartition(12), partition_by=["grp"])
+    t.create_as(data.where("id < 150"), partition_by=["grp"])
+    for lo in (150, 300, 450):
+        t.append(data.where(f"id >= {lo} AND id < {lo + 150}"))
     before = layout.files_of(t).count()
+    assert before >= 12
     layout.compact(t)
     assert layout.files_of(t).count() < before
     assert rows(t.read()) == rows(data)
