@@ -16,7 +16,9 @@ import time
 from dataclasses import dataclass, field
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshelf.operators.quality import expect_or_drop
@@ -75,12 +77,17 @@ class LivePipeline:
     def _schema(self, name: str) -> T.StructType:
         return T.StructType.fromJson(json.loads(fs.read_text(self.spark, self._schema_path(name))))
 
+    def _kind(self, name: str) -> str:
+        ds = self.datasets.get(name)
+        if ds is not None and ds.kind != "split":
+            return ds.kind
+        if any(name == m[0] for d in self.datasets.values() for m in d.members):
+            return "materialized"
+        raise KeyError(f"no dataset {name!r}")
+
     def read(self, name: str) -> DataFrame:
         """Current rows of a dataset (batch)."""
-        ds = self.datasets.get(name)
-        if ds is None or ds.kind == "materialized":
-            if ds is None and not any(name == m[0] for d in self.datasets.values() for m in d.members):
-                raise KeyError(f"no dataset {name!r}")
+        if self._kind(name) == "materialized":
             return SnapshotTable(self.spark, self.path(name)).read()
         return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
 
@@ -115,9 +122,6 @@ class LivePipeline:
                 {"name": ds.name, "comment": ds.comment, "kind": ds.kind}))
 
     def _refresh_split(self, ds: Dataset) -> dict[str, int]:
-        from pyspark import StorageLevel
-        from pyspark.sql import functions as F
-
         shared = ds.build(self).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for table, value, comment in ds.members:
