@@ -47,3 +47,36 @@ def test_lookup_join_strategy_follows_measured_size(spark):
     assert "BroadcastHashJoin" in small_plan and "_salt" not in small_plan
     big_plan = plan(lookup_join(facts, lookup, ["k"], broadcast_limit=0, salt=4))
     assert "_salt" in big_plan and "Generate" in big_plan
+
+
+def test_large_stream_lookup_is_joined_through_its_buckets(spark):
+    from lakeshelf.plans.orders import silver_orders
+    from lakeshelf.session import new_dir
+    from lakeshelf.sources.sinks import write_json_lines
+    from lakeshelf.streaming.hops import OrderHops
+
+    root = new_dir(spark, "bucketed")
+    # Made-up customers and orders.
+    customers = spark.createDataFrame(
+        [(f"c{i}", None, '{"first_name":"F%d","last_name":"L"}' % i, "2023") for i in range(50)],
+        "customer_id STRING, email STRING, profile STRING, updated STRING")
+    write_json_lines(customers, f"{root}/customers", mode="overwrite")
+    hops = OrderHops(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers",
+                     partitions=4, broadcast_limit=0)
+    lookup, fits = hops.lookup()
+    assert not fits
+    orders = spark.createDataFrame(
+        [(f"o{i}", 1_700_000_000 + i, f"c{i % 7}", 1, None) for i in range(100)],
+        "order_id STRING, order_timestamp BIGINT, customer_id STRING, quantity BIGINT, "
+        "books ARRAY<STRUCT<book_id: STRING, quantity: BIGINT, subtotal: DOUBLE>>")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(silver_orders(orders, lookup))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    tree = text.split("\n\n")[0]
+    assert "SortMergeJoin" in tree
+    assert tree.count("Exchange (") == 1
+    assert "Bucketed: true" in text

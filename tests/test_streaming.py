@@ -63,10 +63,12 @@ def _arrive(spark, path, source):
 
 def test_three_hops_equal_batch_for_any_split(spark):
     expected = None
-    for split in ([ORDER_ROWS], [ORDER_ROWS[:3], ORDER_ROWS[3:6], ORDER_ROWS[6:]]):
+    splits = ([ORDER_ROWS], [ORDER_ROWS[:3], ORDER_ROWS[3:6], ORDER_ROWS[6:]])
+    for split, limit in zip(splits, (None, 0)):
         root, landing = _setup(spark, split)
-        hops = OrderHops(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers", salt=4,
-                         max_files_per_trigger=1)
+        # The second split joins through the bucketed lookup instead of a broadcast.
+        hops = OrderHops(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers",
+                         max_files_per_trigger=1, broadcast_limit=limit)
         for path in landing:
             _arrive(spark, path, f"{root}/orders")
             hops.run_all()
