@@ -21,15 +21,16 @@ SCHEMA_FILE = "_schema.json"
 
 
 def remembered_schema(spark: SparkSession, source: str, fmt: str, schema_dir: str,
-                      **options) -> T.StructType:
+                      infer=None, **options) -> T.StructType:
     """The stream's schema: read from ``schema_dir`` if stored, else inferred from the files
-    present now and stored.  An empty source with no stored schema is an error."""
+    present now (or by ``infer()``) and stored.  An empty source with no stored schema is an
+    error."""
     path = f"{schema_dir}/{SCHEMA_FILE}"
     if fs.exists(spark, path):
         return T.StructType.fromJson(json.loads(fs.read_text(spark, path)))
     if not [s for s in fs.list_dir(spark, source) if not s.name.startswith(("_", "."))]:
         raise FileNotFoundError(f"no files in {source} to infer a schema from, and none stored")
-    schema = spark.read.format(fmt).options(**options).load(source).schema
+    schema = infer() if infer else spark.read.format(fmt).options(**options).load(source).schema
     try:
         fs.write_text(spark, path, schema.json())
     except Exception:
