@@ -14,8 +14,9 @@ from lakeshelf.storage.snapshots import SnapshotTable
 def load_csv_table(spark: SparkSession, name: str, folder: str, schema: str = BOOKS_SCHEMA,
                    sep: str = ";") -> DataFrame:
     """A catalog table over a folder of delimited files with a header line each."""
+    # The marker is passed as a SQL escape so the OPTIONS text stays printable.
     return catalog.create_file_table(spark, name, schema, "csv", folder, sep=sep, header="true",
-                                     escape='"')
+                                     escape='"', nullValue="\\u0000")
 
 
 def load_json_table(spark: SparkSession, name: str, folder: str) -> DataFrame:

@@ -13,13 +13,23 @@ from pyspark.sql import types as T
 # Column order and types of the book catalogue export.
 BOOKS_SCHEMA = "book_id STRING, title STRING, author STRING, category STRING, price DOUBLE"
 
+# NULL is written as an empty field and an empty string as a quoted "".  Reading with a
+# ``nullValue`` that never occurs in data makes only unquoted empty fields NULL, so both come
+# back exactly.
+NULL_MARKER = "\u0000"
+
+
+def csv_read_options(sep: str = ",", header: bool = False) -> dict:
+    """Reader options matching the delimited sink: doubled quotes, exact NULL and empty."""
+    return {"sep": sep, "header": header, "escape": '"', "nullValue": NULL_MARKER}
+
 
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None,
              sep: str = ",", header: bool = False, **options) -> DataFrame:
     """Delimited text with an optional declared schema.  Quotes inside quoted values are doubled
-    (``""``), as the writers here produce them.  Malformed rows are kept with NULL in the fields
-    that do not fit (Spark's PERMISSIVE mode)."""
-    opts = {"sep": sep, "header": header, "escape": '"', "mode": "PERMISSIVE"}
+    (``""``), as the writers here produce them, and NULL and empty strings stay distinct.
+    Malformed rows are kept with NULL in the fields that do not fit (Spark's PERMISSIVE mode)."""
+    opts = dict(csv_read_options(sep, header), mode="PERMISSIVE")
     opts.update(options)
     reader = spark.read.options(**opts)
     if schema is not None:

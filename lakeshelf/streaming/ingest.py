@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeshelf.sources.files import csv_read_options
 from lakeshelf.storage import fs
 
 SCHEMA_FILE = "_schema.json"
@@ -45,7 +46,7 @@ def header_schema(spark: SparkSession, source: str, sep: str = ";") -> T.StructT
                    if not s.is_dir and not s.name.startswith(("_", ".")))
     if not files:
         raise FileNotFoundError(f"no files in {source}")
-    return spark.read.options(sep=sep, header=True, escape='"').csv(files[0]).schema
+    return spark.read.options(**csv_read_options(sep, True)).csv(files[0]).schema
 
 
 def file_stream(spark: SparkSession, source: str, fmt: str, schema: T.StructType | str,

@@ -28,8 +28,7 @@ def test_delimited_round_trip_is_exact(spark):
     out = new_dir(spark, "csv")
     write_delimited(spark.createDataFrame(BOOKS, BOOKS_SCHEMA).repartition(2), out, mode="overwrite")
     back = files.read_csv(spark, out, schema=BOOKS_SCHEMA, sep=";", header=True)
-    # An empty string reads back as NULL (Spark's CSV reader does not tell them apart).
-    assert bag(back) == Counter(tuple(None if v == "" else v for v in b) for b in BOOKS)
+    assert bag(back) == Counter(BOOKS)
 
 
 def test_raw_csv_keeps_header_lines(spark):
