@@ -106,6 +106,20 @@ def discounted_order_lines(spark: SparkSession, folder: str) -> DataFrame:
                          int_total(after).alias("sliced"))
 
 
+def order_quantity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose stated quantity differs from the copies in their lines (the sum of non-NULL
+    line quantities; 0 for NULL or empty lines), such as re-sent orders with a corrected
+    quantity: order_id, customer_id, batch_name, quantity, lines_quantity."""
+    orders = read_table(spark, folder, "book_orders")
+    in_lines = F.coalesce(
+        F.aggregate("books", F.lit(0).cast("bigint"),
+                    lambda acc, b: acc + F.coalesce(b["quantity"], F.lit(0).cast("bigint"))),
+        F.lit(0).cast("bigint"))
+    return (orders.select("order_id", "customer_id", "batch_name", "quantity",
+                          in_lines.alias("lines_quantity"))
+            .where(F.col("quantity") != F.col("lines_quantity")))
+
+
 def orders_sample_limit(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """Any ``n`` order rows."""
     return reshape.take_rows(read_table(spark, folder, "book_orders"), n)
@@ -220,3 +234,12 @@ SELECT customer_id,
        list_sort(list_filter(all_orders, lambda x: x IS NOT NULL)) AS orders_list
 FROM arrays
 """
+
+QUANTITY_MISMATCH_SQL = """
+SELECT order_id, customer_id, batch_name, quantity, lines_quantity FROM (
+  SELECT order_id, customer_id, batch_name, quantity,
+         CAST(coalesce(list_sum(list_transform(books, lambda b: coalesce(b.quantity, 0))), 0) AS BIGINT)
+           AS lines_quantity
+  FROM book_orders)
+WHERE quantity <> lines_quantity
+"""

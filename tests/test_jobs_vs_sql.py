@@ -8,6 +8,7 @@ from tests.compare import assert_same
 CASES = [
     (nested.customer_profile_fields, nested.PROFILE_NAME_COUNTRY_SQL),
     (nested.customer_update_counts, nested.UPDATE_ROW_AND_CUSTOMER_COUNTS_SQL),
+    (nested.order_quantity_check, nested.QUANTITY_MISMATCH_SQL),
     (nested.daily_customer_books_backfill, nested.DAILY_BOOKS_PER_CUSTOMER_SQL),
     (nested.transactions_listed_pivot, nested.BESTSELLER_QUANTITIES_PER_CUSTOMER_SQL),
     (sql_functions.customer_email_url, sql_functions.EMAIL_URL_SQL),
