@@ -76,3 +76,27 @@ def stream_partitions(spark: SparkSession, n: int | None):
         yield
     finally:
         spark.conf.set(key, old)
+
+
+def scale_settings(total_cores: int) -> dict[str, str]:
+    """Session settings for running these jobs on a large cluster (pass them to the builder).
+
+    * adaptive execution coalesces small shuffle partitions, splits skewed join partitions
+      (a wholesale account or the bestsellers) and turns small joins into broadcasts at run time;
+    * shuffle partitions start at three per core (adaptive execution merges the small ones) and
+      also size the state of new streams;
+    * 128 MB file splits and advisory partition sizes keep every task's memory bounded;
+    * RocksDB keeps large streaming state (customer-days of the gold table) off the JVM heap;
+    * UTC session time for day boundaries.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -80,3 +80,16 @@ def test_large_stream_lookup_is_joined_through_its_buckets(spark):
     assert "SortMergeJoin" in tree
     assert tree.count("Exchange (") == 1
     assert "Bucketed: true" in text
+
+
+def test_scale_settings_are_valid_session_settings(spark):
+    from lakeshelf.session import scale_settings
+
+    settings = scale_settings(1000)
+    assert settings["spark.sql.shuffle.partitions"] == "3000"
+    for key, value in settings.items():
+        if key != "spark.sql.streaming.stateStore.providerClass":
+            spark.conf.set(key, value)
+    for key in settings:
+        if key != "spark.sql.session.timeZone":
+            spark.conf.unset(key)
