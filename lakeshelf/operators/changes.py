@@ -136,9 +136,14 @@ def merge_into_table(table: SnapshotTable, source: DataFrame, keys: list[str], u
                      update_set: Mapping[str, object] | None = None, insert_when=None):
     """``merge_upsert`` applied to a snapshot table as a MERGE version.  Only the data folders
     holding a target row whose key appears in the source are rewritten, together with the
-    inserted rows; every other folder is kept as it is."""
-    source_keys = source.select(*keys).where(
-        F.lit(True) if not keys else _all_not_null(keys)).distinct()
+    inserted rows; every other folder is kept as it is.  A source with several rows for one
+    (non-NULL) key is refused, as SQL ``MERGE`` does."""
+    keyed = source.select(*keys).where(_all_not_null(keys))
+    repeated = keyed.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
+    if repeated:
+        raise ValueError(f"merge source has several rows for key {tuple(repeated[0])[:-1]}; "
+                         "reduce it to one row per key first (for example with latest_per_key)")
+    source_keys = keyed.distinct()
     touched = table.dirs_holding(rows_of=lambda rows: rows.join(source_keys, on=keys, how="left_semi"))
     merged = merge_upsert(table.read_dirs(touched), source, keys, update_when=update_when,
                           update_set=update_set, insert_when=insert_when)

@@ -214,3 +214,15 @@ def test_compaction_of_a_partitioned_table(spark):
     layout.compact(t)
     assert layout.files_of(t).count() < before
     assert rows(t.read()) == rows(data)
+
+
+def test_merge_refuses_a_source_with_repeated_keys(spark):
+    from lakeshelf.operators.changes import merge_into_table
+
+    schema = "id BIGINT, name STRING, salary DOUBLE"
+    t = SnapshotTable(spark, new_dir(spark, "dupmerge"))
+    t.create_as(spark.createDataFrame([(1, None, 1.0)], schema))
+    src = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0)], schema)
+    with pytest.raises(ValueError):
+        merge_into_table(t, src, ["id"], update_when="t.name IS NULL", update_set={"name": "s.name"})
+    assert t.current().version == 0
