@@ -60,7 +60,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
         broadcast = fits_broadcast(lookup, broadcast_limit)
     if broadcast:
         return facts.join(F.broadcast(lookup), on=keys, how=how)
-    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(salt))
-    salted_facts = facts.withColumn("_salt", spread.cast("int"))
+    # A seeded random salt splits a hot key even when its rows are exact copies; the join
+    # result does not depend on the salt values.
+    salted_facts = facts.withColumn("_salt", F.floor(F.rand(seed=13) * salt).cast("int"))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
     return salted_facts.join(salted_lookup, on=keys + ["_salt"], how=how).drop("_salt")

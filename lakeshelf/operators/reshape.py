@@ -78,13 +78,16 @@ def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """``a INTERSECT b``: rows in both, once each."""
-    return a.intersect(b)
+    """``a INTERSECT b``: rows in both, once each.  Both sides are made distinct first (with
+    map-side partial aggregation), so many copies of one row on either side never meet in a
+    single join task."""
+    return a.distinct().intersect(b.distinct())
 
 
 def minus_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """``a MINUS b``: distinct rows of ``a`` not in ``b``."""
-    return a.subtract(b)
+    """``a MINUS b``: distinct rows of ``a`` not in ``b``; ``b`` is made distinct first for the
+    same reason as in ``intersect_distinct``."""
+    return a.distinct().subtract(b.distinct())
 
 
 def take_rows(df: DataFrame, n: int) -> DataFrame:

@@ -57,9 +57,9 @@ def compact(table: SnapshotTable, target_bytes: int = DEFAULT_TARGET_BYTES) -> V
     rows = table.read()
     if v.partition_columns:
         # Give each task a contiguous range of partition values, so each partition folder gets
-        # few files; the row hash splits a large partition over several tasks.
-        spread = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
-        rows = rows.repartitionByRange(n, *[F.col(f"`{c}`") for c in v.partition_columns], spread)
+        # few files; the random tiebreaker splits a large partition over several tasks.
+        rows = rows.repartitionByRange(n, *[F.col(f"`{c}`") for c in v.partition_columns],
+                                       F.rand(seed=7))
     else:
         rows = rows.coalesce(n)
     return table.rewrite(rows, "OPTIMIZE", {"targetBytes": target_bytes, "files": n})
@@ -72,8 +72,9 @@ def cluster(table: SnapshotTable, columns: list[str], target_bytes: int = DEFAUL
 
     One column is range-partitioned directly.  Several columns are mapped to a Z-order value:
     each column's values fall into 2^k buckets bounded by approximate quantiles, and the bucket
-    bits are interleaved.  A hash of the whole row is the last sort key, so a key holding
-    a large share of the rows is split over several files instead of one oversized task.
+    bits are interleaved.  A seeded random value is the last sort key, so a key holding a large
+    share of the rows (exact copies included) is split over several files instead of one
+    oversized task.
     """
     if not columns:
         raise ValueError("give at least one clustering column")
@@ -81,7 +82,9 @@ def cluster(table: SnapshotTable, columns: list[str], target_bytes: int = DEFAUL
     n = max(min_files, math.ceil(_data_bytes(table.spark, v) / target_bytes))
     rows = table.read()
     names = rows.columns
-    spread = F.xxhash64(*[F.col(f"`{c}`") for c in names]).alias("_spread")
+    # A seeded random tiebreaker (stable for the same input) splits a key holding many rows,
+    # exact copies included, over several files.
+    spread = F.rand(seed=7).alias("_spread")
     if len(columns) == 1:
         keys = [F.col(f"`{columns[0]}`")]
         staged = rows.select("*", spread)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 
 def for_partitioned_write(df: DataFrame, partition_by: list[str], spread: int = 4) -> DataFrame:
-    """Hash-partition rows by the partition columns (plus a row hash bounded to ``spread``
-    values) before ``write.partitionBy``.  Tasks then write disjoint partition folders in
+    """Hash-partition rows by the partition columns (plus a seeded random value bounded to
+    ``spread`` values, which also splits exact copies) before ``write.partitionBy``.  Tasks then write disjoint partition folders in
     parallel, each folder gets at most ``spread`` files, and a partition value holding a large
     share of the rows is still split over ``spread`` tasks."""
     if not partition_by:
         return df
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread))
+    salt = F.floor(F.rand(seed=11) * spread)
     return df.repartition(*[F.col(f"`{c}`") for c in partition_by], salt)

@@ -226,3 +226,17 @@ def test_merge_refuses_a_source_with_repeated_keys(spark):
     with pytest.raises(ValueError):
         merge_into_table(t, src, ["id"], update_when="t.name IS NULL", update_set={"name": "s.name"})
     assert t.current().version == 0
+
+
+def test_clustering_splits_a_key_made_of_exact_copies(spark):
+    t = SnapshotTable(spark, new_dir(spark, "copies"))
+    distinct = spark.range(0, 600).select(F.format_string("k%04d", "id").alias("key"),
+                                          F.col("id").cast("double").alias("v"))
+    copies = spark.range(0, 300).select(F.lit("k0300").alias("key"), F.lit(1.0).alias("v"))
+    data = distinct.unionByName(copies)
+    t.create_as(data)
+    layout.cluster(t, ["key"], min_files=6)
+    assert t.read().count() == 900
+    files_with_hot_key = (t.read().where("key = 'k0300'").select(F.input_file_name())
+                          .distinct().count())
+    assert files_with_hot_key >= 2
