@@ -87,7 +87,9 @@ def absent_rows(target: DataFrame, source: DataFrame, keys: list[str], insert_wh
     """Qualifying source rows whose key is absent from the target (repeats included).  Only the
     target's key columns take part in the anti join; NULL keys never match."""
     candidates = source.where(_matches(insert_when)).select(*target.columns)
-    present = target.select(*keys)
+    # Distinct keys (reduced on the map side) keep a key repeated many times in the target
+    # from landing whole in one join task.
+    present = target.select(*keys).distinct()
     return candidates.join(present, on=[candidates[k] == present[k] for k in keys], how="left_anti")
 
 
