@@ -93,3 +93,15 @@ def test_scale_settings_are_valid_session_settings(spark):
     for key in settings:
         if key != "spark.sql.session.timeZone":
             spark.conf.unset(key)
+
+
+def test_stream_partitions_restores_the_session_setting(spark):
+    from lakeshelf.session import stream_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with stream_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with stream_partitions(spark, None):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
