@@ -7,11 +7,18 @@ split parts, which returns NULL where indexing would raise under ANSI mode.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's Python functions to executors by value, so the Python UDF below also runs
+# where this package is not installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Prefix of a customer's web address, and the site-type labels per domain ending.
 URL_PREFIX = "https://www."
 SITE_TYPES = [
