@@ -7,19 +7,19 @@ customer for China and for France (computed together in one pass, then split).
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import SparkSession
 
-from lakeshelf.operators.joins import lookup_join
 from lakeshelf.plans.orders import cleaned_orders, country_daily_books, customer_lookup
 from lakeshelf.sources.files import read_json
 from lakeshelf.streaming.hops import CUSTOMERS_SCHEMA
 from lakeshelf.streaming.ingest import file_stream
 from lakeshelf.streaming.live import LivePipeline
+from lakeshelf.streaming.lookups import input_signature, join_for, stored_lookup
 
 # Declared columns of the raw order files; other file columns are not read.
 RAW_ORDERS_SCHEMA = "order_id STRING, order_timestamp LONG, customer_id STRING, quantity LONG"
+# Columns of the parsed lookup the cleaned orders join.
+COUNTRY_LOOKUP_SCHEMA = "customer_id STRING, f_name STRING, l_name STRING, country STRING"
 # Rule for cleaned orders: rows without an order id are dropped and counted.
 ORDER_RULES = {"valid_order_number": "order_id IS NOT NULL"}
 # The two country summaries: table name and the exact country value.
@@ -27,20 +27,26 @@ COUNTRY_TABLES = [("cn_daily_customer_books", "China"), ("fr_daily_customer_book
 
 
 def declare_order_flow(spark: SparkSession, root: str, orders_source: str,
-                       customers_source: str, salt: int = 16) -> LivePipeline:
-    flow = LivePipeline(spark, root)
+                       customers_source: str, partitions: int | None = None,
+                       broadcast_limit: int | None = None) -> LivePipeline:
+    flow = LivePipeline(spark, root, partitions=partitions)
     flow.streaming_table(
         "orders_raw", "The raw books orders, ingested from orders-raw",
         lambda p: file_stream(spark, orders_source, "parquet", RAW_ORDERS_SCHEMA))
     flow.materialized_table(
         "customers", "The customers lookup table, ingested from customers-json",
         lambda p: read_json(spark, customers_source, schema=CUSTOMERS_SCHEMA))
-    flow.streaming_table(
-        "orders_cleaned", "The cleaned books orders with valid order_id",
-        lambda p: cleaned_orders(p.read_stream("orders_raw"),
-                                 customer_lookup(p.read("customers"), with_country=True),
-                                 join=partial(lookup_join, salt=salt)),
-        expectations=ORDER_RULES)
+    def cleaned(p: LivePipeline):
+        # Names and country parsed once per version of the export into a stored lookup.
+        lookup, fits = stored_lookup(
+            spark, root, "customer_country_lookup",
+            lambda: customer_lookup(p.read("customers"), with_country=True),
+            input_signature(spark, customers_source), "customer_id", COUNTRY_LOOKUP_SCHEMA,
+            buckets=partitions, broadcast_limit=broadcast_limit)
+        return cleaned_orders(p.read_stream("orders_raw"), lookup, join=join_for(fits))
+
+    flow.streaming_table("orders_cleaned", "The cleaned books orders with valid order_id",
+                         cleaned, expectations=ORDER_RULES)
     # One pass over the cleaned orders for every listed country, split into one table each.
     flow.materialized_split(
         "country",

@@ -106,7 +106,9 @@ def test_bronze_lineage_and_remembered_schema(spark):
 
 def test_declared_flow_counts_dropped_rows_and_keeps_comments(spark):
     root, landing = _setup(spark, [ORDER_ROWS])
-    flow = declare_order_flow(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers", salt=4)
+    # Joined through the bucketed lookup rather than a broadcast.
+    flow = declare_order_flow(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers",
+                              partitions=4, broadcast_limit=0)
     _arrive(spark, landing[0], f"{root}/orders")
     report = flow.refresh()
     assert report["orders_cleaned"] == {"valid_order_number": 1}
