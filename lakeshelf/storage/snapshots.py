@@ -33,6 +33,7 @@ from lakeshelf.storage.writes import for_partitioned_write
 HISTORY = "_history"
 DATA = "data"
 SEVEN_DAYS_HOURS = 168.0
+ROWS_WRITTEN = "numOutputRows"
 
 
 class TableError(Exception):
@@ -129,6 +130,7 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: dict[int, Version] = {}
+        self._rows_written: int | None = None
 
     # ------------------------------------------------------------------ metadata
     @property
@@ -266,6 +268,9 @@ class SnapshotTable:
             txn=None,
         )
         fields.update(changes)
+        if self._rows_written is not None:
+            fields["parameters"] = dict(fields["parameters"] or {}, numOutputRows=self._rows_written)
+            self._rows_written = None
         entry = Version(**fields)
         try:
             fs.write_text(self.spark, f"{self.history_dir}/{_history_name(number)}", entry.to_json())
@@ -277,17 +282,15 @@ class SnapshotTable:
     def _new_dir(self, number: int) -> str:
         return f"{self.root}/{DATA}/{number:06d}-{uuid.uuid4().hex[:12]}"
 
-    def _enforce(self, df: DataFrame, v: Version) -> tuple[DataFrame, Observation | None]:
-        """Attach the table's rules to a write.  Violations are counted while the data is
-        written, so checking costs no extra pass over it."""
-        checks: list[Column] = []
+    def _enforce(self, df: DataFrame, v: Version) -> tuple[DataFrame, Observation]:
+        """Attach the table's rules and a row count to a write.  Both are computed while the
+        data is written, so they cost no extra pass over it."""
+        checks: list[Column] = [F.count("*").alias(ROWS_WRITTEN)]
         for name, predicate in sorted(v.constraints.items()):
             checks.append(F.count_if(~F.coalesce(F.expr(predicate), F.lit(False))).alias(name))
         for col in v.not_null:
             checks.append(F.count_if(F.col(f"`{col}`").isNull()).alias(f"{col} IS NOT NULL"))
-        if not checks:
-            return df, None
-        obs = Observation(f"rules_{uuid.uuid4().hex[:8]}")
+        obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
         return df.observe(obs, *checks), obs
 
     def _write_rows(self, df: DataFrame, v: Version, number: int) -> str:
@@ -301,11 +304,12 @@ class SnapshotTable:
         if v.partition_columns:
             writer = writer.partitionBy(*v.partition_columns)
         writer.parquet(path)
-        if obs is not None:
-            broken = {k: n for k, n in obs.get.items() if n}
-            if broken:
-                fs.delete(self.spark, path)
-                raise ConstraintViolation(f"write to {self.root} refused, rows break {broken}")
+        metrics = obs.get
+        broken = {k: n for k, n in metrics.items() if n and k != ROWS_WRITTEN}
+        if broken:
+            fs.delete(self.spark, path)
+            raise ConstraintViolation(f"write to {self.root} refused, rows break {broken}")
+        self._rows_written = int(metrics.get(ROWS_WRITTEN, 0))
         return path
 
     def create(self, schema: T.StructType | str, partition_by: Iterable[str] = (),

@@ -37,6 +37,8 @@ def test_one_version_per_write_and_time_travel(spark, table):
     delete_from_table(table)
     ops = [v.operation for v in table.versions()]
     assert ops == ["CREATE", "WRITE", "UPDATE", "DELETE"]
+    assert table.version(1).parameters["numOutputRows"] == len(ROWS)
+    assert table.version(3).parameters["numOutputRows"] == 0
     assert rows(table.read(1)) == sorted(ROWS)
     assert rows(table.read(2)) == sorted([(1, "Adam", 20.0), (2, "bob", 20.0), (3, None, 30.0),
                                           (4, "Anna", None), (5, "adam", 5.0), (6, "Alto ", 17.0)])
