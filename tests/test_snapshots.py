@@ -242,3 +242,17 @@ def test_clustering_splits_a_key_made_of_exact_copies(spark):
     files_with_hot_key = (t.read().where("key = 'k0300'").select(F.input_file_name())
                           .distinct().count())
     assert files_with_hot_key >= 2
+
+
+def test_two_writers_cannot_both_commit_one_version(spark):
+    from lakeshelf.storage.snapshots import CommitConflict
+
+    root = new_dir(spark, "race")
+    first = SnapshotTable(spark, root)
+    first.create(SCHEMA)
+    second = SnapshotTable(spark, root)
+    base = second.current()
+    first.append(spark.createDataFrame([(1, "a", 1.0)], SCHEMA))
+    with pytest.raises(CommitConflict):
+        second._commit(base, "WRITE", base.dirs)
+    assert [v.operation for v in SnapshotTable(spark, root).versions()] == ["CREATE", "WRITE"]

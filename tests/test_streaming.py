@@ -159,3 +159,12 @@ def test_author_counts_sql_over_a_stream(spark):
     run_available(write_complete(stream, table, f"{root}/ckpt"))
     assert bag(table.read()) == Counter({("Ann", 2): 1, ("ann", 1): 1, (None, 1): 1, ("Ann ", 1): 1})
     assert [v.operation for v in table.versions()][-2:] == ["STREAMING UPDATE", "STREAMING UPDATE"]
+
+
+def test_empty_source_without_stored_schema_is_an_error(spark):
+    import pytest
+
+    root = new_dir(spark, "empty")
+    fs.mkdirs(spark, f"{root}/incoming")
+    with pytest.raises(FileNotFoundError):
+        remembered_schema(spark, f"{root}/incoming", "parquet", f"{root}/schema")
