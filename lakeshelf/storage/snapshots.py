@@ -176,16 +176,17 @@ class SnapshotTable:
         return self.current().schema
 
     def history(self) -> DataFrame:
-        """The version log as a DataFrame: version, timestamp, operation, parameters."""
+        """The version log as a DataFrame: version, timestamp, operation, parameters, rows
+        written by the operation (NULL for metadata-only versions), data folders, comment."""
         rows = [
             (v.version, v.timestamp_ms, v.operation, json.dumps(v.parameters, sort_keys=True),
-             len(v.dirs), v.comment)
+             v.parameters.get(ROWS_WRITTEN), len(v.dirs), v.comment)
             for v in self.versions()
         ]
         df = self.spark.createDataFrame(
             rows,
             "version bigint, timestamp_ms bigint, operation string, parameters string, "
-            "data_dirs int, comment string",
+            "num_output_rows bigint, data_dirs int, comment string",
         )
         return df.withColumn("timestamp", F.timestamp_millis("timestamp_ms")).drop("timestamp_ms")
 

@@ -39,6 +39,9 @@ def test_one_version_per_write_and_time_travel(spark, table):
     assert ops == ["CREATE", "WRITE", "UPDATE", "DELETE"]
     assert table.version(1).parameters["numOutputRows"] == len(ROWS)
     assert table.version(3).parameters["numOutputRows"] == 0
+    hist = {r["version"]: r for r in table.history().collect()}
+    assert hist[0]["num_output_rows"] is None and hist[1]["num_output_rows"] == len(ROWS)
+    assert hist[2]["operation"] == "UPDATE"
     assert rows(table.read(1)) == sorted(ROWS)
     assert rows(table.read(2)) == sorted([(1, "Adam", 20.0), (2, "bob", 20.0), (3, None, 30.0),
                                           (4, "Anna", None), (5, "adam", 5.0), (6, "Alto ", 17.0)])
