@@ -243,3 +243,16 @@ SELECT order_id, customer_id, batch_name, quantity, lines_quantity FROM (
   FROM book_orders)
 WHERE quantity <> lines_quantity
 """
+
+PARSED_PROFILE_SQL = """
+WITH parsed AS (
+  SELECT customer_id,
+         CASE WHEN json_valid(profile) THEN json_transform(profile,
+           '{"first_name":"VARCHAR","last_name":"VARCHAR","gender":"VARCHAR",
+             "address":{"street":"VARCHAR","city":"VARCHAR","country":"VARCHAR"}}') END AS p
+  FROM customers)
+SELECT customer_id, p.first_name AS first_name, p.last_name AS last_name, p.gender AS gender,
+       p.address AS address, p.address.street AS street, p.address.city AS city,
+       p.address.country AS country
+FROM parsed
+"""

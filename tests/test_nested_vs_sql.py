@@ -1,9 +1,11 @@
 """Jobs with nested results against DuckDB SQL over the same tables."""
 
+import os
+
 import pytest
 
 from lakeshelf.jobs import nested
-from tests.compare import assert_same
+from tests.compare import assert_same, duck
 
 CASES = [
     (nested.order_lines_explode, nested.ORDER_LINES_SQL),
@@ -14,9 +16,17 @@ CASES = [
     (nested.multi_copy_orders, nested.MULTI_COPY_LINES_SQL),
     (nested.discounted_order_lines, nested.DISCOUNTED_LINES_SQL),
     (nested.customer_book_sets, nested.CUSTOMER_BOOK_SETS_SQL),
+    (nested.customer_profile_struct, nested.PARSED_PROFILE_SQL),
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return folder, duck(folder)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_nested_job_matches_sql(spark, small, duck_small, job, sql):
-    assert_same(job(spark, small), duck_small, sql)
+def test_nested_job_matches_sql(spark, tables, job, sql):
+    folder, con = tables
+    assert_same(job(spark, folder), con, sql)
