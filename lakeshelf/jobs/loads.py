@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshelf.operators.changes import insert_absent_into_table, latest_per_key, merge_into_table
-from lakeshelf.sources.files import BOOKS_SCHEMA, read_csv, read_json
+from lakeshelf.sources.files import BOOKS_SCHEMA, read_json
 from lakeshelf.sources.sinks import write_delimited
 from lakeshelf.storage import catalog
 from lakeshelf.storage.snapshots import SnapshotTable
