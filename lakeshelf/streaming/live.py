@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from lakeshelf.operators.quality import expect_or_drop
 from lakeshelf.session import stream_partitions
 from lakeshelf.storage import fs
-from lakeshelf.storage.snapshots import SnapshotTable
+from lakeshelf.storage.layout import expire
+from lakeshelf.storage.snapshots import SEVEN_DAYS_HOURS, SnapshotTable
 from lakeshelf.streaming.ingest import append_files, run_available
 
 
@@ -42,11 +43,14 @@ class Dataset:
 
 class LivePipeline:
     def __init__(self, spark: SparkSession, root: str, timeout_s: float = 900,
-                 partitions: int | None = None):
+                 partitions: int | None = None, retention_hours: float = SEVEN_DAYS_HOURS):
         """``partitions``: shuffle partitions of the streaming tables' queries (default: one
-        per core of the cluster)."""
+        per core of the cluster).  ``retention_hours``: recomputed tables keep older versions
+        this long; their data is removed after each refresh, since every refresh is a full
+        copy."""
         self.spark = spark
         self.partitions = partitions
+        self.retention_hours = retention_hours
         self.root = root.rstrip("/")
         self.timeout_s = timeout_s
         self.datasets: dict[str, Dataset] = {}
@@ -129,6 +133,7 @@ class LivePipeline:
                 target = SnapshotTable(self.spark, self.path(table))
                 target.create_as(rows, comment=comment, replace=target.exists(),
                                  operation="COMPLETE REFRESH")
+                expire(target, self.retention_hours, allow_short_retention=True)
                 member = Dataset(table, comment, "materialized", ds.build)
                 self._describe(member)
                 self._log(member, {})
@@ -153,6 +158,7 @@ class LivePipeline:
                 df, obs = expect_or_drop(df, ds.expectations, f"{ds.name}_expectations")
             table.create_as(df, comment=ds.comment, replace=table.exists(),
                             operation="COMPLETE REFRESH")
+            expire(table, self.retention_hours, allow_short_retention=True)
             if ds.expectations:
                 dropped = {k: int(v) for k, v in obs.get.items()}
         else:

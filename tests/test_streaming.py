@@ -168,3 +168,26 @@ def test_empty_source_without_stored_schema_is_an_error(spark):
     fs.mkdirs(spark, f"{root}/incoming")
     with pytest.raises(FileNotFoundError):
         remembered_schema(spark, f"{root}/incoming", "parquet", f"{root}/schema")
+
+
+def test_complete_mode_table_expires_old_copies(spark):
+    import pytest
+
+    from lakeshelf.storage.snapshots import SnapshotTable, VersionExpired
+    from lakeshelf.streaming.catalogue import author_counts
+    from lakeshelf.streaming.complete import write_complete
+    from lakeshelf.streaming.ingest import run_available
+
+    root = new_dir(spark, "expiring")
+    schema = "book_id STRING, author STRING"
+    # Made-up catalogue rows, delivered twice.
+    spark.createDataFrame([("b1", "Ann")], schema).write.parquet(f"{root}/books")
+    table = SnapshotTable(spark, f"{root}/counts")
+    for extra in ([], [("b2", "Bo")]):
+        if extra:
+            spark.createDataFrame(extra, schema).write.mode("append").parquet(f"{root}/books")
+        stream = author_counts(spark, spark.readStream.schema(schema).parquet(f"{root}/books"))
+        run_available(write_complete(stream, table, f"{root}/ckpt", retention_hours=0))
+    assert bag(table.read()) == Counter({("Ann", 1): 1, ("Bo", 1): 1})
+    with pytest.raises(VersionExpired):
+        table.read(1).collect()
