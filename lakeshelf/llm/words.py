@@ -58,24 +58,25 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0]:at[-1]], at - at[0]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices whose texts hold at most BLOCK_BYTES, or a single text."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices whose texts hold at most so many bytes, or a single text."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends, low = np.cumsum(size, dtype=np.int64), 0
         while low < len(ends):
             before = ends[low - 1] if low else 0
-            high = max(low + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
+            high = max(low + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(low, high - low)
             low = high
 
 
-def words_of(column: pa.Array, lower: bool = False) -> Words:
+def words_of(column: pa.Array, lower: bool = False, blanks: np.ndarray = BLANKS) -> Words:
+    """``blanks`` marks the byte values that part words."""
     data, at = text_bytes(column)
     if lower:
         data = LOWER[data]
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~BLANKS[data]
+    solid[1:-1] = ~blanks[data]
     edge = np.zeros(len(data) + 1, bool)  # a text starts here, so a word ends before
     edge[at] = True
     start = np.flatnonzero(solid[1:] & (~solid[:-1] | edge))
