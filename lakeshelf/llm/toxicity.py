@@ -103,24 +103,30 @@ class BlockMaxIndex:
         np.maximum.at(self.most, (term, example // BLOCK), np.nextafter(weight.astype(np.float32), np.float32(2)))
         self.first = np.searchsorted(term[order] * blocks_ + self.example // BLOCK, np.arange(terms * blocks_ + 1)).reshape(-1)
 
+    def sums(self, terms: np.ndarray, weights: np.ndarray, opened: np.ndarray) -> np.ndarray:
+        """The cosine of each example in the opened blocks, 0 for others."""
+        out, blocks_ = np.zeros(len(opened) * BLOCK), len(opened)
+        for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
+            at = slice(self.first[term * blocks_], self.first[(term + 1) * blocks_])
+            out[self.example[at]] += weight * self.weight[at] * opened[self.example[at] // BLOCK]
+        return out
+
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of largest cosine above 0, ties to the earlier; ``but`` is left out."""
+        """The k examples of largest cosine above 0, ties to the earlier; ``but`` is left out.  The
+        most promising blocks are opened first, then all that could still hold a nearer one."""
         reach = weights @ self.most[terms]
-        best, score = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-reach, kind="stable"):
-            if reach[block] <= 0 or len(score) == k and reach[block] < score[-1]:
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights, strict=True):
-                at = slice(*self.first[term * self.most.shape[1] + block:][:2])
-                sums[self.example[at] - block * BLOCK] += weight * self.weight[at]
-            if 0 <= but - block * BLOCK < BLOCK:
-                sums[but - block * BLOCK] = 0
-            hit = np.flatnonzero(sums)
-            best, score = np.append(best, hit + block * BLOCK), np.append(score, sums[hit])
-            top = np.lexsort((best, -score))[:k]
-            best, score = best[top], score[top]
-        return best, score
+        first = np.zeros(len(reach), bool)
+        first[np.argsort(-reach, kind="stable")[:-(-2 * k // BLOCK) + 1]] = True
+        score = self.sums(terms, weights, first)
+        score[but] *= but < 0
+        found = np.sort(score[score > 0])
+        rest = ~first & (reach >= (found[-k] if len(found) >= k else 0)) & (reach > 0)
+        if rest.any():
+            score += self.sums(terms, weights, rest)
+            score[but] *= but < 0
+        best = np.flatnonzero(score)
+        best = best[np.argsort(-score[best], kind="stable")[:k]]
+        return best, score[best]
 
 
 def logistic(vote: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -162,7 +168,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, parts: int = 5, held_out
                  pa.array([w for _, w in found], pa.list_(pa.float64()))], names=["doc_id", "label", "terms", "weights"])
 
     rows = examples.mapInArrow(example_vectors, f"doc_id {kind}, label int, terms array<long>, weights array<double>").collect()
-    known = sorted((r for r in rows if r.terms), key=lambda r: r.doc_id)
+    # Examples with the same strongest term lie together, so blocks differ in what they can reach.
+    known = sorted((r for r in rows if r.terms), key=lambda r: (r.terms[int(np.argmax(r.weights))], r.doc_id))
     index = BlockMaxIndex([(np.array(r.terms), np.array(r.weights)) for r in known], len(telling))
     label = np.array([r.label for r in known], float)
     # Sampled examples stand for all labelled documents of their value.
