@@ -33,9 +33,10 @@ MOST_ROUNDS, CLOSE = 50, 1e-4
 
 def topic_of(text: Column) -> Column:
     """A coarse topic from what a text holds: licence terms, tables, contact data, or prose."""
-    return (F.when(text.rlike(r"(?i)\b(licensed under|all rights reserved|creative commons|copyright)\b"), "legal")
-            .when(text.rlike(r" \| [^|\n]* \| "), "tables")
-            .when(text.rlike(r"[\w.]@[\w-]+\.\w|\+\d[\d ()-]{7}"), "contacts").otherwise("prose"))
+    legal = [text.contains(part) for part in ("icensed under", "ights reserved", "opyright")]
+    contact = text.contains("@") & text.rlike(r"[\w.]@[\w-]+\.\w") | text.contains("+") & text.rlike(r"\+\d[\d ()-]{7}")
+    return (F.when(legal[0] | legal[1] | legal[2], "legal").when(text.contains(" | ") & text.rlike(r" \| [^|\n]* \| "), "tables")
+            .when(contact, "contacts").otherwise("prose"))
 
 
 def factor(factors: dict[str, float], value: Column) -> Column:
@@ -64,7 +65,8 @@ def mix_to_targets(docs: DataFrame, topic: Column | None = None, languages: dict
     """The drawn documents with all their columns and ``_mix``: topic, tokens, weight (raked, 1 on
     average) and probability."""
     text = F.coalesce("text", F.lit(""))
-    tokens = F.size(F.filter(F.split(text, f"[{BLANKS}]+"), lambda w: w != ""))
+    solid = F.btrim(text, F.lit(BLANKS))
+    tokens = F.when(solid == "", 0).otherwise(F.size(F.split(solid, f"[{BLANKS}]+")))
     named = lambda value, shares: F.when(value.isin(*shares), value).otherwise(OTHER)
     topic = topic_of(text) if topic is None else topic
     marked = docs.withColumn("_mix", F.struct(
