@@ -39,9 +39,9 @@ END = np.int64(-1)
 FREQUENT = 65_536
 VOCABULARY, CLASS_WORDS = 4_096, 64
 HIDDEN = 32
-TRAIN_LANES, TRAIN_STEPS = 128, 32
-SCORE_LANES, SCORE_STEPS, SCORE_BYTES = 256, 64, 16 << 20
-RATE, LARGEST_STEP = 0.1, 1.0
+TRAIN_LANES, TRAIN_STEPS = 512, 16
+SCORE_LANES, SCORE_STEPS, SCORE_BYTES = 512, 16, 16 << 20
+RATE, LARGEST_STEP = 0.2, 1.0
 ROUNDS = ((0, 1), (1, 10))  # tenths of the documents
 
 
@@ -88,9 +88,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def shares(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of each row, in place, and their sums.  Values are logarithms of counts and
+    small corrections, far from the range of floats."""
+    np.exp(np.minimum(x, 80, out=x), out=x)
+    return x, x @ np.ones(x.shape[1], x.dtype)
 
 
 class Network:
@@ -131,24 +133,25 @@ class Network:
         """log p(token | state), with the class alone for words outside the vocabulary.  To learn:
         also the slopes of the summed loss by state and by the output parameters."""
         kind, rows = token // CLASS_WORDS, np.arange(len(token))
-        by_class = log_softmax(state @ self.to_class + self.class_bias)
-        score = by_class[rows, kind]
+        off, total = shares(state @ self.to_class + self.class_bias)
+        score = np.log(off[rows, kind] / total)
         if learn:
-            off = np.exp(by_class)
+            off /= total[:, None]
             off[rows, kind] -= 1
             back, slopes = off @ self.to_class.T, [state.T @ off, off.sum(0), np.zeros_like(self.to_word), np.zeros_like(self.word_bias)]
         order = np.argsort(kind.astype(np.uint8), kind="stable")
         ends = np.searchsorted(kind[order], np.arange(VOCABULARY // CLASS_WORDS + 1))
-        for c in np.flatnonzero(np.diff(ends)):
-            some, words = order[ends[c]:ends[c + 1]], slice(c * CLASS_WORDS, (c + 1) * CLASS_WORDS)
-            within = log_softmax(state[some] @ self.to_word[words].T + self.word_bias[words])
-            own = np.arange(len(some)), token[some] - c * CLASS_WORDS
-            score[some] += within[own]
+        sorted_state, sorted_token = state[order], token[order]
+        for c in np.flatnonzero(np.diff(ends)).tolist():
+            some, words = slice(ends[c], ends[c + 1]), slice(c * CLASS_WORDS, (c + 1) * CLASS_WORDS)
+            off, total = shares(sorted_state[some] @ self.to_word[words].T + self.word_bias[words])
+            own = np.arange(len(off)), sorted_token[some] - c * CLASS_WORDS
+            score[order[some]] += np.log(off[own] / total)
             if learn:
-                off = np.exp(within)
+                off /= total[:, None]
                 off[own] -= 1
-                back[some] += off @ self.to_word[words]
-                slopes[2][words], slopes[3][words] = off.T @ state[some], off.sum(0)
+                back[order[some]] += off @ self.to_word[words]
+                slopes[2][words], slopes[3][words] = off.T @ sorted_state[some], off.sum(0)
         return (score, back, slopes) if learn else score
 
     def train(self, tokens: np.ndarray) -> None:
