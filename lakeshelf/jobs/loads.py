@@ -45,10 +45,11 @@ def merge_customer_updates(table: SnapshotTable, updates: DataFrame) -> Snapshot
     return table
 
 
-def insert_new_titles(table: SnapshotTable, updates: DataFrame, category: str) -> SnapshotTable:
-    """Insert catalogue updates of one category whose (book_id, title) pair is not in the
+def insert_new_titles(table: SnapshotTable, updates: DataFrame, category: str,
+                      other: bool = False) -> SnapshotTable:
+    """Insert catalogue updates of one category (with ``other``: of all others) whose (book_id, title) pair is not in the
     catalogue yet."""
-    cond = f"category = '{category.replace(chr(39), chr(39) * 2)}'"
+    cond = f"category {'<>' if other else '='} '{category.replace(chr(39), chr(39) * 2)}'"
     insert_absent_into_table(table, updates.select(*table.schema.fieldNames()),
                              ["book_id", "title"], insert_when=cond)
     return table

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeshelf.functions.arrays import discounted_subtotals, int_total, lines_with_copies
 from lakeshelf.functions.profile import json_field, parse_json
 from lakeshelf.operators import reshape
-from lakeshelf.session import unique_name, use_utc, work_database
+from lakeshelf.session import fresh_database, use_utc
 from lakeshelf.sources.files import read_table
 from lakeshelf.storage import catalog
 
@@ -64,7 +64,7 @@ def transactions_listed_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, copies ordered of each bestseller, one column per book; stored as the
     table ``transactions``."""
     pivot = reshape.pivot_book_quantities(orders_enriched_join(spark, folder), LISTED_BOOKS)
-    name = f"{work_database(spark)}.{unique_name('transactions')}"
+    name = f"{fresh_database(spark, 'book_sales')}.transactions"
     return catalog.create_table_as(spark, name, pivot)
 
 

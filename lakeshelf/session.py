@@ -60,6 +60,20 @@ def work_database(spark: SparkSession) -> str:
     return name
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """A session setting for the time of a block."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 @contextmanager
 def stream_partitions(spark: SparkSession, n: int | None):
     """Start a streaming query with ``n`` shuffle partitions (its state partitions, fixed by
@@ -78,6 +92,13 @@ def stream_partitions(spark: SparkSession, n: int | None):
         spark.conf.set(key, old)
 
 
+def fresh_database(spark: SparkSession, label: str) -> str:
+    """A new database under the scratch root, so a job's tables can bear plain names."""
+    name = unique_name(label)
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{new_dir(spark, label)}'")
+    return name
+
+
 def scale_settings(total_cores: int) -> dict[str, str]:
     """Session settings for running these jobs on a large cluster (pass them to the builder).
 
@@ -87,12 +108,18 @@ def scale_settings(total_cores: int) -> dict[str, str]:
       also size the state of new streams;
     * 128 MB file splits and advisory partition sizes keep every task's memory bounded;
     * RocksDB keeps large streaming state (customer-days of the gold table) off the JVM heap;
+    * skewed joins are split even where an aggregation above needs another shuffle for it;
+    * stages whose rows depend on the order of shuffled input are run again in full when an
+      executor is lost, so random splits of hot keys neither lose nor double rows;
     * UTC session time for day boundaries.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+        "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),

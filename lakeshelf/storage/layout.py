@@ -62,7 +62,7 @@ def compact(table: SnapshotTable, target_bytes: int = DEFAULT_TARGET_BYTES) -> V
                                        F.rand(seed=7))
     else:
         rows = rows.coalesce(n)
-    return table.rewrite(rows, "OPTIMIZE", {"targetBytes": target_bytes, "files": n})
+    return table.rewrite(rows, "OPTIMIZE", {"targetBytes": target_bytes, "files": n}, arranged=True)
 
 
 def cluster(table: SnapshotTable, columns: list[str], target_bytes: int = DEFAULT_TARGET_BYTES,
@@ -71,7 +71,7 @@ def cluster(table: SnapshotTable, columns: list[str], target_bytes: int = DEFAUL
     clustering columns, letting min/max statistics skip files for filters on them.
 
     One column is range-partitioned directly.  Several columns are mapped to a Z-order value:
-    each column's values fall into 2^k buckets bounded by approximate quantiles, and the bucket
+    each column's values fall into 2^k buckets bounded by the quantiles of a sample, and the bucket
     bits are interleaved.  A seeded random value is the last sort key, so a key holding a large
     share of the rows (exact copies included) is split over several files instead of one
     oversized task.
@@ -91,43 +91,36 @@ def cluster(table: SnapshotTable, columns: list[str], target_bytes: int = DEFAUL
     else:
         staged = _zvalue(rows, columns).select("*", spread)
         keys = [F.col("_z")]
+    # A file lies in one partition folder, so rows are arranged by the partition first.
+    keys = [F.col(f"`{c}`") for c in v.partition_columns] + keys
     out = (staged.repartitionByRange(n, *keys, F.col("_spread"))
            .sortWithinPartitions(*keys, F.col("_spread"))
            .select(*names))
-    return table.rewrite(out, "OPTIMIZE", {"zOrderBy": list(columns), "files": n})
-
-
-def _sort_number(df: DataFrame, column: str):
-    """An order-preserving double for a column: numbers as they are, strings by their first six
-    UTF-8 bytes (Spark compares strings by bytes, and 48 bits fit a double exactly)."""
-    dtype = df.schema[column].dataType.simpleString()
-    col = F.col(f"`{column}`")
-    if dtype == "string":
-        hexed = F.rpad(F.substring(F.hex(F.encode(col, "UTF-8")), 1, 12), 12, "0")
-        return F.conv(hexed, 16, 10).cast("double")
-    return col.cast("double")
-
-
-def _zvalue(df: DataFrame, columns: list[str], bits: int = 10):
-    """Interleave per-column bucket numbers (``bits`` bits each) into one sortable long.  Bucket
-    bounds come from ``approxQuantile`` (one distributed pass; only the bounds reach the driver)
-    and each row finds its bucket with a JVM-side binary search (``Bucketizer``)."""
-    from pyspark.ml.feature import Bucketizer
-
-    staged = df.select("*", *[_sort_number(df, c).alias(f"_n{i}") for i, c in enumerate(columns)])
-    probs = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = staged.approxQuantile([f"_n{i}" for i in range(len(columns))], probs, 0.001)
-    for i, b in enumerate(bounds):
-        splits = [float("-inf")] + sorted(set(b)) + [float("inf")]
-        staged = Bucketizer(splits=splits, inputCol=f"_n{i}", outputCol=f"_b{i}",
-                            handleInvalid="keep").transform(staged)
-    z = F.lit(0).cast("long")
-    for bit in range(bits):
-        for i in range(len(columns)):
-            b = F.coalesce(F.col(f"_b{i}"), F.lit(0.0)).cast("long")
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)),
-                                        bit * len(columns) + i))
-    return staged.select(*df.columns, z.alias("_z"))
+    return table.rewrite(out, "OPTIMIZE", {"zOrderBy": list(columns), "files": n}, arranged=True)
+
+
+def _zvalue(df: DataFrame, columns: list[str], coarse: int = 8, sample_rows: int = 50_000):
+    """Interleave per-column bucket numbers into one sortable long.  Buckets are bounded by the
+    quantiles of a bounded sample of whole values, so any type that Spark can order will do.  A row
+    finds its bucket in two steps, among every ``coarse``-th bound and then among those between."""
+    size = max(df.count(), 1)
+    sample = df.select(*[F.col(f"`{c}`") for c in columns]).sample(min(1.0, sample_rows / size), seed=3).limit(2 * sample_rows)
+    buckets, z = coarse * coarse, F.lit(0).cast("long")
+    for i, name in enumerate(columns):
+        values = sorted(r[0] for r in sample.select(F.col(f"`{name}`")).collect() if r[0] is not None)
+        kind, col = df.schema[name].dataType, F.col(f"`{name}`")
+        bounds = [values[len(values) * k // buckets] for k in range(1, buckets)] if values else []
+        def below(some):
+            literals = F.array(*[F.lit(b).cast(kind) for b in some]) if some else F.array().cast(f"array<{kind.simpleString()}>")
+            return F.size(F.filter(literals, lambda b: b <= col))
+        outer = below(bounds[coarse - 1::coarse])
+        inner = F.lit(0)
+        for k in range(coarse if bounds else 0):
+            inner = F.when(outer == k, below(bounds[k * coarse:(k + 1) * coarse - 1])).otherwise(inner)
+        number = F.coalesce(outer * coarse + inner, F.lit(0)).cast("long")
+        for bit in range((buckets - 1).bit_length()):
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1)), bit * len(columns) + i))
+    return df.select("*", z.alias("_z"))
 
 
 def expire(table: SnapshotTable, retention_hours: float = SEVEN_DAYS_HOURS,
@@ -146,8 +139,9 @@ def expire(table: SnapshotTable, retention_hours: float = SEVEN_DAYS_HOURS,
     versions = table.versions()
     current = versions[-1]
     keep = set(current.dirs)
-    for v in versions:
-        if v.timestamp_ms >= cutoff:
+    # A version ages from the moment the next one replaced it.
+    for v, following in zip(versions, versions[1:]):
+        if following.timestamp_ms > cutoff:
             keep.update(v.dirs)
     keep_q = {fs.qualify(table.spark, d) for d in keep}
     deleted = []

@@ -80,6 +80,8 @@ class Version:
     read_only: bool = False
     parameters: dict = field(default_factory=dict)
     txn: str | None = None
+    # Per writer (the part of a txn before "#"): its latest txn, carried from version to version.
+    applied: dict[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> T.StructType:
@@ -93,6 +95,10 @@ class Version:
         return cls(**json.loads(text))
 
 
+def _writer(txn: str) -> str:
+    return txn.rpartition("#")[0]
+
+
 def _history_name(version: int) -> str:
     return f"{version:020d}.json"
 
@@ -235,11 +241,11 @@ class SnapshotTable:
             tagged = tagged.where(where)
         if rows_of is not None:
             tagged = rows_of(tagged)
-        found = (tagged.select(F.regexp_extract(F.col("_file"), f"^(.*{marker}[^/]+)", 1).alias("d"))
+        # Folder names are unique and plain, while the path above them may be escaped in file names.
+        found = (tagged.select(F.regexp_extract(F.col("_file"), f"^.*{marker}([^/]+)", 1).alias("d"))
                  .distinct().collect())
         hit = {r["d"] for r in found}
-        by_qualified = {fs.qualify(self.spark, d): d for d in v.dirs}
-        return [by_qualified[q] for q in by_qualified if q in hit]
+        return [d for d in v.dirs if d.rstrip("/").rpartition("/")[2] in hit]
 
     def replace_dirs(self, old_dirs: list[str], rows: DataFrame, operation: str,
                      parameters: dict | None = None) -> Version:
@@ -253,7 +259,12 @@ class SnapshotTable:
 
     # ------------------------------------------------------------------ writing
     def _commit(self, base: Version | None, operation: str, dirs: list[str], **changes) -> Version:
+        if base is not None and base.read_only:
+            raise ReadOnlyTable(f"{self.root} is read-only")
         number = 0 if base is None else base.version + 1
+        applied = dict(base.applied) if base else {}
+        if changes.get("txn"):
+            applied[_writer(changes["txn"])] = changes["txn"]
         fields = dict(
             version=number,
             timestamp_ms=int(time.time() * 1000),
@@ -267,6 +278,7 @@ class SnapshotTable:
             read_only=base.read_only if base else False,
             parameters={},
             txn=None,
+            applied=applied,
         )
         fields.update(changes)
         if self._rows_written is not None:
@@ -294,13 +306,13 @@ class SnapshotTable:
         obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
         return df.observe(obs, *checks), obs
 
-    def _write_rows(self, df: DataFrame, v: Version, number: int) -> str:
+    def _write_rows(self, df: DataFrame, v: Version, number: int, arranged: bool = False) -> str:
         if v.read_only:
             raise ReadOnlyTable(f"{self.root} is read-only")
         self._rows_written = None
         df, obs = self._enforce(df, v)
         path = self._new_dir(number)
-        if v.partition_columns:
+        if v.partition_columns and not arranged:
             df = for_partitioned_write(df, v.partition_columns)
         writer = df.write.mode("errorifexists")
         if v.partition_columns:
@@ -333,6 +345,8 @@ class SnapshotTable:
         base = self.current() if self.exists() else None
         if base is not None and not replace:
             raise TableError(f"table already exists at {self.root}")
+        if base is not None and base.read_only:
+            raise ReadOnlyTable(f"{self.root} is read-only")
         number = 0 if base is None else base.version + 1
         meta = Version(number, 0, "", [], df.schema.json(), list(partition_by), comment)
         path = self._write_rows(df, meta, number)
@@ -345,31 +359,34 @@ class SnapshotTable:
     def append(self, df: DataFrame, operation: str = "WRITE", by_name: bool = False,
                txn: str | None = None) -> Version:
         """Add rows as a new version; earlier rows are not rewritten.  ``txn`` makes the call
-        idempotent for a single writer: if the latest version already carries the same ``txn``
-        (a replayed micro-batch), nothing is written."""
+        idempotent: if it is the latest that its writer applied (a replayed micro-batch), nothing
+        is written, also when other changes came in between."""
         base = self.current()
-        if txn is not None and base.txn == txn:
+        if txn is not None and base.applied.get(_writer(txn)) == txn:
             return base
         rows = conform_by_name(df, base.schema) if by_name else conform(df, base.schema)
         path = self._write_rows(rows, base, base.version + 1)
         return self._commit(base, operation, base.dirs + [path], parameters={"mode": "Append"}, txn=txn)
 
     def overwrite(self, df: DataFrame, operation: str = "WRITE", by_name: bool = False,
-                  parameters: dict | None = None, txn: str | None = None) -> Version:
-        """Replace all rows, keeping the schema (``INSERT OVERWRITE``)."""
+                  parameters: dict | None = None, txn: str | None = None, arranged: bool = False) -> Version:
+        """Replace all rows, keeping the schema (``INSERT OVERWRITE``).  ``arranged`` rows are
+        written as their partitions hold them."""
         base = self.current()
-        if txn is not None and base.txn == txn:
+        if txn is not None and base.applied.get(_writer(txn)) == txn:
             return base
         rows = conform_by_name(df, base.schema) if by_name else conform(df, base.schema)
-        path = self._write_rows(rows, base, base.version + 1)
+        path = self._write_rows(rows, base, base.version + 1, arranged)
         params = {"mode": "Overwrite"} if parameters is None else parameters
         return self._commit(base, operation, [path], parameters=params, txn=txn)
 
-    def rewrite(self, df: DataFrame, operation: str, parameters: dict | None = None) -> Version:
+    def rewrite(self, df: DataFrame, operation: str, parameters: dict | None = None,
+                arranged: bool = False) -> Version:
         """Replace all rows with a DataFrame derived from the current rows (update, delete,
         merge, compaction).  The data is written before the version is committed, so a failed
         job leaves the table as it was."""
-        return self.overwrite(df, operation=operation, by_name=True, parameters=parameters or {})
+        return self.overwrite(df, operation=operation, by_name=True, parameters=parameters or {},
+                              arranged=arranged)
 
     def insert_values(self, rows: list[tuple]) -> Version:
         """Append literal rows, matched to columns by position and cast to the column types."""
@@ -378,16 +395,14 @@ class SnapshotTable:
         for r in rows:
             if len(r) != width:
                 raise SchemaMismatch(f"row {r!r} has {len(r)} values, the table has {width} columns")
-        # Literal rows are typed loosely first (every value as text), then cast by position,
-        # so an integer literal lands in a DOUBLE column as it would in SQL.
-        as_text = self.spark.createDataFrame(
-            [tuple(None if v is None else str(v) for v in r) for r in rows],
-            T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)]),
-        )
-        return self.append(as_text, operation="WRITE")
+        literals = [F.struct(*(F.lit(v).cast(f.dataType).alias(f"c{i}") for i, (v, f) in enumerate(zip(r, schema.fields))))
+                    for r in rows]
+        values = self.spark.range(1).select(F.inline(F.array(*literals))) if rows else self.spark.createDataFrame([], schema)
+        return self.append(values, operation="WRITE")
 
     def restore(self, version: int) -> Version:
-        """Make an earlier version current again, as a new version.  No data is copied."""
+        """Make an earlier version current again with the rules it had, as a new version.  No data
+        is copied."""
         base = self.current()
         old = self.version(version)
         for d in old.dirs:
@@ -395,6 +410,7 @@ class SnapshotTable:
                 raise VersionExpired(f"version {version} can no longer be restored: {d} was removed")
         return self._commit(base, "RESTORE", old.dirs, schema_json=old.schema_json,
                             partition_columns=old.partition_columns,
+                            constraints=dict(old.constraints), not_null=list(old.not_null),
                             parameters={"version": version})
 
     # ------------------------------------------------------------------ rules

@@ -66,11 +66,11 @@ def with_arrival(df: DataFrame) -> DataFrame:
     })
 
 
-def run_available(query: StreamingQuery, timeout_s: float = 600) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to drain its backlog and stop; raise on failure or
-    timeout (the query is stopped first)."""
+def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to drain its backlog and stop; raise on failure.  Only a
+    ``timeout_s`` that the caller sets stops a query that still works."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:

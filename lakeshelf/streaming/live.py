@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshelf.operators.quality import expect_or_drop
-from lakeshelf.session import stream_partitions
+from lakeshelf.session import setting, stream_partitions
 from lakeshelf.storage import fs
 from lakeshelf.storage.layout import expire
 from lakeshelf.storage.snapshots import SEVEN_DAYS_HOURS, SnapshotTable
@@ -40,9 +40,11 @@ class Dataset:
     split_column: str | None = None
     members: list[tuple[str, object, str]] = field(default_factory=list)
 
+PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
+
 
 class LivePipeline:
-    def __init__(self, spark: SparkSession, root: str, timeout_s: float = 900,
+    def __init__(self, spark: SparkSession, root: str, timeout_s: float | None = None,
                  partitions: int | None = None, retention_hours: float = SEVEN_DAYS_HOURS):
         """``partitions``: shuffle partitions of the streaming tables' queries (default: one
         per core of the cluster).  ``retention_hours``: recomputed tables keep older versions
@@ -168,7 +170,8 @@ class LivePipeline:
             if ds.expectations:
                 obs_name = f"{ds.name}_expectations"
                 df, _ = expect_or_drop(df, ds.expectations, obs_name)
-            with stream_partitions(self.spark, self.partitions):
+            # Dropped rows are added up over all batches, so the progress of all must be kept.
+            with stream_partitions(self.spark, self.partitions), setting(self.spark, PROGRESS_KEPT, str(2**31 - 1)):
                 q = append_files(df, self.path(ds.name), f"{self.root}/checkpoints/{ds.name}")
             run_available(q, self.timeout_s)
             if obs_name:

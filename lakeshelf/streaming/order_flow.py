@@ -14,7 +14,8 @@ from lakeshelf.sources.files import read_json
 from lakeshelf.streaming.hops import CUSTOMERS_SCHEMA
 from lakeshelf.streaming.ingest import file_stream
 from lakeshelf.streaming.live import LivePipeline
-from lakeshelf.streaming.lookups import input_signature, join_for, stored_lookup
+from lakeshelf.storage.snapshots import SnapshotTable
+from lakeshelf.streaming.lookups import join_for, stored_lookup
 
 # Declared columns of the raw order files; other file columns are not read.
 RAW_ORDERS_SCHEMA = "order_id STRING, order_timestamp LONG, customer_id STRING, quantity LONG"
@@ -31,26 +32,26 @@ def declare_order_flow(spark: SparkSession, root: str, orders_source: str,
                        broadcast_limit: int | None = None) -> LivePipeline:
     flow = LivePipeline(spark, root, partitions=partitions)
     flow.streaming_table(
-        "orders_raw", "The raw books orders, ingested from orders-raw",
+        "orders_raw", "Every order line of the arriving files, as delivered",
         lambda p: file_stream(spark, orders_source, "parquet", RAW_ORDERS_SCHEMA))
     flow.materialized_table(
-        "customers", "The customers lookup table, ingested from customers-json",
+        "customers", "One row per customer of the latest export",
         lambda p: read_json(spark, customers_source, schema=CUSTOMERS_SCHEMA))
     def cleaned(p: LivePipeline):
-        # Names and country parsed once per version of the export into a stored lookup.
+        # Names and country parsed once per version of the customers table into a stored lookup.
         lookup, fits = stored_lookup(
             spark, root, "customer_country_lookup",
             lambda: customer_lookup(p.read("customers"), with_country=True),
-            input_signature(spark, customers_source), "customer_id", COUNTRY_LOOKUP_SCHEMA,
+            SnapshotTable(spark, p.path("customers")).current().version, "customer_id", COUNTRY_LOOKUP_SCHEMA,
             buckets=partitions, broadcast_limit=broadcast_limit)
         return cleaned_orders(p.read_stream("orders_raw"), lookup, join=join_for(fits))
 
-    flow.streaming_table("orders_cleaned", "The cleaned books orders with valid order_id",
+    flow.streaming_table("orders_cleaned", "Orders that carry an id, with the customer's name and country",
                          cleaned, expectations=ORDER_RULES)
     # One pass over the cleaned orders for every listed country, split into one table each.
     flow.materialized_split(
         "country",
-        [(table, country, f"Daily number of books per customer in {country}")
+        [(table, country, f"Copies that customers from {country} ordered, by day")
          for table, country in COUNTRY_TABLES],
         lambda p: country_daily_books(p.read("orders_cleaned"), [c for _, c in COUNTRY_TABLES]))
     return flow

@@ -119,7 +119,7 @@ def test_declared_flow_counts_dropped_rows_and_keeps_comments(spark):
     cn = {(r["customer_id"], r["books_count"]) for r in flow.read("cn_daily_customer_books").collect()}
     assert cn == {("c1", 6), ("c1", 0)}
     assert flow.read("fr_daily_customer_books").count() == 1
-    assert flow.comment("orders_raw") == "The raw books orders, ingested from orders-raw"
+    assert flow.comment("orders_raw") == "Every order line of the arriving files, as delivered"
     assert flow.refresh()["orders_cleaned"] == {"valid_order_number": 0}
     assert flow.read("orders_raw").count() == len(ORDER_ROWS)
     assert flow.events().count() == 10
