@@ -31,7 +31,7 @@ MOST_EXAMPLES = 5_000
 MOST_TERMS = 8_192
 LEAST_CHI_SQUARE, LEAST_TOXIC = 30.0, 4
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK, TEXTS = 64, 128  # examples in a block of the index, texts looked up together
 # Everything but ASCII letters, digits and bytes of other scripts parts words.
 NO_LETTER = np.array([not (chr(b).isalnum() and b < 128 or b >= 128) for b in range(256)])
 BEGINNINGS = (4, 5)
@@ -89,44 +89,50 @@ class Vectors:
 
 
 class BlockMaxIndex:
-    """Postings (example, weight) per term, with the largest weight in every block of examples."""
+    """Examples in blocks.  A block holds the postings of its terms as a small matrix of weights (term,
+    example), and ``most`` the largest weight of every term in every block."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int):
-        self.size = len(vectors)
-        example = np.repeat(np.arange(self.size), [len(t) for t, _ in vectors])
-        term = np.concatenate([t for t, _ in vectors]) if vectors else np.zeros(0, np.int64)
-        weight = np.concatenate([w for _, w in vectors]) if vectors else np.zeros(0)
-        order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        blocks_ = -(-self.size // BLOCK) or 1
-        self.most = np.zeros((terms, blocks_), np.float32)
-        np.maximum.at(self.most, (term, example // BLOCK), np.nextafter(weight.astype(np.float32), np.float32(2)))
-        self.first = np.searchsorted(term[order] * blocks_ + self.example // BLOCK, np.arange(terms * blocks_ + 1)).reshape(-1)
-
-    def sums(self, terms: np.ndarray, weights: np.ndarray, opened: np.ndarray) -> np.ndarray:
-        """The cosine of each example in the opened blocks, 0 for others."""
-        out, blocks_ = np.zeros(len(opened) * BLOCK), len(opened)
-        for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
-            at = slice(self.first[term * blocks_], self.first[(term + 1) * blocks_])
-            out[self.example[at]] += weight * self.weight[at] * opened[self.example[at] // BLOCK]
-        return out
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of largest cosine above 0, ties to the earlier; ``but`` is left out.  The
-        most promising blocks are opened first, then all that could still hold a nearer one."""
-        reach = weights @ self.most[terms]
-        first = np.zeros(len(reach), bool)
-        first[np.argsort(-reach, kind="stable")[:-(-2 * k // BLOCK) + 1]] = True
-        score = self.sums(terms, weights, first)
-        score[but] *= but < 0
-        found = np.sort(score[score > 0])
-        rest = ~first & (reach >= (found[-k] if len(found) >= k else 0)) & (reach > 0)
-        if rest.any():
-            score += self.sums(terms, weights, rest)
-            score[but] *= but < 0
-        best = np.flatnonzero(score)
-        best = best[np.argsort(-score[best], kind="stable")[:k]]
-        return best, score[best]
+        self.size, self.blocks = len(vectors), []
+        self.most = np.zeros((terms, -(-self.size // BLOCK)))
+        for low in range(0, self.size, BLOCK):
+            some = vectors[low:low + BLOCK]
+            own, row = np.unique(np.concatenate([t for t, _ in some]), return_inverse=True)
+            postings = np.zeros((len(own), len(some)))
+            postings[row, np.repeat(np.arange(len(some)), [len(t) for t, _ in some])] = np.concatenate([w for _, w in some])
+            self.most[own, len(self.blocks)] = postings.max(1)
+            self.blocks.append((own, postings))
+
+    def open(self, texts: np.ndarray, chosen: np.ndarray, cosine: np.ndarray) -> None:
+        """Fill in the cosines of the chosen blocks (text, block), rounded so that copies tie."""
+        for block in np.flatnonzero(chosen.any(0)).tolist():
+            own, postings = self.blocks[block]
+            rows, low = np.flatnonzero(chosen[:, block]), block * BLOCK
+            cosine[rows, low:low + postings.shape[1]] = (texts[rows[:, None], own] @ postings).round(12)
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int,
+                own: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the k examples of largest cosine above 0, ties to the earlier.  With ``own``
+        the texts are the examples themselves, and each leaves itself out.  The blocks that promise
+        most are opened first, then all that could still hold a nearer example."""
+        for low in range(0, len(vectors), TEXTS):
+            some = vectors[low:low + TEXTS]
+            texts, cosine = np.zeros((len(some), len(self.most))), np.zeros((len(some), self.size))
+            for row, (terms, weights) in zip(texts, some, strict=True):
+                row[terms] = weights
+            reach = texts @ self.most
+            chosen = np.zeros(reach.shape, bool)
+            np.put_along_axis(chosen, np.argsort(-reach, axis=1)[:, :-(-2 * k // BLOCK) + 1], True, 1)
+            for _ in range(2):
+                self.open(texts, chosen, cosine)
+                if own:
+                    cosine[np.arange(len(some)), low + np.arange(len(some))] = 0
+                least = np.partition(cosine, -k, axis=1)[:, -k] if self.size > k else np.zeros(len(some))
+                chosen = ~chosen & (reach > 0) & (reach >= least[:, None] - 1e-9)
+            for row, bound in zip(cosine, least, strict=True):
+                best = np.flatnonzero((row >= bound) & (row > 0))
+                best = best[np.argsort(-row[best], kind="stable")[:k]]
+                yield best, row[best]
 
 
 def logistic(vote: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -170,18 +176,18 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, parts: int = 5, held_out
     rows = examples.mapInArrow(example_vectors, f"doc_id {kind}, label int, terms array<long>, weights array<double>").collect()
     # Examples with the same strongest term lie together, so blocks differ in what they can reach.
     known = sorted((r for r in rows if r.terms), key=lambda r: (r.terms[int(np.argmax(r.weights))], r.doc_id))
-    index = BlockMaxIndex([(np.array(r.terms), np.array(r.weights)) for r in known], len(telling))
+    known_vectors = [(np.array(r.terms), np.array(r.weights)) for r in known]
+    index = BlockMaxIndex(known_vectors, len(telling))
     label = np.array([r.label for r in known], float)
     # Sampled examples stand for all labelled documents of their value.
     share = labels.where(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0] or 0.0
     stand = np.array([(1 - share) / max(other, 1), share / max(toxic, 1)]) * (toxic + other)
 
-    def vote(terms: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
-        near, score = index.nearest(terms, weights, NEIGHBOURS, but)
-        force = score * stand[label[near].astype(int)]
-        return float((force * label[near]).sum() / force.sum()) if len(near) else 0.5, near, score
+    def vote(near: np.ndarray, cosine: np.ndarray) -> float:
+        force = cosine * stand[label[near].astype(int)]
+        return float((force * label[near]).sum() / force.sum()) if len(near) else 0.5
 
-    votes = np.array([vote(np.array(r.terms), np.array(r.weights), i)[0] for i, r in enumerate(known)])
+    votes = np.array([vote(*found) for found in index.nearest(known_vectors, NEIGHBOURS, own=True)])
     slope, offset = logistic(votes, label, stand[label.astype(int)]) if len(known) else (0.0, 0.0)
     plain = sum(stand[r.label] for r in rows if not r.terms)
     silent = float(sum(stand[1] for r in rows if not r.terms and r.label) / plain) if plain else float(share)
@@ -190,15 +196,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, parts: int = 5, held_out
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
+            found = list(vectors.of(batch.column("text")))
+            near = index.nearest([v for v in found if len(v[0])], NEIGHBOURS)
             scores, evidence = [], []
-            for terms, weights in vectors.of(batch.column("text")):
-                if not len(terms):
-                    scores.append(silent)
-                    evidence.append([])
-                    continue
-                share_, near, near_score = vote(terms, weights)
-                scores.append(1 / (1 + np.exp(-(slope * share_ + offset))))
-                evidence.append([{"doc_id": names[i], "similarity": s, "toxic": int(label[i])} for i, s in zip(near[:3].tolist(), near_score.tolist())])
+            for terms, _ in found:
+                best, cosine = next(near) if len(terms) else ((), ())
+                scores.append(1 / (1 + np.exp(-(slope * vote(best, cosine) + offset))) if len(terms) else silent)
+                evidence.append([{"doc_id": names[i], "similarity": float(c), "toxic": int(label[i])} for i, c in zip(best[:3], cosine[:3])])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(evidence, evidence_type)],
                                              names=["doc_id", "score", "evidence"])
 
