@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.arrays import discounted_subtotals, int_total, lines_with_copies
-from lakeshelf.functions.profile import json_field, parse_json
+from lakeshelf.functions.profile import inferred_schema, json_field, json_fields, parse_json
 from lakeshelf.operators import reshape
 from lakeshelf.session import fresh_database, use_utc
 from lakeshelf.sources.files import read_table
@@ -43,6 +43,15 @@ def customer_profile_struct(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select("customer_id", "p.*", "p.address.*")
 
 
+def customer_profile_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that occurs in the profiles with its types and the number of profiles that have it.
+    The view ``parsed_customers`` holds each customer's profile parsed with the inferred schema."""
+    customers = read_table(spark, folder, "customers")
+    schema = inferred_schema(customers, "profile")
+    customers.select("customer_id", parse_json("profile", schema).alias("profile")).createOrReplaceTempView("parsed_customers")
+    return json_fields(customers, "profile").withColumnRenamed("texts", "profiles")
+
+
 def order_lines_explode(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order line: order_id, customer_id and the line as ``book``."""
     return reshape.order_lines(read_table(spark, folder, "book_orders"), keep=["order_id", "customer_id"])
@@ -60,17 +69,22 @@ def orders_enriched_join(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.enriched_lines(orders, read_table(spark, folder, "books"))
 
 
+def customer_book_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer and catalogue book, the copies ordered."""
+    return reshape.customer_book_totals(read_table(spark, folder, "book_orders"), read_table(spark, folder, "books"))
+
+
 def transactions_listed_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, copies ordered of each bestseller, one column per book; stored as the
     table ``transactions``."""
-    pivot = reshape.pivot_book_quantities(orders_enriched_join(spark, folder), LISTED_BOOKS)
+    pivot = reshape.pivot_book_quantities(customer_book_totals(spark, folder), LISTED_BOOKS)
     name = f"{fresh_database(spark, 'book_sales')}.transactions"
     return catalog.create_table_as(spark, name, pivot)
 
 
 def transactions_discovered_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, copies ordered of every book id found in the enriched orders."""
-    return reshape.pivot_book_quantities(orders_enriched_join(spark, folder))
+    return reshape.pivot_book_quantities(customer_book_totals(spark, folder))
 
 
 def orders_union_new(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,6 +198,13 @@ SELECT customer_id, """ + ",\n       ".join(
 FROM enriched GROUP BY customer_id
 """
 
+BOOK_QUANTITIES_PER_CUSTOMER_SQL = """
+WITH lines AS (SELECT customer_id, UNNEST(books) AS book FROM book_orders)
+SELECT l.customer_id, b.book_id, CAST(sum(l.book.quantity) AS BIGINT) AS quantity
+FROM lines l JOIN books b ON l.book.book_id = b.book_id
+GROUP BY ALL
+"""
+
 # The jobs with nested (array and struct) results, stated the same way.
 
 ORDER_LINES_SQL = "SELECT order_id, customer_id, UNNEST(books) AS book FROM book_orders"
@@ -229,8 +250,9 @@ arrays AS (
   FROM per GROUP BY customer_id)
 SELECT customer_id,
        list_sort(list_distinct(all_orders)) AS orders_set,
-       list_sort(list_filter(flatten(id_arrays), lambda x: x IS NOT NULL)) AS books_set,
-       list_sort(list_distinct(list_filter(flatten(id_arrays), lambda x: x IS NOT NULL))) AS unique_books_set,
+       list_sort(flatten(id_arrays), 'ASC', 'NULLS LAST') AS books_set,
+       list_sort(list_distinct(flatten(id_arrays)), 'ASC', 'NULLS LAST')
+         || CASE WHEN len(flatten(id_arrays)) > list_count(flatten(id_arrays)) THEN [NULL] ELSE [] END AS unique_books_set,
        list_sort(list_filter(all_orders, lambda x: x IS NOT NULL)) AS orders_list
 FROM arrays
 """

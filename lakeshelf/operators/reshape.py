@@ -23,26 +23,33 @@ def enriched_lines(orders: DataFrame, books: DataFrame) -> DataFrame:
         .select(*[lines[c] for c in lines.columns], *[books[c] for c in books.columns])
 
 
-def pivot_book_quantities(enriched: DataFrame, book_ids: list[str] | None = None,
+def customer_book_totals(orders: DataFrame, books: DataFrame) -> DataFrame:
+    """Copies ordered per customer and book, over the rows that ``enriched_lines`` gives.  Lines are
+    summed before the catalogue is joined, so a bestseller brings one row per customer to the join;
+    a catalogue with several rows for an id counts a line once for each, as the join would."""
+    lines = order_lines(orders, keep=["customer_id"]).select("customer_id", "book.book_id", "book.quantity")
+    sums = lines.groupBy("customer_id", "book_id").agg(F.sum("quantity").alias("quantity"))
+    entries = books.groupBy("book_id").agg(F.count("*").alias("entries"))
+    return sums.join(entries, "book_id").select("customer_id", "book_id", (F.col("quantity") * F.col("entries")).alias("quantity"))
+
+
+def pivot_book_quantities(totals: DataFrame, book_ids: list[str] | None = None,
                           max_columns: int | None = None) -> DataFrame:
-    """Per customer, total ``book.quantity`` per book id, one column per id (NULL when none).
+    """The rows of ``customer_book_totals`` as one row per customer and one column per book id (NULL
+    when none).
 
     With ``book_ids`` the columns are exactly those ids, in that order.  Without them the ids
     are discovered first (a distinct over the data; only the id list reaches the driver), and
     more than ``max_columns`` ids (default ``spark.sql.pivotMaxValues``) is refused rather than
-    building an unbounded number of columns.
+    building an unbounded number of columns; ``customer_book_totals`` itself has no such limit.
     """
-    spark = enriched.sparkSession
-    data = enriched.select("customer_id", F.col("book.book_id").alias("pivot_id"),
-                           F.col("book.quantity").alias("qty"))
     if book_ids is None:
-        limit = max_columns or int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
-        found = (data.select("pivot_id").where(F.col("pivot_id").isNotNull()).distinct()
-                 .orderBy("pivot_id").limit(limit + 1).collect())
+        limit = max_columns or int(totals.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+        found = totals.select("book_id").distinct().orderBy("book_id").limit(limit + 1).collect()
         if len(found) > limit:
             raise ValueError(f"more than {limit} distinct book ids; pass book_ids or raise max_columns")
         book_ids = [r[0] for r in found]
-    return data.groupBy("customer_id").pivot("pivot_id", book_ids).agg(F.sum("qty"))
+    return totals.groupBy("customer_id").pivot("book_id", book_ids).agg(F.sum("quantity"))
 
 
 def customer_book_sets(orders: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def customer_book_sets(orders: DataFrame) -> DataFrame:
 
     Orders are first reduced per (customer, order) - a shuffle spread over order ids, so one
     large account does not land in a single task - and only then gathered per customer.  Arrays
-    are sorted so results are stable, and NULL elements are left out of every array.
+    are sorted so results are stable; a NULL book id is kept like any other.
     """
     per_order = (orders
                  .select("customer_id", "order_id", F.col("books.book_id").alias("ids"))
@@ -62,7 +69,7 @@ def customer_book_sets(orders: DataFrame) -> DataFrame:
         F.flatten(F.collect_list(F.array_repeat(F.col("order_id"), F.col("n").cast("int")))).alias("orders_list"),
         F.array_distinct(F.flatten(F.collect_list("id_arrays"))).alias("id_arrays"),
     )
-    books_set = F.filter(F.flatten(F.col("id_arrays")), lambda x: x.isNotNull())
+    books_set = F.flatten("id_arrays")
     return gathered.select(
         "customer_id",
         F.array_sort("orders_set").alias("orders_set"),

@@ -130,10 +130,12 @@ def conform_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 class SnapshotTable:
-    """A versioned Parquet table rooted at a folder.  See the module docstring for the layout."""
+    """A versioned Parquet table rooted at a folder.  See the module docstring for the layout.  With a
+    ``name`` SQL queries can read it: after every write made here, that name shows the new version."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
+        self.name = name
         self.root = root.rstrip("/")
         self._cache: dict[int, Version] = {}
         self._rows_written: int | None = None
@@ -290,8 +292,17 @@ class SnapshotTable:
         except Exception as exc:
             raise CommitConflict(f"version {number} of {self.root} was written concurrently") from exc
         self._cache[number] = entry
+        if self.name:
+            self._publish(entry)
         return entry
 
+    def _publish(self, v: Version) -> None:
+        """Let the table's SQL name show this version: a stored view over its data folders."""
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in v.schema.fields)
+        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in v.schema.fields)
+        scans = [f"SELECT {columns} FROM parquet.`{d}`" for d in v.dirs] or [f"SELECT {empty} WHERE false"]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS " + " UNION ALL ".join(scans))
+
     def _new_dir(self, number: int) -> str:
         return f"{self.root}/{DATA}/{number:06d}-{uuid.uuid4().hex[:12]}"
 

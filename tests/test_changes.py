@@ -86,12 +86,12 @@ def test_customer_book_sets_match_python(spark):
     for cust in {"c1", "c2", "c3"}:
         mine = [row for row in data if row[1] == cust]
         arrays = {tuple(e[0] for e in row[2]) for row in mine if row[2] is not None}
-        books = [x for arr in arrays for x in arr if x is not None]
+        books = [x for arr in arrays for x in arr]
         r = got[cust]
         assert r["orders_set"] == sorted({row[0] for row in mine})
         assert r["orders_list"] == sorted(row[0] for row in mine)
-        assert r["books_set"] == sorted(books)
-        assert r["unique_books_set"] == sorted(set(books))
+        assert r["books_set"] == sorted(books, key=lambda x: (x is None, x))
+        assert r["unique_books_set"] == sorted(set(books), key=lambda x: (x is None, x))
 
 
 def test_array_functions_match_python(spark):
@@ -114,11 +114,12 @@ def test_pivot_matches_python(spark):
     books = spark.createDataFrame([("b1", "t"), ("b2", "t"), ("b9", "t")], "book_id STRING, title STRING")
     enriched = reshape.enriched_lines(df, books)
     assert enriched.count() == 7
-    pivot = reshape.pivot_book_quantities(enriched, ["b1", "b2", "b7"])
+    totals = reshape.customer_book_totals(df, books)
+    pivot = reshape.pivot_book_quantities(totals, ["b1", "b2", "b7"])
     assert pivot.columns == ["customer_id", "b1", "b2", "b7"]
     got = {r[0]: tuple(r[1:]) for r in pivot.collect()}
     assert got == {"c1": (6, 2, None), "c3": (None, None, None)}
-    discovered = reshape.pivot_book_quantities(enriched)
+    discovered = reshape.pivot_book_quantities(totals)
     assert discovered.columns == ["customer_id", "b1", "b2", "b9"]
 
 
