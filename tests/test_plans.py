@@ -54,6 +54,7 @@ def test_large_stream_lookup_is_joined_through_its_buckets(spark):
     from lakeshelf.session import new_dir
     from lakeshelf.sources.sinks import write_json_lines
     from lakeshelf.streaming.hops import OrderHops
+    from lakeshelf.streaming.lookups import join_for
 
     root = new_dir(spark, "bucketed")
     # Made-up customers and orders.
@@ -72,7 +73,12 @@ def test_large_stream_lookup_is_joined_through_its_buckets(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        text = plan(silver_orders(orders, lookup))
+        silver = silver_orders(orders, lookup, join=join_for(fits))
+        text = plan(silver)
+        assert silver.count() == 100
+        # One customer with all rows: its rows are joined in several tasks.
+        hot = silver_orders(orders.withColumn("customer_id", F.lit("c1")), lookup, join=join_for(fits))
+        assert hot.count() == 100 and hot.select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
