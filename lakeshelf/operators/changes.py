@@ -16,6 +16,7 @@ from typing import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshelf.operators.joins import fits_broadcast
 from lakeshelf.storage.snapshots import SnapshotTable
 
 
@@ -56,9 +57,10 @@ def delete_where(df: DataFrame, where=None) -> DataFrame:
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
                  update_when=None, update_set: Mapping[str, object] | None = None,
-                 insert_when=None) -> DataFrame:
+                 insert_when=None, small_source: bool = False) -> DataFrame:
     """``MERGE INTO t USING s ON keys WHEN MATCHED AND c THEN UPDATE SET ... WHEN NOT MATCHED
-    [AND c] THEN INSERT *`` in one full outer join.
+    [AND c] THEN INSERT *`` in one full outer join.  A ``small_source``, whose size the caller has
+    checked, is broadcast instead, so the target is not shuffled.
 
     Column expressions refer to the target as ``t.<col>`` and the source as ``s.<col>``.  The
     source must hold at most one row per key (reduce it first); target rows are never dropped
@@ -68,7 +70,13 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
     t = target.select(*[F.col(f"`{c}`") for c in cols], F.lit(True).alias("_t")).alias("t")
     s = source.select(*[F.col(f"`{c}`") for c in cols], F.lit(True).alias("_s")).alias("s")
     on = [F.col(f"t.`{k}`") == F.col(f"s.`{k}`") for k in keys]
-    joined = t.join(s, on=on, how="full")
+    if small_source:
+        matched = target.select(*keys).join(F.broadcast(source.select(*keys)), keys, "left_semi").distinct()
+        matched = matched.alias("t")  # at most the keys of the source
+        absent = s.join(F.broadcast(matched), on=on, how="left_anti").where(_matches(insert_when))
+        joined = t.join(F.broadcast(s), on=on, how="left")
+    else:
+        joined = t.join(s, on=on, how="full")
     in_t = F.col("t._t").isNotNull()
     in_s = F.col("s._s").isNotNull()
     do_update = in_t & in_s & (_matches(update_when) if update_set else F.lit(False))
@@ -80,6 +88,8 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
         if update_set and c in update_set:
             kept = F.when(do_update, _as_column(update_set[c]).cast(types[c])).otherwise(kept)
         out.append(F.when(do_insert, F.col(f"s.`{c}`")).otherwise(kept).alias(c))
+    if small_source:
+        return joined.select(*out).union(absent.select(*[F.col(f"s.`{c}`") for c in cols]))
     return joined.where(in_t | do_insert).select(*out)
 
 
@@ -148,7 +158,7 @@ def merge_into_table(table: SnapshotTable, source: DataFrame, keys: list[str], u
     source_keys = keyed.distinct()
     touched = table.dirs_holding(rows_of=lambda rows: rows.join(source_keys, on=keys, how="left_semi"))
     merged = merge_upsert(table.read_dirs(touched), source, keys, update_when=update_when,
-                          update_set=update_set, insert_when=insert_when)
+                          update_set=update_set, insert_when=insert_when, small_source=fits_broadcast(source))
     return table.replace_dirs(touched, merged, "MERGE", {
         "matchedPredicate": str(update_when), "notMatchedPredicate": str(insert_when)})
 

@@ -16,13 +16,15 @@ from pyspark.sql import types as T
 
 
 def measured_bytes(df: DataFrame) -> int:
-    """Approximate in-memory size of a (static) DataFrame: string bytes plus 8 bytes per other
-    value and 16 per row.  One distributed aggregate; only the total reaches the driver."""
+    """Approximate in-memory size of a (static) DataFrame: the bytes of text and binary values, nested
+    values as JSON text, 8 bytes per other value and 16 per row.  One distributed aggregate; only the total reaches the driver."""
     parts = [F.lit(16)]
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, T.StringType):
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
             parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.octet_length(F.to_json(F.struct(c))))
         else:
             parts.append(F.lit(8))
     total = parts[0]

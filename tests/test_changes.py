@@ -34,6 +34,9 @@ def test_upsert_merge_fills_missing_emails_and_inserts(spark):
                     ("c3", None, "p3", "t3"), (None, None, "p4", "t4"),
                     ("c4", None, "q4", "2023-06-01"), (None, "n@x.com", "q5", "2023-06-01")])
     assert bag(merged) == want
+    small = merge_upsert(target, source, ["customer_id"], update_when="t.email IS NULL AND s.email IS NOT NULL",
+                         update_set={"email": "s.email", "updated": "s.updated"}, small_source=True)
+    assert bag(small) == want
     again = merge_upsert(merged, source.where("customer_id IS NOT NULL"), ["customer_id"],
                          update_when="t.email IS NULL AND s.email IS NOT NULL",
                          update_set={"email": "s.email", "updated": "s.updated"})

@@ -88,6 +88,12 @@ def test_large_stream_lookup_is_joined_through_its_buckets(spark):
     assert "Bucketed: true" in text
 
 
+def test_nested_values_count_by_their_size(spark):
+    from lakeshelf.operators.joins import measured_bytes
+
+    assert measured_bytes(spark.range(1).select(F.sequence(F.lit(1), F.lit(5000)).alias("numbers"))) > 5000
+
+
 def test_scale_settings_are_valid_session_settings(spark):
     from lakeshelf.session import scale_settings
 
