@@ -11,9 +11,10 @@ The signature is cut into bands.  Within each band value the smallest and the la
 are leaders, found in one aggregation, and every other text is compared with these two only, exactly
 and on its shingles: work stays in proportion to the number of texts however large a group of near
 copies is.  The links that hold are joined to classes by repeated minimum labels.  Texts that share
-a band but not a class are then compared once more, now with a leader drawn anew for each band, so
-that two similar texts meet even where neither resembles the first leaders.  Texts with the same
-words count as one from the start.
+a band value but not a class are then compared again with several leaders drawn for each value, in
+rounds with new leaders until a round finds no link: so two similar texts meet even among many that
+are a little less similar, as texts from one template are.  Texts with the same words count as one
+from the start.
 
 Defined results: a class is named by its smallest doc_id; a document like no other is a class of its
 own; texts of one to four words are one shingle; null texts and texts without words are like nothing
@@ -38,6 +39,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # 20 bands of 4: one pair in 38,000 at similarity 0.8 shares no band, and far fewer above it.
 BANDS, BAND_ROWS = 20, 4
+DRAWN_LEADERS = 6  # for each band value in a round
 
 
 def word_hashes(words: Words) -> np.ndarray:
@@ -135,15 +137,27 @@ def outer_links(banded: DataFrame) -> DataFrame:
             .select("member", "leader").distinct())
 
 
-def inner_links(banded: DataFrame, roots: DataFrame) -> DataFrame:
-    """Distinct pairs of a text and a leader drawn for each band value, of different classes."""
-    rooted = (banded.join(roots.withColumnRenamed("node", "copy"), "copy", "left")
-              .withColumn("root", F.coalesce("root", "copy")))
-    leaders = (rooted.groupBy("band", "value")
-               .agg(F.min_by(F.struct("copy", "root"), F.xxhash64("copy", "band")).alias("drawn"),
-                    F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"))
-    return (rooted.join(leaders, ["band", "value"]).where("root != drawn.root")
-            .select(F.col("copy").alias("member"), F.col("drawn.copy").alias("leader")).distinct())
+def with_roots(banded: DataFrame, roots: DataFrame) -> DataFrame:
+    return (banded.join(roots.withColumnRenamed("node", "copy"), "copy", "left")
+            .withColumn("root", F.coalesce("root", "copy")))
+
+
+def mixed_values(banded: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of band values whose texts are of several classes."""
+    rooted = with_roots(banded, roots)
+    mixed = rooted.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return rooted.join(mixed, ["band", "value"]).select("band", "value", "copy")
+
+
+def inner_links(mixed: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """Distinct pairs of a text and a leader of another class, with leaders drawn for each band value
+    and turn."""
+    rooted = with_roots(mixed, roots)
+    draws = [F.min_by(F.struct("copy", "root"), F.xxhash64("copy", "band", F.lit(turn), F.lit(k))) for k in range(DRAWN_LEADERS)]
+    leaders = rooted.groupBy("band", "value").agg(F.array_distinct(F.array(*draws)).alias("drawn"))
+    return (rooted.join(leaders, ["band", "value"]).select("copy", "root", F.explode("drawn").alias("drawn"))
+            .where("root != drawn.root")
+            .select(F.greatest("copy", "drawn.copy").alias("member"), F.least("copy", "drawn.copy").alias("leader")).distinct())
 
 
 def checked_links(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -194,8 +208,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     sets = stored(docs.join(texts.join(wanted, "copy").select("copy", "doc_id"), "doc_id").select("copy", "text")
                   .mapInArrow(chosen_shingles, "copy long, shingles array<long>"), "shingles")
     roots = components(checked_links(outer, sets, threshold))
-    inner = checked_links(inner_links(banded, roots).join(outer, ["member", "leader"], "left_anti"), sets, threshold)
-    roots = components(roots.union(inner))
+    mixed, turn = stored(mixed_values(banded, roots), "mixed"), 0
+    while True:
+        inner = stored(checked_links(inner_links(mixed, roots, turn), sets, threshold), "links")
+        if inner.isEmpty():
+            break
+        roots, turn = components(roots.union(inner)), turn + 1
 
     rooted = (texts.select("copy", "doc_id", "size").join(roots, F.col("copy") == F.col("node"), "left")
               .withColumn("root", F.coalesce("root", "copy")))
