@@ -209,8 +209,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
                   .mapInArrow(chosen_shingles, "copy long, shingles array<long>"), "shingles")
     roots = components(checked_links(outer, sets, threshold))
     mixed, turn = stored(mixed_values(banded, roots), "mixed"), 0
+    compared = outer.select(F.greatest("member", "leader").alias("member"), F.least("member", "leader").alias("leader"))
     while True:
-        inner = stored(checked_links(inner_links(mixed, roots, turn), sets, threshold), "links")
+        pairs = stored(inner_links(mixed, roots, turn).join(compared, ["member", "leader"], "left_anti"), "candidates")
+        compared = compared.union(pairs)
+        inner = stored(checked_links(pairs, sets, threshold), "links")
         if inner.isEmpty():
             break
         roots, turn = components(roots.union(inner)), turn + 1
