@@ -18,6 +18,7 @@ packed each for itself; an empty table gives no pieces; other columns are not re
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -50,10 +51,19 @@ def read_ranks(path: str) -> list[bytes]:
     return [base64.b64decode(token) for token, _ in sorted(pairs, key=lambda p: int(p[1]))]
 
 
-def encoder(tokens: list[bytes]):
+def added_tokens(path: str) -> dict[str, int]:
+    """Ids of the tokens that the tokenizer file beside a rank file, if there is one, adds to it."""
+    path = os.path.splitext(path)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def encoder(tokens: list[bytes], added: dict[str, int] | None = None):
     import tiktoken
 
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens={},
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens=added or {},
                              mergeable_ranks={token: i for i, token in enumerate(tokens)})
 
 
@@ -122,7 +132,8 @@ def pack_documents(docs: DataFrame, ranks: str | None = None, window: int = WIND
     """One row per piece of a document: its id, ``start`` (ids of the document before the piece),
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens`` (separator included), ``sequence_id``
     and ``offset`` in that sequence.  ``ranks`` is the path of a byte-level rank file."""
-    tokens = read_ranks(ranks or default_ranks())
+    ranks = ranks or default_ranks()
+    tokens, added = read_ranks(ranks), added_tokens(ranks)
     kept = docs.select(id_column, text_column)
     schema = T.StructType([
         kept.schema[id_column], T.StructField("start", T.LongType()), T.StructField("ids", T.BinaryType()),
@@ -131,7 +142,7 @@ def pack_documents(docs: DataFrame, ranks: str | None = None, window: int = WIND
     ])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(tokens).encode_ordinary, Packer(window)
+        encode, packer = encoder(tokens, added).encode, Packer(window)
         sequence, rows, kind = TaskContext.get().partitionId() << 33, [], None
 
         def add(pieces: list) -> None:
@@ -151,7 +162,7 @@ def pack_documents(docs: DataFrame, ranks: str | None = None, window: int = WIND
         for batch in blocks(batches, text_column):
             kind = batch.column(id_column).type
             for document, text in zip(batch.column(id_column).to_pylist(), batch.column(text_column).to_pylist(), strict=True):
-                ids = np.array([*encode(text or ""), separator], "<u4")
+                ids = np.array([*encode(text or "", allowed_special="all"), separator], "<u4")
                 for pieces in packer.place(document, ids):
                     add(pieces)
                 if len(rows) >= FLUSH_ROWS:
