@@ -12,9 +12,15 @@ are leaders, found in one aggregation, and every other text is compared with the
 and on its shingles: work stays in proportion to the number of texts however large a group of near
 copies is.  The links that hold are joined to classes by repeated minimum labels.  Texts that share
 a band value but not a class are then compared again with several leaders drawn for each value, in
-rounds with new leaders until a round finds no link: so two similar texts meet even among many that
-are a little less similar, as texts from one template are.  Texts with the same words count as one
-from the start.
+rounds with new leaders until a round finds no link.  Texts with the same words count as one from
+the start.
+
+Drawn leaders rarely meet the few similar texts among thousands from one template, so each round also
+finds a core for every larger band value: the shingles that two of three drawn texts have.  Two texts
+that share nothing outside the core differ in exactly what each of them differs from it, and whether
+that is little enough depends on two numbers, one for each text.  If any such text is similar to
+another, the one nearest to the core is too, so links to that one join them all.  Texts that share
+more than the core meet once more by the shingles in which they differ from it alike.
 
 Defined results: a class is named by its smallest doc_id; a document like no other is a class of its
 own; texts of one to four words are one shingle; null texts and texts without words are like nothing
@@ -160,6 +166,46 @@ def inner_links(mixed: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
             .select(F.greatest("copy", "drawn.copy").alias("member"), F.least("copy", "drawn.copy").alias("leader")).distinct())
 
 
+def from_core(mixed: DataFrame, sets: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """The texts of larger band values with a core of these: (drawn, copy, own, core, far).  Two texts
+    are similar if the sum of their ``far`` is at most twice what they share in differing from the core."""
+    draws = [F.min_by("copy", F.xxhash64("copy", F.lit(turn), F.lit(-1 - k))) for k in range(3)]  # in common for all bands
+    drawn = mixed.groupBy("band", "value").agg(F.array(*draws).alias("drawn"), F.count("*").alias("texts")).where(F.col("texts") > DRAWN_LEADERS)
+    near = stored(mixed.join(drawn, ["band", "value"]).select("drawn", "copy").distinct(), "near")
+    of_three = near.select("drawn").distinct().select("drawn", F.explode("drawn").alias("copy")).join(sets, "copy")
+    a, b, c = (F.get("s", F.lit(k)) for k in range(3))
+    cores = (of_three.groupBy("drawn").agg(F.collect_list("shingles").alias("s"))
+             .select("drawn", F.array_union(F.array_intersect(a, b), F.array_intersect(F.array_union(a, b), c)).alias("core")))
+    # Similar sets differ in at most this share of their summed sizes.
+    share = (1 - threshold) / (1 + threshold)
+    apart = F.size("shingles") + F.size("core") - 2 * F.size(F.array_intersect("shingles", "core"))
+    return near.join(sets, "copy").join(cores, "drawn").select(
+        "drawn", "copy", F.col("shingles").alias("own"), "core", (apart - share * F.size("shingles")).alias("far"))
+
+
+def core_links(far: DataFrame, roots: DataFrame) -> DataFrame:
+    """Distinct pairs of a text and the one nearest to its core, of another class and near enough to
+    the core for both to be similar."""
+    hubs = far.groupBy("drawn").agg(F.min(F.struct("far", "copy")).alias("hub")).where("hub.far < 1e-6")
+    named = with_roots(far.join(hubs, "drawn").where("copy != hub.copy AND far + hub.far < 1e-6").select("copy", "hub.copy").toDF("copy", "hub"), roots)
+    return (named.join(roots.toDF("hub", "hub_root"), "hub", "left").where("root != coalesce(hub_root, hub)")
+            .select(F.greatest("copy", "hub").alias("member"), F.least("copy", "hub").alias("leader")).distinct())
+
+
+def departures(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Further band values: shingles by which several texts differ from a core.  Similar texts that
+    are too far from the core to be linked through it have one of these in common: each must share at
+    least half of what both are too far, so some of its differences, taken in order, can be left out."""
+    far = from_core(mixed, sets, threshold, 0)
+    least = far.groupBy("drawn").agg(F.min("far").alias("least"))
+    parts = F.array_sort(F.concat(F.array_except("own", "core"), F.transform(F.array_except("core", "own"), lambda s: F.bitwise_not(s))))
+    needed = F.greatest(F.lit(1), F.ceil((F.col("far") + F.col("least")) / 2 - 1e-6)).cast("int")
+    values = (far.join(least, "drawn").select("copy", parts.alias("parts"), needed.alias("needed"))
+              .select("copy", F.explode(F.slice("parts", 1, F.greatest(F.size("parts") - F.col("needed") + 1, F.lit(0)))).alias("value")).distinct())
+    several = values.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1").select("value")
+    return values.join(several, "value").select(F.lit(-1).alias("band"), "value", "copy")
+
+
 def checked_links(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The candidates whose shingle sets are at least as similar as the threshold."""
     members = sets.select(F.col("copy").alias("member"), F.col("shingles").alias("a"))
@@ -209,9 +255,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
                   .mapInArrow(chosen_shingles, "copy long, shingles array<long>"), "shingles")
     roots = components(checked_links(outer, sets, threshold))
     mixed, turn = stored(mixed_values(banded, roots), "mixed"), 0
+    apart = mixed_values(departures(mixed, sets, threshold), roots)
+    mixed = mixed.union(stored(apart, "departures"))
     compared = outer.select(F.greatest("member", "leader").alias("member"), F.least("member", "leader").alias("leader"))
     while True:
-        pairs = stored(inner_links(mixed, roots, turn).join(compared, ["member", "leader"], "left_anti"), "candidates")
+        far = stored(from_core(mixed, sets, threshold, turn).select("drawn", "copy", "far"), "far")
+        met = inner_links(mixed, roots, turn).union(core_links(far, roots)).distinct()
+        pairs = stored(met.join(compared, ["member", "leader"], "left_anti"), "candidates")
         compared = compared.union(pairs)
         inner = stored(checked_links(pairs, sets, threshold), "links")
         if inner.isEmpty():
