@@ -4,8 +4,10 @@ Token weights are raked: iterative proportional fitting scales the weights of al
 all languages and topics, to their targets in turn until every total is right.  A source's factor
 follows from its own totals, so sources may be many and stay distributed; only the totals by language
 and topic, whose values are few by the targets given, reach the driver.  Weights then become
-probabilities that keep the wanted share of all tokens, and each document is drawn by a hash, so the
-sample is the same in every run.  A cell whose weight asks for more than it has is kept whole.
+probabilities that keep as many tokens as the targets allow, and each document is drawn by a hash, so
+the sample is the same in every run.  A cell whose weight asks for more than it has is kept whole; what
+such cells lack is at most MOST_LACKING of the sample, and so is the error of every expected share.  Only
+where the caller asks for a certain share of all tokens can the sample be further from its targets.
 
 Sources are tempered: a source with n tokens gets a target in proportion to n to the power given.
 Languages or topics without a target keep their share of the corpus.  Defined results: null values
@@ -26,7 +28,7 @@ from lakeshelf.llm.tables import stored
 LANGUAGE_SHARES = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
 TOPIC_SHARES = {"prose": 0.85, "tables": 0.05, "legal": 0.05, "contacts": 0.05}
 SOURCE_POWER = 0.7
-KEPT_SHARE = 0.9
+MOST_LACKING = 0.01
 OTHER = "\0other"
 MOST_ROUNDS, CLOSE = 50, 1e-4
 
@@ -61,7 +63,7 @@ def targets(shares: dict[str, float], totals: np.ndarray) -> np.ndarray:
 
 def mix_to_targets(docs: DataFrame, topic: Column | None = None, languages: dict[str, float] = LANGUAGE_SHARES,
                    topics: dict[str, float] = TOPIC_SHARES, source_power: float = SOURCE_POWER,
-                   kept_share: float = KEPT_SHARE) -> DataFrame:
+                   kept_share: float | None = None) -> DataFrame:
     """The drawn documents with all their columns and ``_mix``: topic, tokens, weight (raked, 1 on
     average) and probability."""
     text = F.coalesce("text", F.lit(""))
@@ -106,9 +108,12 @@ def mix_to_targets(docs: DataFrame, topic: Column | None = None, languages: dict
         c.lang.alias("lang"), c.group.alias("group"), c.tokens.alias("tokens"), (scale * cell(c) * float(counts.sum())).alias("weight")))).alias("c"))
         .select("source", "c.*"), "weights")
     # The probability is the weight times a level; try levels in one pass and read between them.
-    levels = np.geomspace(1e-3, 1e3, 241)
+    levels = np.geomspace(1e-6, 1e3, 241)
     kept = np.array(weights.agg(*(F.sum(F.col("tokens") * F.least(F.lit(1.0), F.lit(float(x)) * F.col("weight"))) for x in levels)).first(), float)
-    level = float(np.interp(kept_share * counts.sum(), kept, levels))
+    if kept_share is None:
+        level = float(levels[kept >= (1 - MOST_LACKING) * levels * kept[0] / levels[0]].max())
+    else:
+        level = float(np.interp(kept_share * counts.sum(), kept, levels))
     chances = weights.select(F.struct("source", "lang", "group").alias("_cell"), F.col("weight").alias("_weight"))
     drawn = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), text)).bitwiseAND(F.lit((1 << 52) - 1)) / float(1 << 52)
     probability = F.coalesce(F.least(F.lit(1.0), F.lit(level) * F.col("_weight")), F.lit(1.0))
