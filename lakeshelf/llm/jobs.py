@@ -18,8 +18,10 @@ from lakeshelf.llm.packing import pack_documents
 from lakeshelf.llm.quality_model import LEAST_SCORE, quality_scores
 from lakeshelf.llm.quality_rules import judge_quality
 from lakeshelf.llm.secret_scan import find_secrets
+from lakeshelf.llm.simhash import simhash_components
 from lakeshelf.llm.tables import remainder
 from lakeshelf.llm.toxicity import toxicity_scores
+from lakeshelf.llm.whitening import whiten
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +94,13 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log-probability of every document; a fifth of the documents is held out."""
     scored = text_likelihoods(table(spark, folder, "documents"))
     return scored.withColumn("held_out", remainder(F.col("doc_id"), 5) == 1)
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the component it is linked to."""
+    return simhash_components(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whiten(table(spark, folder, "embeddings"))
