@@ -15,9 +15,14 @@ from typing import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshelf.operators.joins import fits_broadcast
 from lakeshelf.storage.snapshots import SnapshotTable
+from lakeshelf.storage.writes import stored
+
+# Keys of these types can be compared with the least and greatest key of a merge source.
+RANGED = (T.StringType, T.IntegralType, T.DecimalType, T.DateType)
 
 
 def _as_column(value) -> Column:
@@ -57,10 +62,11 @@ def delete_where(df: DataFrame, where=None) -> DataFrame:
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
                  update_when=None, update_set: Mapping[str, object] | None = None,
-                 insert_when=None, small_source: bool = False) -> DataFrame:
+                 insert_when=None, small_source: bool = False, known: DataFrame | None = None) -> DataFrame:
     """``MERGE INTO t USING s ON keys WHEN MATCHED AND c THEN UPDATE SET ... WHEN NOT MATCHED
     [AND c] THEN INSERT *`` in one full outer join.  A ``small_source``, whose size the caller has
-    checked, is broadcast instead, so the target is not shuffled.
+    checked, is broadcast instead, so the target is not shuffled; ``known`` then gives the source's
+    keys that are not to be inserted, where the caller has looked them up (default: those in the target).
 
     Column expressions refer to the target as ``t.<col>`` and the source as ``s.<col>``.  The
     source must hold at most one row per key (reduce it first); target rows are never dropped
@@ -71,8 +77,9 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
     s = source.select(*[F.col(f"`{c}`") for c in cols], F.lit(True).alias("_s")).alias("s")
     on = [F.col(f"t.`{k}`") == F.col(f"s.`{k}`") for k in keys]
     if small_source:
-        matched = target.select(*keys).join(F.broadcast(source.select(*keys)), keys, "left_semi").distinct()
-        matched = matched.alias("t")  # at most the keys of the source
+        if known is None:
+            known = target.select(*keys).join(F.broadcast(source.select(*keys)), keys, "left_semi")
+        matched = known.select(*keys).distinct().alias("t")  # at most the keys of the source
         absent = s.join(F.broadcast(matched), on=on, how="left_anti").where(_matches(insert_when))
         joined = t.join(F.broadcast(s), on=on, how="left")
     else:
@@ -144,30 +151,62 @@ def delete_from_table(table: SnapshotTable, where=None):
     return table.replace_dirs(touched, rows, "DELETE", {"predicate": str(where)})
 
 
+def within_keys(source: DataFrame, keys: list[str], target: T.StructType) -> Column:
+    """A filter that every target row with a key of the source passes.  It only compares each key with
+    the least and greatest one of the source, so the scan skips files and row groups outside, by the
+    statistics that Parquet keeps."""
+    ranged = [k for k in keys if isinstance(target[k].dataType, RANGED) and source.schema[k].dataType == target[k].dataType]
+    if not ranged:
+        return F.lit(True)
+    ends = source.agg(*(end(F.col(f"`{k}`")) for k in ranged for end in (F.min, F.max))).first()
+    inside = F.lit(True)
+    for k, low, high in zip(ranged, ends[::2], ends[1::2]):
+        inside = inside & (F.lit(False) if low is None else F.col(f"`{k}`").between(F.lit(low), F.lit(high)))
+    return inside
+
+
 def merge_into_table(table: SnapshotTable, source: DataFrame, keys: list[str], update_when=None,
                      update_set: Mapping[str, object] | None = None, insert_when=None):
-    """``merge_upsert`` applied to a snapshot table as a MERGE version.  Only the data folders
-    holding a target row whose key appears in the source are rewritten, together with the
-    inserted rows; every other folder is kept as it is.  A source with several rows for one
+    """``merge_upsert`` applied to a snapshot table as a MERGE version.  The source is computed once.
+    Its keys are looked up in the row groups that can hold them, and only data folders with a row to
+    update are rewritten, together with the inserted rows; every other folder is kept as it is.  A
+    small source is broadcast, so no row of the target is shuffled.  A source with several rows for one
     (non-NULL) key is refused, as SQL ``MERGE`` does."""
+    schema = table.schema
+    source = stored(source.select(*schema.fieldNames()), "merge source")
     keyed = source.select(*keys).where(_all_not_null(keys))
     repeated = keyed.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
     if repeated:
         raise ValueError(f"merge source has several rows for key {tuple(repeated[0])[:-1]}; "
                          "reduce it to one row per key first (for example with latest_per_key)")
-    source_keys = keyed.distinct()
-    touched = table.dirs_holding(rows_of=lambda rows: rows.join(source_keys, on=keys, how="left_semi"))
-    merged = merge_upsert(table.read_dirs(touched), source, keys, update_when=update_when,
-                          update_set=update_set, insert_when=insert_when, small_source=fits_broadcast(source))
+    found = []
+
+    def met(rows: DataFrame) -> DataFrame:
+        on = [F.col(f"t.`{k}`") == F.col(f"s.`{k}`") for k in keys]
+        changes = _matches(update_when) if update_set else F.lit(False)
+        joined = rows.alias("t").join(F.broadcast(source.alias("s")), on)
+        found.append(stored(joined.select(*(F.col(f"t.`{k}`") for k in keys), "_file", changes.alias("_changes")).distinct(), "merge keys"))
+        return found[0].where("_changes")
+
+    small = fits_broadcast(source)
+    touched = table.dirs_holding(within_keys(keyed, keys, schema),
+                                 rows_of=met if small else lambda rows: rows.join(keyed, on=keys, how="left_semi"))
+    merged = merge_upsert(table.read_dirs(touched), source, keys, update_when=update_when, update_set=update_set,
+                          insert_when=insert_when, small_source=small, known=found[0] if found else None)
     return table.replace_dirs(touched, merged, "MERGE", {
         "matchedPredicate": str(update_when), "notMatchedPredicate": str(insert_when)})
 
 
 def insert_absent_into_table(table: SnapshotTable, source: DataFrame, keys: list[str], insert_when=None):
     """``merge_insert_absent`` applied to a snapshot table: the new rows are appended as one
-    MERGE version and no existing data is rewritten."""
-    return table.append(absent_rows(table.read(), source, keys, insert_when), operation="MERGE",
-                        by_name=True)
+    MERGE version and no existing data is rewritten.  The source is computed once, and its keys are
+    looked up as in ``merge_into_table``."""
+    schema = table.schema
+    source = stored(source.where(_matches(insert_when)).select(*schema.fieldNames()), "merge source")
+    target = table.read().where(within_keys(source, keys, schema))
+    if fits_broadcast(source):
+        target = target.join(F.broadcast(source.select(*keys)), keys, "left_semi")
+    return table.append(absent_rows(target, source, keys), operation="MERGE", by_name=True)
 
 
 def _all_not_null(cols: list[str]) -> Column:

@@ -47,7 +47,8 @@ def pivot_book_quantities(totals: DataFrame, book_ids: list[str] | None = None,
         limit = max_columns or int(totals.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
         found = totals.select("book_id").distinct().orderBy("book_id").limit(limit + 1).collect()
         if len(found) > limit:
-            raise ValueError(f"more than {limit} distinct book ids; pass book_ids or raise max_columns")
+            raise ValueError(f"more than {limit} distinct book ids; pass book_ids, raise max_columns, "
+                             "or use the rows of customer_book_totals, which has no such limit")
         book_ids = [r[0] for r in found]
     return totals.groupBy("customer_id").pivot("book_id", book_ids).agg(F.sum("quantity"))
 

@@ -1,10 +1,20 @@
-"""Shaping data before a partitioned write."""
+"""Intermediate tables, and shaping data before a partitioned write."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshelf.session import new_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows as a Parquet table in a new folder of the shared scratch location: computed once,
+    and still there when an executor is lost."""
+    path = new_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def for_partitioned_write(df: DataFrame, partition_by: list[str], spread: int = 4) -> DataFrame:
     """Hash-partition rows by the partition columns (plus a seeded random value bounded to

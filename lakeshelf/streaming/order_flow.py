@@ -15,7 +15,7 @@ from lakeshelf.streaming.hops import CUSTOMERS_SCHEMA
 from lakeshelf.streaming.ingest import file_stream
 from lakeshelf.streaming.live import LivePipeline
 from lakeshelf.storage.snapshots import SnapshotTable
-from lakeshelf.streaming.lookups import join_for, stored_lookup
+from lakeshelf.streaming.lookups import input_signature, join_for, stored_lookup
 
 # Declared columns of the raw order files; other file columns are not read.
 RAW_ORDERS_SCHEMA = "order_id STRING, order_timestamp LONG, customer_id STRING, quantity LONG"
@@ -34,18 +34,23 @@ def declare_order_flow(spark: SparkSession, root: str, orders_source: str,
     flow.streaming_table(
         "orders_raw", "Every order line of the arriving files, as delivered",
         lambda p: file_stream(spark, orders_source, "parquet", RAW_ORDERS_SCHEMA))
-    flow.materialized_table(
-        "customers", "One row per customer of the latest export",
-        lambda p: read_json(spark, customers_source, schema=CUSTOMERS_SCHEMA))
+    exports = []  # the export files that the customers table was last read from
+
+    def customers(p: LivePipeline):
+        exports[:] = [input_signature(spark, customers_source)]
+        return read_json(spark, customers_source, schema=CUSTOMERS_SCHEMA)
+
     def cleaned(p: LivePipeline):
-        # Names and country parsed once per version of the customers table into a stored lookup.
+        # Names and country are parsed once for the same export files into a stored lookup.
+        signature = exports[0] if exports else SnapshotTable(spark, p.path("customers")).current().version
         lookup, fits = stored_lookup(
             spark, root, "customer_country_lookup",
             lambda: customer_lookup(p.read("customers"), with_country=True),
-            SnapshotTable(spark, p.path("customers")).current().version, "customer_id", COUNTRY_LOOKUP_SCHEMA,
+            signature, "customer_id", COUNTRY_LOOKUP_SCHEMA,
             buckets=partitions, broadcast_limit=broadcast_limit)
         return cleaned_orders(p.read_stream("orders_raw"), lookup, join=join_for(fits))
 
+    flow.materialized_table("customers", "One row per customer of the latest export", customers)
     flow.streaming_table("orders_cleaned", "Orders that carry an id, with the customer's name and country",
                          cleaned, expectations=ORDER_RULES)
     # One pass over the cleaned orders for every listed country, split into one table each.

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.arrays import discounted_subtotals, int_total, lines_with_copies
 from lakeshelf.operators import reshape
-from lakeshelf.operators.changes import latest_per_key, merge_insert_absent, merge_upsert
+from lakeshelf.operators.changes import (
+    insert_absent_into_table, latest_per_key, merge_insert_absent, merge_into_table, merge_upsert, within_keys,
+)
 from lakeshelf.operators.joins import lookup_join
+from lakeshelf.session import new_dir, setting
+from lakeshelf.storage.snapshots import SnapshotTable
 
 CUST = "customer_id STRING, email STRING, profile STRING, updated STRING"
 ORDERS = ("order_id STRING, customer_id STRING, "
@@ -137,3 +141,49 @@ def test_lookup_join_broadcast_and_salted_agree(spark):
         b = lookup_join(facts, lookup, ["k"], how=how, broadcast_limit=0, salt=8)
         plain = facts.join(lookup, "k", how)
         assert bag(a) == bag(plain) == bag(b.select(*plain.columns))
+
+
+def _scans(df) -> str:
+    """The filters that reach the Parquet scans of a query."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return " ".join(line for line in plan.splitlines() if "PushedFilters" in line)
+
+
+def test_merge_looks_only_where_its_keys_can_be_and_computes_its_source_once(spark):
+    table = SnapshotTable(spark, new_dir(spark, "merge"))
+    for low in (0, 1000, 2000):  # one data folder each
+        rows = spark.range(low, low + 1000).selectExpr("id AS k", "cast(NULL AS string) AS v") if low == 1000 else spark.range(low, low + 1000).selectExpr("id AS k", "'old' AS v")
+        table.create_as(rows) if low == 0 else table.append(rows)
+    before, computed = table.current().dirs, spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def traced(k):
+        computed.add(1)
+        return f"new{k}"
+
+    source = spark.createDataFrame([(5,), (1500,), (1501,), (5000,)], "k long").withColumn("v", traced("k"))
+    merge_into_table(table, source, ["k"], update_when="t.v IS NULL", update_set={"v": "s.v"})
+    assert computed.value == 4
+    found = {r.k: r.v for r in table.read().where("v LIKE 'new%'").collect()}
+    assert found == {1500: "new1500", 1501: "new1501", 5000: "new5000"} and table.read().count() == 3001
+    assert [d for d in before if d in table.current().dirs] == [before[0], before[2]]  # without a change, kept as they are
+
+    insert_absent_into_table(table, source, ["k"], insert_when="k <> 5000")
+    assert computed.value <= 8 and table.read().count() == 3001
+    inside = within_keys(source, ["k"], table.schema)
+    assert "GreaterThanOrEqual(k,5), LessThanOrEqual(k,5000)" in _scans(table.read().where(inside))
+    assert table.read().where(within_keys(source.limit(0), ["k"], table.schema)).count() == 0
+
+
+def test_merge_of_a_large_source_gives_the_same_rows(spark):
+    rows = spark.range(60).selectExpr("id AS k", "if(id % 2 = 0, NULL, 'old') AS v")
+    source = spark.range(30, 90, 3).selectExpr("id AS k", "'new' AS v").union(spark.createDataFrame([(None, "none")], "k long, v string"))
+    found = []
+    for limit in ("10m", "-1"):
+        table = SnapshotTable(spark, new_dir(spark, "merge"))
+        table.create_as(rows)
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+            merge_into_table(table, source, ["k"], update_when="t.v IS NULL", update_set={"v": "s.v"})
+            insert_absent_into_table(table, source, ["k"], insert_when="v = 'none'")
+        found.append(bag(table.read()))
+    assert found[0] == found[1] and sum(found[0].values()) == 60 + 10 + 2

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshelf.functions.profile import fields_of, inferred_schema, json_fields
+from lakeshelf.functions.profile import inferred_schema, json_field, json_fields, parse_json
 from lakeshelf.jobs import deliveries, nested
 from lakeshelf.session import fresh_database, new_dir
 from lakeshelf.storage.snapshots import SnapshotTable
@@ -55,12 +55,23 @@ def test_sales_view_follows_its_tables(spark):
 
 def test_json_structure(spark):
     # Made-up texts, some of them deliberately not JSON objects.
-    texts = ['{"a": {"b": [1, "x", {"c": null}]}, "A": true}', '{"a": {"b": []}}', '{"a": NaN}', '{"a": 1} junk', "[1]", "", None]
+    texts = ['{"a": {"b": [1, "x", {"c": null}]}, "A": true}', '{"a": {"b": []}}', '{"a": NaN}', '{"a": 1} junk', "[1]", "", None,
+             '{"a": 1, "a": 2}', '{"A": true}, {"A": true}']
     frame = spark.createDataFrame([(t,) for t in texts], "j string")
     found = {(r.path, r.type): r.texts for r in json_fields(frame, "j").collect()}
     assert found == {("a", "object"): 2, ("a.b", "array"): 2, ("a.b[]", "number"): 1, ("a.b[]", "string"): 1,
-                     ("a.b[]", "object"): 1, ("a.b[].c", "null"): 1, ("A", "boolean"): 1}
-    assert fields_of('{"a": 1, "a": 2}') == {("a", "number")}
+                     ("a.b[]", "object"): 1, ("a.b[].c", "null"): 1, ("A", "boolean"): 1, ("a", "number"): 1}
+    assert json_fields(frame.limit(0), "j").count() == 0
+
+
+def test_text_that_is_not_one_json_value_has_no_fields(spark):
+    # Made-up texts; all but the first two hold more than one value, or less.
+    texts = ['{"first_name": "A"}', ' {"first_name": "A", "x": [1]}\n', '{"first_name": "A"},{}', '{"first_name": "A"},null', '{"first_name": "A"}],[2',
+             '{"first_name": "A"},"y":{}', '{"first_name": "A"} x', '{"first_name": "A"', "null", "", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, j string")
+    found = frame.select(json_field("j", "first_name").alias("name"), parse_json("j").alias("p"), F.col("i")).orderBy("i").collect()
+    assert [r.name for r in found] == [r.p and r.p.first_name for r in found] == ["A", "A", *[None] * 9]
+    assert all(r.p is None for r in found[2:])
 
 
 def test_profiles_parse_with_their_inferred_schema(spark, small):
