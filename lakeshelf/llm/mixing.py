@@ -5,15 +5,20 @@ all languages and topics, to their targets in turn until every total is right.
 follows from its own totals, so sources may be many and stay distributed; only the totals by language
 and topic, whose values are few by the targets given, reach the driver.  Weights then become
 probabilities that keep as many tokens as the targets allow, and each document is drawn by a hash, so
-the sample is the same in every run.  A cell whose weight asks for more than it has is kept whole; what
-such cells lack is at most MOST_LACKING of the sample, and so is the error of every expected share.  Only
-where the caller asks for a certain share of all tokens can the sample be further from its targets.
+the sample is the same in every run.
+
+A language or topic can be so scarce that its target could only be met by throwing most of the corpus
+away.  If less than LEAST_KEPT of all tokens would be left, it is kept whole instead and stays out of the
+fit, and all others share what remains in the proportion of their targets.  What other cells lack, where
+their weight asks for more than they have, is at most MOST_LACKING of the sample, unless that too would
+leave less than LEAST_KEPT.  So a few documents never cost other groups theirs, and the sample grows with the
+corpus.  ``reached_shares`` compares a sample with its targets.
 
 Sources are tempered: a source with n tokens gets a target in proportion to n to the power given.
 Languages or topics without a target keep their share of the corpus.  Defined results: null values
 form groups like others; documents without words have probability 1, as they weigh nothing; rows
 without doc_id are drawn by their text; repeated rows share their fate; an empty table gives none;
-other columns are passed through.
+other columns are passed through, but for one named ``_mix``, which is replaced.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ LANGUAGE_SHARES = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
 TOPIC_SHARES = {"prose": 0.85, "tables": 0.05, "legal": 0.05, "contacts": 0.05}
 SOURCE_POWER = 0.7
 MOST_LACKING = 0.01
+LEAST_KEPT = 0.1  # of all tokens
 OTHER = "\0other"
 MOST_ROUNDS, CLOSE = 50, 1e-4
 
@@ -61,44 +67,66 @@ def targets(shares: dict[str, float], totals: np.ndarray) -> np.ndarray:
     return wanted / (wanted.sum() or 1) * (1 - totals[-1]) + np.append(np.zeros(len(shares)), totals[-1])
 
 
+def scarce(shares: dict[str, float], totals: np.ndarray, least: float) -> list[str]:
+    """The values whose target would leave less than this share of all tokens.  Targets grow as others are
+    taken out, so this is repeated until none is added."""
+    found: list[str] = []
+    while True:
+        left = {v: w for v, w in shares.items() if v not in found and totals[list(shares).index(v)] > 0}
+        new = [v for v, w in left.items() if totals[list(shares).index(v)] < least * totals.sum() * w / sum(left.values())]
+        if not new or len(new) == len(left):
+            return found
+        found += new
+
+
 def mix_to_targets(docs: DataFrame, topic: Column | None = None, languages: dict[str, float] = LANGUAGE_SHARES,
                    topics: dict[str, float] = TOPIC_SHARES, source_power: float = SOURCE_POWER,
-                   kept_share: float | None = None) -> DataFrame:
-    """The drawn documents with all their columns and ``_mix``: topic, tokens, weight (raked, 1 on
-    average) and probability."""
+                   kept_share: float | None = None, least_kept: float = LEAST_KEPT) -> DataFrame:
+    """The drawn documents with all their columns and ``_mix``: language and topic as far as they have
+    targets, tokens, weight (raked, 1 on average; null outside of the fit) and probability."""
+    docs = docs.drop("_mix")
     text = F.coalesce("text", F.lit(""))
     solid = F.btrim(text, F.lit(BLANKS))
     tokens = F.when(solid == "", 0).otherwise(F.size(F.split(solid, f"[{BLANKS}]+")))
     named = lambda value, shares: F.when(value.isin(*shares), value).otherwise(OTHER)
     topic = topic_of(text) if topic is None else topic
-    marked = docs.withColumn("_mix", F.struct(
-        F.coalesce("source", F.lit(OTHER)).alias("source"), named(F.col("lang"), languages).alias("lang"),
-        named(topic, topics).alias("group"), topic.alias("topic"), tokens.alias("tokens")))
-    cells = (marked.groupBy("_mix.source", "_mix.lang", "_mix.group").agg(F.sum("_mix.tokens").alias("tokens")).where("tokens > 0")
-             .groupBy("source").agg(F.sum("tokens").alias("total"), F.collect_list(F.struct("lang", "group", "tokens")).alias("cells")))
-    sources = stored(cells, "sources")
+    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), text)).bitwiseAND(F.lit((1 << 52) - 1)) / float(1 << 52)
+    # The document is one column, so that none of its columns can clash with those added here.
+    marked = docs.select(F.struct("*").alias("doc"), F.struct(F.coalesce("source", F.lit(OTHER)).alias("source"), named(F.col("lang"), languages).alias("lang"),
+                                                              named(topic, topics).alias("group")).alias("cell"), tokens.alias("tokens"), key.alias("drawn"))
+
+    def mixed(rows: DataFrame, weight: Column, probability: Column) -> DataFrame:
+        value = lambda name: F.when(F.col(f"cell.{name}") != OTHER, F.col(f"cell.{name}"))
+        return rows.select("doc.*", F.struct(value("lang").alias("lang"), value("group").alias("topic"), "tokens", weight.alias("weight"),
+                                             probability.alias("probability")).alias("_mix"))
+
+    cells = stored(marked.groupBy("cell").agg(F.sum("tokens").alias("tokens")).where("tokens > 0").select("cell.*", "tokens"), "cells")
     names = [*languages, OTHER], [*topics, OTHER]
-    own, total = F.pow("total", F.lit(source_power)), sources.agg(F.sum(F.pow("total", F.lit(source_power)))).first()[0]
-    if total is None:
-        return docs.withColumn("_mix", F.struct(topic.alias("topic"), tokens.alias("tokens"), F.lit(1.0).alias("weight"), F.lit(1.0).alias("probability")))
-
-    def totals(scale: Column) -> np.ndarray:
-        """Tokens by language and topic, each source's scaled."""
-        rows = (sources.select(scale.alias("scale"), F.explode("cells").alias("c")).groupBy("c.lang", "c.group")
-                .agg(F.sum(F.col("scale") * F.col("c.tokens")).alias("n")).collect())
+
+    def matrix(rows: DataFrame) -> np.ndarray:
+        """Sums by language and topic."""
         out = np.zeros((len(names[0]), len(names[1])))
-        for r in rows:
-            out[names[0].index(r["lang"]), names[1].index(r["group"])] = r["n"]
+        for lang, group, n in rows.groupBy("lang", "group").agg(F.sum("tokens")).collect():
+            out[names[0].index(lang), names[1].index(group)] = n
         return out
 
-    counts = totals(F.lit(1.0))
+    everything = matrix(cells)
+    if not everything.any():
+        return mixed(marked, F.lit(None).cast("double"), F.lit(1.0))
+    fit = cells
+    for column, shares, totals in (("lang", languages, everything.sum(1)), ("group", topics, everything.sum(0))):
+        fit = fit.where(~F.col(column).isin(scarce(shares, totals, least_kept)))
+    sources = stored(fit.groupBy("source").agg(F.sum("tokens").alias("total"), F.collect_list(F.struct("lang", "group", "tokens")).alias("cells")), "sources")
+    counts = matrix(fit)
+    own, total = F.pow("total", F.lit(source_power)), sources.agg(F.sum(F.pow("total", F.lit(source_power)))).first()[0] or 1.0
+
     want = targets(languages, counts.sum(1)), targets(topics, counts.sum(0))
     a, b = np.ones(len(names[0])), np.ones(len(names[1]))
     for _ in range(MOST_ROUNDS):
         by_lang, by_topic = dict(zip(names[0], a.tolist(), strict=True)), dict(zip(names[1], b.tolist(), strict=True))
         cell = lambda c: factor(by_lang, c.lang) * factor(by_topic, c.group)
         scale = own / F.lit(total) / F.aggregate("cells", F.lit(0.0), lambda s, c: s + c.tokens * cell(c))
-        table = totals(scale)
+        table = matrix(sources.select(scale.alias("scale"), F.explode("cells").alias("c")).select("c.lang", "c.group", (F.col("scale") * F.col("c.tokens")).alias("tokens")))
         now = a[:, None] * table * b
         if abs(now.sum(1) - want[0]).max() < CLOSE and abs(now.sum(0) - want[1]).max() < CLOSE:
             break
@@ -109,15 +137,24 @@ def mix_to_targets(docs: DataFrame, topic: Column | None = None, languages: dict
         .select("source", "c.*"), "weights")
     # The probability is the weight times a level; try levels in one pass and read between them.
     levels = np.geomspace(1e-6, 1e3, 241)
-    kept = np.array(weights.agg(*(F.sum(F.col("tokens") * F.least(F.lit(1.0), F.lit(float(x)) * F.col("weight"))) for x in levels)).first(), float)
+    kept = np.array(weights.agg(*(F.coalesce(F.sum(F.col("tokens") * F.least(F.lit(1.0), F.lit(float(x)) * F.col("weight"))), F.lit(0.0)) for x in levels)).first(), float)
     if kept_share is None:
-        level = float(levels[kept >= (1 - MOST_LACKING) * levels * kept[0] / levels[0]].max())
+        level = max(float(levels[kept >= (1 - MOST_LACKING) * levels * kept[0] / levels[0]].max()), float(np.interp(least_kept * counts.sum(), kept, levels)))
     else:
         level = float(np.interp(kept_share * counts.sum(), kept, levels))
-    chances = weights.select(F.struct("source", "lang", "group").alias("_cell"), F.col("weight").alias("_weight"))
-    drawn = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), text)).bitwiseAND(F.lit((1 << 52) - 1)) / float(1 << 52)
-    probability = F.coalesce(F.least(F.lit(1.0), F.lit(level) * F.col("_weight")), F.lit(1.0))
-    return (marked.join(chances, F.struct("_mix.source", "_mix.lang", "_mix.group") == F.col("_cell"), "left")
-            .where(drawn < probability)
-            .withColumn("_mix", F.struct("_mix.topic", "_mix.tokens", F.col("_weight").alias("weight"), probability.alias("probability")))
-            .drop("_cell", "_weight"))
+    chances = weights.select(F.struct("source", "lang", "group").alias("known"), "weight")
+    probability = F.coalesce(F.least(F.lit(1.0), F.lit(level) * F.col("weight")), F.lit(1.0))
+    return mixed(marked.join(chances, F.col("cell") == F.col("known"), "left").where(F.col("drawn") < probability), F.col("weight"), probability)
+
+
+def reached_shares(drawn: DataFrame, languages: dict[str, float] = LANGUAGE_SHARES, topics: dict[str, float] = TOPIC_SHARES) -> DataFrame:
+    """One row per language and topic with a target: ``margin``, ``value``, ``wanted`` and ``reached``, its
+    share of the tokens in a sample from ``mix_to_targets``."""
+    total = drawn.agg(F.sum("_mix.tokens").alias("total"))
+    parts = []
+    for margin, shares in (("lang", languages), ("topic", topics)):
+        wanted = drawn.sparkSession.createDataFrame([(v, float(w) / sum(shares.values())) for v, w in shares.items()], "value string, wanted double")
+        found = drawn.groupBy(F.col(f"_mix.{margin}").alias("value")).agg(F.sum("_mix.tokens").alias("tokens"))
+        parts.append(wanted.join(found, "value", "left").join(F.broadcast(total)).select(
+            F.lit(margin).alias("margin"), "value", "wanted", F.try_divide(F.coalesce("tokens", F.lit(0)), "total").alias("reached")))
+    return parts[0].union(parts[1])
