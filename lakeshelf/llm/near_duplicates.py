@@ -11,16 +11,15 @@ The signature is cut into bands.  Within each band value the smallest and the la
 are leaders, found in one aggregation, and every other text is compared with these two only, exactly
 and on its shingles: work stays in proportion to the number of texts however large a group of near
 copies is.  The links that hold are joined to classes by repeated minimum labels.  Texts that share
-a band value but not a class are then compared again with several leaders drawn for each value, in
-rounds with new leaders until a round finds no link.  Texts with the same words count as one from
-the start.
+a band value but not a class are compared again.  Texts with the same words count as one from the start.
 
-Drawn leaders rarely meet the few similar texts among thousands from one template, so each round also
-finds a core for every larger band value: the shingles that two of three drawn texts have.  Two texts
-that share nothing outside the core differ in exactly what each of them differs from it, and whether
-that is little enough depends on two numbers, one for each text.  If any such text is similar to
-another, the one nearest to the core is too, so links to that one join them all.  Texts that share
-more than the core meet once more by the shingles in which they differ from it alike.
+Texts made from one template share band values by the thousand although few of them are similar, and
+drawn leaders would rarely meet those.  So these texts are matched by their rarest shingles: the ones that
+no other has come first, then the others by how many texts have them.  Similar texts must share one of the
+first fifth; and what a text shares with any other at all bounds its similarity to each, which rules out
+nearly all pairs of a template before their shingles are read.  Among more than LEADERS + 1 texts with such a
+shingle in common, each is compared with LEADERS of them, first with those that have least of their own, then
+with drawn ones in rounds until a round finds no link.
 
 Defined results: a class is named by its smallest doc_id; a document like no other is a class of its
 own; texts of one to four words are one shingle; null texts and texts without words are like nothing
@@ -35,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.llm.tables import stored
@@ -45,7 +44,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # 20 bands of 4: one pair in 38,000 at similarity 0.8 shares no band, and far fewer above it.
 BANDS, BAND_ROWS = 20, 4
-DRAWN_LEADERS = 6  # for each band value in a round
+LEADERS = 6  # for each rare shingle in a round
 
 
 def word_hashes(words: Words) -> np.ndarray:
@@ -129,7 +128,8 @@ def chosen_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         same = copy_keys(words, word) == batch.column("copy").to_numpy()
         sets = [s.astype(np.int64) for s, keep in zip(shingle_sets(words, word), same, strict=True) if keep]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("copy").filter(pa.array(same)), pa.array(sets, pa.list_(pa.int64()))], names=["copy", "shingles"])
+            [batch.column("copy").filter(pa.array(same)), pa.array(sets, pa.list_(pa.int64())), batch.column("size").filter(pa.array(same))],
+            names=["copy", "shingles", "size"])
 
 
 def outer_links(banded: DataFrame) -> DataFrame:
@@ -155,55 +155,32 @@ def mixed_values(banded: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.join(mixed, ["band", "value"]).select("band", "value", "copy")
 
 
-def inner_links(mixed: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Distinct pairs of a text and a leader of another class, with leaders drawn for each band value
-    and turn."""
-    rooted = with_roots(mixed, roots)
-    draws = [F.min_by(F.struct("copy", "root"), F.xxhash64("copy", "band", F.lit(turn), F.lit(k))) for k in range(DRAWN_LEADERS)]
-    leaders = rooted.groupBy("band", "value").agg(F.array_distinct(F.array(*draws)).alias("drawn"))
-    return (rooted.join(leaders, ["band", "value"]).select("copy", "root", F.explode("drawn").alias("drawn"))
-            .where("root != drawn.root")
-            .select(F.greatest("copy", "drawn.copy").alias("member"), F.least("copy", "drawn.copy").alias("leader")).distinct())
-
-
-def from_core(mixed: DataFrame, sets: DataFrame, threshold: float, turn: int) -> DataFrame:
-    """The texts of larger band values with a core of these: (drawn, copy, own, core, far).  Two texts
-    are similar if the sum of their ``far`` is at most twice what they share in differing from the core."""
-    draws = [F.min_by("copy", F.xxhash64("copy", F.lit(turn), F.lit(-1 - k))) for k in range(3)]  # in common for all bands
-    drawn = mixed.groupBy("band", "value").agg(F.array(*draws).alias("drawn"), F.count("*").alias("texts")).where(F.col("texts") > DRAWN_LEADERS)
-    near = stored(mixed.join(drawn, ["band", "value"]).select("drawn", "copy").distinct(), "near")
-    of_three = near.select("drawn").distinct().select("drawn", F.explode("drawn").alias("copy")).join(sets, "copy")
-    a, b, c = (F.get("s", F.lit(k)) for k in range(3))
-    cores = (of_three.groupBy("drawn").agg(F.collect_list("shingles").alias("s"))
-             .select("drawn", F.array_union(F.array_intersect(a, b), F.array_intersect(F.array_union(a, b), c)).alias("core")))
-    # Similar sets differ in at most this share of their summed sizes.
-    share = (1 - threshold) / (1 + threshold)
-    apart = F.size("shingles") + F.size("core") - 2 * F.size(F.array_intersect("shingles", "core"))
-    return near.join(sets, "copy").join(cores, "drawn").select(
-        "drawn", "copy", F.col("shingles").alias("own"), "core", (apart - share * F.size("shingles")).alias("far"))
-
-
-def core_links(far: DataFrame, roots: DataFrame) -> DataFrame:
-    """Distinct pairs of a text and the one nearest to its core, of another class and near enough to
-    the core for both to be similar."""
-    hubs = far.groupBy("drawn").agg(F.min(F.struct("far", "copy")).alias("hub")).where("hub.far < 1e-6")
-    named = with_roots(far.join(hubs, "drawn").where("copy != hub.copy AND far + hub.far < 1e-6").select("copy", "hub.copy").toDF("copy", "hub"), roots)
-    return (named.join(roots.toDF("hub", "hub_root"), "hub", "left").where("root != coalesce(hub_root, hub)")
-            .select(F.greatest("copy", "hub").alias("member"), F.least("copy", "hub").alias("leader")).distinct())
-
-
-def departures(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Further band values: shingles by which several texts differ from a core.  Similar texts that
-    are too far from the core to be linked through it have one of these in common: each must share at
-    least half of what both are too far, so some of its differences, taken in order, can be left out."""
-    far = from_core(mixed, sets, threshold, 0)
-    least = far.groupBy("drawn").agg(F.min("far").alias("least"))
-    parts = F.array_sort(F.concat(F.array_except("own", "core"), F.transform(F.array_except("core", "own"), lambda s: F.bitwise_not(s))))
-    needed = F.greatest(F.lit(1), F.ceil((F.col("far") + F.col("least")) / 2 - 1e-6)).cast("int")
-    values = (far.join(least, "drawn").select("copy", parts.alias("parts"), needed.alias("needed"))
-              .select("copy", F.explode(F.slice("parts", 1, F.greatest(F.size("parts") - F.col("needed") + 1, F.lit(0)))).alias("value")).distinct())
-    several = values.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1").select("value")
-    return values.join(several, "value").select(F.lit(-1).alias("band"), "value", "copy")
+def rare_values(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of each text, of which similar texts share one: (value, copy, size, shared).
+    ``shared`` is how many of a text's ``size`` shingles any other of these texts has."""
+    each = sets.join(mixed.select("copy").distinct(), "copy").select("copy", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
+    several = each.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
+    known = each.join(several, "value").groupBy("copy").agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("texts", "value"))).alias("known"))
+    shared = F.size("known")
+    # So many of the rarest need be looked at; those that no other text has are among them.
+    first = (F.col("size") - F.ceil(threshold * F.col("size") - 1e-6) + 1 - (F.col("size") - shared)).cast("int")
+    return known.where(first > 0).select(F.explode(F.slice("known", F.lit(1), first)).alias("v"), "copy", "size", shared.alias("shared")).select("v.value", "copy", "size", "shared")
+
+
+def inner_links(values: DataFrame, roots: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """Distinct pairs of a text and a leader of another class with a rare shingle in common, as far as what
+    they share with others allows them to be similar."""
+    rooted = with_roots(values, roots)
+    # One order for all shingles, so that texts meet the same few leaders.
+    order = F.xxhash64("copy", F.lit(turn)) if turn else -F.col("shared") / F.col("size")
+    rank = F.row_number().over(Window.partitionBy("value").orderBy(order, "copy"))
+    leaders = (rooted.withColumn("rank", rank).where(F.col("rank") <= LEADERS).groupBy("value")
+               .agg(F.collect_list(F.struct("copy", "root", "size", "shared")).alias("leaders")))
+    least = threshold / (1 + threshold)  # similar texts have this share of their summed sizes in common
+    able = F.filter("leaders", lambda other: (other.root != F.col("root")) & (
+        F.least(other.shared, F.col("shared")) >= least * (other.size + F.col("size")) - 1e-6))
+    return (rooted.join(leaders, "value").select("copy", F.explode(able).alias("leader"))
+            .select(F.greatest("copy", "leader.copy").alias("member"), F.least("copy", "leader.copy").alias("leader")).distinct())
 
 
 def checked_links(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -251,17 +228,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     banded = texts.select("copy", F.posexplode("bands").alias("band", "value"))
     outer = stored(outer_links(banded), "candidates")
     wanted = outer.select(F.explode(F.array("member", "leader")).alias("copy")).distinct()
-    sets = stored(docs.join(texts.join(wanted, "copy").select("copy", "doc_id"), "doc_id").select("copy", "text")
-                  .mapInArrow(chosen_shingles, "copy long, shingles array<long>"), "shingles")
+    chosen = docs.join(texts.join(wanted, "copy").select("copy", "doc_id", "size"), "doc_id").select("copy", "text", "size")
+    found = stored(chosen.mapInArrow(chosen_shingles, "copy long, shingles array<long>, size long"), "shingles")
+    # A document may stand there many times; its shingles are needed once.
+    sets = found.where("size = 1").union(found.where("size > 1").dropDuplicates(["copy"])).select("copy", "shingles")
     roots = components(checked_links(outer, sets, threshold))
-    mixed, turn = stored(mixed_values(banded, roots), "mixed"), 0
-    apart = mixed_values(departures(mixed, sets, threshold), roots)
-    mixed = mixed.union(stored(apart, "departures"))
+    values, turn = stored(rare_values(mixed_values(banded, roots), sets, threshold), "rare"), 0
     compared = outer.select(F.greatest("member", "leader").alias("member"), F.least("member", "leader").alias("leader"))
     while True:
-        far = stored(from_core(mixed, sets, threshold, turn).select("drawn", "copy", "far"), "far")
-        met = inner_links(mixed, roots, turn).union(core_links(far, roots)).distinct()
-        pairs = stored(met.join(compared, ["member", "leader"], "left_anti"), "candidates")
+        pairs = stored(inner_links(values, roots, turn, threshold).join(compared, ["member", "leader"], "left_anti"), "candidates")
         compared = compared.union(pairs)
         inner = stored(checked_links(pairs, sets, threshold), "links")
         if inner.isEmpty():
