@@ -1,18 +1,18 @@
 """Score the quality of texts with word vectors from random indexing and a small neural network.
 
-Words are read by their form: runs of small letters, capitals, digits and each kind of sign, and
-whether the word repeats the one before.  So the model knows shouting, sign noise and stuttering in
-any language, and no word is out of its vocabulary.  Every form has a fixed sparse random index
-vector.  Its word vector adds up the index vectors of its neighbours over the whole corpus, and
-forms used alike get vectors alike.  A text is the mean of its words' vectors; a network of two
-layers, written in numpy, turns that into a probability, whose temperature is set on examples that
-the network did not learn from.
+Every word has a fixed sparse random index vector, drawn from a hash of the word, so no word is out of
+the vocabulary.  Its context vector adds up the index vectors of its neighbours over the whole corpus, and
+words used alike get vectors alike.  Context vectors are kept in BUCKETS places by hash, which bounds the
+model whatever the vocabulary; a rare word shares its place, but has its own index vector beside it.  A text
+is the mean of its words' vectors, and apart from them the mean of the index vectors of their forms (runs of
+small letters, capitals, digits and each kind of sign, and whether a word repeats the one before), which tell
+shouting, sign noise and stuttering in any language.  A network of two layers, written in numpy, turns that into a
+probability, whose temperature is set on examples that the network did not learn from.
 
-At most MOST_EXAMPLES documents per label value are learned from.  Neighbour counts cover all
-documents; the MOST_PAIRS commonest pairs enter the word vectors.
+At most MOST_EXAMPLES documents per label value are learned from; neighbours are counted in all documents.
 
 Defined results: null and empty texts are scored as texts without words, by the same network;
-without labels of both values every score is the share of good labels (0.5 without any); each row
+without labels of both values to learn from every score is the share of good ones (0.5 without any); each row
 gives one row; an empty table gives none; other columns are not read.
 """
 
@@ -25,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshelf.llm.tables import labelled_examples
-from lakeshelf.llm.words import blocks, hash_spans, mix, words_of
+from lakeshelf.llm.tables import label_share, labelled_examples
+from lakeshelf.llm.words import LOWER, blocks, hash_spans, mix, words_of
 
 MOST_EXAMPLES = 10_000
-MOST_PAIRS = 50_000
+BUCKETS = 1 << 14
 WIDTH, INDEX_SIGNS = 64, 8
 HIDDEN = 32
 LEAST_SCORE = 0.7  # of a document worth keeping
@@ -41,10 +41,10 @@ KIND[ord("A"):ord("Z") + 1] = ord("A")
 KIND[ord("0"):ord("9") + 1] = ord("0")
 
 
-def forms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The form of every word, text after text, and where each text's words start."""
+def items_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word, in lower case, and its form as hashes, text after text, and where each text's words start."""
     words = words_of(column)
-    word = hash_spans(words.data, words.start, words.length)
+    word = hash_spans(LOWER[words.data], words.start, words.length)
     kind = KIND[words.data]
     new = np.ones(len(kind), bool)  # the first byte of a run of one kind, or of a word
     new[1:] = kind[1:] != kind[:-1]
@@ -55,65 +55,77 @@ def forms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     again = np.zeros(len(word), bool)
     again[1:] = word[1:] == word[:-1]
     again[words.first[:-1][words.counts > 0]] = False
-    return np.where(again, mix(form, 1), form), words.first
+    return word, np.where(again, mix(form, 1), form), words.first
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each form stands right before each other form."""
-    for batch in blocks(batches, "text"):
-        form, first = forms_of(batch.column("text"))
-        found, number = np.unique(form, return_inverse=True)
-        inside = np.ones(max(len(form) - 1, 0), bool)
-        ends = first[1:-1]
-        inside[ends[(ends > 0) & (ends < len(form))] - 1] = False
-        pair, count = np.unique((number[:-1] * len(found) + number[1:])[inside], return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found[pair // max(len(found), 1)].astype(np.int64)), pa.array(found[pair % max(len(found), 1)].astype(np.int64)),
-             pa.array(count)], names=["left", "right", "count"])
+def index_entries(items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place and sign of the k-th entry of each item's index vector."""
+    drawn = mix(items, 10 + k)
+    return ((drawn >> np.uint64(8)) % np.uint64(WIDTH)).astype(np.int64), np.where(drawn & np.uint64(1), 1.0, -1.0)
 
 
-def index_vectors(forms: np.ndarray) -> np.ndarray:
-    """Sparse random vectors of INDEX_SIGNS entries +1 or -1, fixed by the form."""
-    out = np.zeros((len(forms), WIDTH), np.float32)
+def index_vectors(items: np.ndarray) -> np.ndarray:
+    """Sparse random vectors of INDEX_SIGNS entries +1 or -1, fixed by the item."""
+    out = np.zeros((len(items), WIDTH), np.float32)
     for k in range(INDEX_SIGNS):
-        drawn = mix(forms, 10 + k)
-        np.add.at(out, (np.arange(len(forms)), (drawn >> np.uint64(8)) % np.uint64(WIDTH)), np.where(drawn & np.uint64(1), 1, -1))
+        place, sign = index_entries(items, k)
+        np.add.at(out, (np.arange(len(items)), place), sign)
     return out
 
 
+def bucket_of(words: np.ndarray) -> np.ndarray:
+    return (mix(words, 9) % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def add_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per bucket, the sum of the index vectors of all neighbours that its words have."""
+    total = np.zeros(BUCKETS * WIDTH)
+    for batch in blocks(batches, "text"):
+        word, _, first = items_of(batch.column("text"))
+        if not len(word):
+            continue
+        found, number = np.unique(word, return_inverse=True)
+        inside = np.ones(len(word) - 1, bool)  # neighbours stand in one text
+        ends = first[1:-1]
+        inside[ends[(ends > 0) & (ends < len(word))] - 1] = False
+        row, left, right = bucket_of(found) * WIDTH, number[:-1][inside], number[1:][inside]
+        for k in range(INDEX_SIGNS):
+            place, sign = index_entries(found, k)
+            for own, other in ((left, right), (right, left)):
+                total += np.bincount(row[own] + place[other], sign[other], BUCKETS * WIDTH)
+    rows = total.reshape(BUCKETS, WIDTH)
+    used = np.flatnonzero(rows.any(1))
+    yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(column) for column in rows[used].T)], names=["bucket", *(f"v{i}" for i in range(WIDTH))])
+
+
+def mean_vectors(items: np.ndarray, first: np.ndarray, vectors_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The mean vector of each text's items; zeros without any."""
+    counts = np.diff(first)
+    found, number = np.unique(items, return_inverse=True)
+    vectors = vectors_of(found)
+    pair, times = np.unique(np.repeat(np.arange(len(counts)), counts) * max(len(found), 1) + number, return_counts=True)
+    out = np.zeros((len(counts), WIDTH), np.float32)
+    for low in range(0, len(pair), 100_000):
+        part = slice(low, low + 100_000)
+        rows, which = np.divmod(pair[part], max(len(found), 1))
+        new = np.flatnonzero(np.diff(rows, prepend=-1))
+        out[rows[new]] += np.add.reduceat(vectors[which] * times[part, None], new, axis=0)
+    return out / np.maximum(counts, 1)[:, None]
+
+
 class WordVectors:
-    def __init__(self, left: np.ndarray, right: np.ndarray, count: np.ndarray):
-        """From neighbour counts of pairs of forms."""
-        self.forms, number = np.unique(np.concatenate((left, right)), return_inverse=True)
-        index = index_vectors(self.forms)
-        context = np.zeros_like(index)
-        own, other = np.split(number, 2)
-        np.add.at(context, own, index[other] * count[:, None])
-        np.add.at(context, other, index[own] * count[:, None])
-        length = np.linalg.norm(context, axis=1, keepdims=True)
-        self.vectors = context / np.maximum(length, 1e-9) + index / INDEX_SIGNS ** 0.5
+    def __init__(self, buckets: np.ndarray, sums: np.ndarray):
+        """From the summed neighbours of some buckets."""
+        self.contexts = np.zeros((BUCKETS, WIDTH), np.float32)
+        self.contexts[buckets] = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        return self.contexts[bucket_of(words)] + index_vectors(words) / np.float32(INDEX_SIGNS ** 0.5)
 
     def pool(self, column: pa.Array) -> np.ndarray:
-        """The mean word vector of each text, and the logarithm of its number of words."""
-        form, first = forms_of(column)
-        counts = np.diff(first)
-        found, number = np.unique(form, return_inverse=True)
-        vectors = index_vectors(found) / np.float32(INDEX_SIGNS ** 0.5)
-        if len(self.forms):
-            at = np.minimum(np.searchsorted(self.forms, found), len(self.forms) - 1)
-            hit = self.forms[at] == found
-            vectors[hit] = self.vectors[at[hit]]
-        text = np.repeat(np.arange(len(counts)), counts)
-        pair, times = np.unique(text * max(len(found), 1) + number, return_counts=True)
-        out = np.zeros((len(counts), WIDTH + 1), np.float32)
-        for low in range(0, len(pair), 100_000):
-            part = slice(low, low + 100_000)
-            rows, which = np.divmod(pair[part], max(len(found), 1))
-            new = np.flatnonzero(np.diff(rows, prepend=-1))
-            out[rows[new], :-1] += np.add.reduceat(vectors[which] * times[part, None], new, axis=0)
-        out[:, :-1] /= np.maximum(counts, 1)[:, None]
-        out[:, -1] = np.log1p(counts)
-        return out
+        """The mean vector of each text's words and that of their forms, and the logarithm of their number."""
+        word, form, first = items_of(column)
+        return np.hstack((mean_vectors(word, first, self.of), mean_vectors(form, first, index_vectors), np.log1p(np.diff(first))[:, None])).astype(np.float32)
 
 
 class Network:
@@ -157,10 +169,10 @@ def quality_model(docs: DataFrame, labels: DataFrame, parts: int = 4, held_out:
     """A function from texts to their probabilities of good quality.  Labels are learned from
     documents whose part (``tables.remainder``) is not ``held_out``."""
     docs = docs.select("doc_id", "text")
-    pairs = (docs.mapInArrow(count_pairs, "left long, right long, count long").groupBy("left", "right").agg(F.sum("count").alias("count"))
-             .orderBy(F.desc("count"), "left", "right").limit(MOST_PAIRS).toPandas())
-    vectors = WordVectors(pairs["left"].to_numpy(np.int64).astype(np.uint64), pairs["right"].to_numpy(np.int64).astype(np.uint64),
-                          pairs["count"].to_numpy(np.float32))
+    places = [f"v{i}" for i in range(WIDTH)]
+    sums = (docs.mapInArrow(add_contexts, "bucket long, " + ", ".join(f"{v} double" for v in places)).groupBy("bucket")
+            .agg(*(F.sum(v).alias(v) for v in places)).toPandas())
+    vectors = WordVectors(sums["bucket"].to_numpy(np.int64), sums[places].to_numpy(np.float32))
 
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -170,8 +182,8 @@ def quality_model(docs: DataFrame, labels: DataFrame, parts: int = 4, held_out:
     examples = labelled_examples(docs, labels, "quality", parts, held_out, MOST_EXAMPLES)
     rows = examples.mapInArrow(pooled, "label int, vector array<float>").toPandas()
     label = rows["label"].to_numpy(float)
-    share = labels.where(F.col("quality").isin(0, 1)).agg(F.avg("quality")).first()[0]
-    share = 0.5 if share is None else float(share)
+    share = label_share(labels, "quality", parts, held_out)
+    share = 0.5 if share is None else share
     model = None
     if 0 < label.sum() < len(label):
         # Drawn examples stand for all labelled documents of their value.

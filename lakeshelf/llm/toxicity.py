@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshelf.llm.tables import labelled_examples, stored
+from lakeshelf.llm.tables import label_share, labelled_examples, stored
 from lakeshelf.llm.words import blocks, hash_spans, mix, words_of
 
 MOST_EXAMPLES = 5_000
@@ -180,7 +180,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, parts: int = 5, held_out
     index = BlockMaxIndex(known_vectors, len(telling))
     label = np.array([r.label for r in known], float)
     # Sampled examples stand for all labelled documents of their value.
-    share = labels.where(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0] or 0.0
+    share = label_share(labels, "toxic", parts, held_out) or 0.0
     stand = np.array([(1 - share) / max(other, 1), share / max(toxic, 1)]) * (toxic + other)
 
     def vote(near: np.ndarray, cosine: np.ndarray) -> float:
