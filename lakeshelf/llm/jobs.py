@@ -72,7 +72,9 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts over every document, and whether it passes the limits of its language and source."""
-    return judge_quality(table(spark, folder, "documents"))
+    judged = judge_quality(table(spark, folder, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +95,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log-probability of every document; a fifth of the documents is held out."""
     scored = text_likelihoods(table(spark, folder, "documents"))
-    return scored.withColumn("held_out", remainder(F.col("doc_id"), 5) == 1)
+    return scored.select("doc_id", (remainder(F.col("doc_id"), 5) == 1).alias("held_out"), *(c for c in scored.columns if c != "doc_id"))
 
 
 def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:

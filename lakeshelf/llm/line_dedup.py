@@ -11,7 +11,8 @@ corpus, and the rest of a text stays as it was, byte for byte.
 
 Only hashes and places are shuffled to find repeats, summed up before the shuffle; the texts move once
 for the removal.  Defined results: texts of one or two lines never change; null texts stay null; rows
-without doc_id stay whole; rows with the same doc_id and text count as one document and change alike;
+without doc_id stay whole; rows with the same doc_id and text count as one document and change alike, and
+different texts under one doc_id are kept apart;
 an empty table gives none; other columns are passed through.
 """
 
@@ -71,15 +72,15 @@ def windows(column: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def windows_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, window, start, stop) of every window."""
+    """(doc_id, version, place, window, start, stop) of every window; ``version`` tells texts of one id apart."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             text, *values = windows(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), *(pa.array(v, pa.int64()) for v in values)],
-                                             names=["doc_id", "place", "window", "start", "stop"])
+            own = [batch.column(c).take(pa.array(text)) for c in ("doc_id", "version")]
+            yield pa.RecordBatch.from_arrays([*own, *(pa.array(v, pa.int64()) for v in values)], names=["doc_id", "version", "place", "window", "start", "stop"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(found, f"doc_id {kind}, place long, window long, start long, stop long")
+    return docs.where("doc_id IS NOT NULL").select("doc_id", F.hash("text").alias("version"), "text").mapInArrow(found, f"doc_id {kind}, version int, place long, window long, start long, stop long")
 
 
 def merged(starts: Column) -> Column:
@@ -91,24 +92,26 @@ def merged(starts: Column) -> Column:
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """(doc_id, ranges): the bytes that each document repeats."""
+    """(doc_id, version, ranges): the bytes that each text repeats."""
     windows = windows_of(docs)
     repeated = stored(windows.groupBy("window").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "place")).alias("first"))
                       .where("times > 1").select("window", "first"), "repeated")
     later = windows.join(repeated, "window").where(F.struct("doc_id", "place") > F.col("first"))
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("place", "start", "stop"))).alias("starts")).select(
-        "doc_id", let(F.col("starts"), merged).alias("ranges"))
+    return later.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("place", "start", "stop"))).alias("starts")).select(
+        "doc_id", "version", let(F.col("starts"), merged).alias("ranges"))
 
 
 def remove_repeats(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
     """The documents without the lines of windows that stand elsewhere before; all columns stay.
     Documents of which nothing is left have an empty text, or go."""
-    ranges = repeated_ranges(docs.select("doc_id", "text")).toDF("_range_id", "_ranges")
-    data = F.col("text").cast("binary")
-    kept = F.zip_with(F.concat(F.array(F.lit(0).cast("long")), "_ranges.stop"), F.concat("_ranges.start", F.array(F.octet_length("text").cast("long"))),
+    ranges = repeated_ranges(docs.select("doc_id", "text"))
+    data = F.col("doc.text").cast("binary")
+    kept = F.zip_with(F.concat(F.array(F.lit(0).cast("long")), "ranges.stop"), F.concat("ranges.start", F.array(F.octet_length("doc.text").cast("long"))),
                       lambda start, stop: F.substring(data, (start + 1).cast("int"), (stop - start).cast("int")).cast("string"))
-    text = F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    cleaned = docs.join(ranges, docs["doc_id"] == F.col("_range_id"), "left").withColumn("text", text)
+    # The document is one column, so that none of its columns can clash with those of the ranges.
+    rows = docs.select(F.struct("*").alias("doc"), F.hash("text").alias("own")).join(
+        ranges, (F.col("doc.doc_id") == ranges["doc_id"]) & (F.col("own") == F.col("version")), "left")
+    cleaned = rows.withColumn("left", F.when(F.col("ranges").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "")))
     if not keep_emptied:
-        cleaned = cleaned.where(F.col("_ranges").isNull() | (F.btrim("text", F.lit(BLANKS)) != ""))
-    return cleaned.select(docs.columns)
+        cleaned = cleaned.where(F.col("ranges").isNull() | (F.btrim("left", F.lit(BLANKS)) != ""))
+    return cleaned.select(*((F.col("left") if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))

@@ -36,6 +36,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshelf.llm.tables import stored
 from lakeshelf.llm.words import HASH_PRIME, Words, blocks, hash_spans, mix, uniform, words_of
@@ -217,9 +218,9 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` (smallest doc_id of its class) and
-    ``class_size`` (documents in the class)."""
+def classified(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """One row per document: ``doc_id``, ``copy`` (a hash of its words in order; null without words), ``root``
+    (the same for all of a class), ``class_id`` and ``class_size``."""
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = stored(docs.mapInArrow(signatures, f"doc_id {kind}, copy long, bands array<long>"), "signatures")
@@ -246,7 +247,41 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     rooted = (texts.select("copy", "doc_id", "size").join(roots, F.col("copy") == F.col("node"), "left")
               .withColumn("root", F.coalesce("root", "copy")))
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.sum("size").alias("class_size"))
-    named = rooted.select("copy", "root").join(classes, "root").drop("root")
+    named = rooted.select("copy", "root").join(classes, "root")
     return signed.select("doc_id", "copy").join(named, "copy", "left").select(
-        "doc_id", F.when(F.col("copy").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        "doc_id", "copy", "root", F.when(F.col("copy").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"))
+
+
+def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id`` (smallest doc_id of its class) and
+    ``class_size`` (documents in the class)."""
+    return classified(docs, threshold).select("doc_id", "class_id", "class_size")
+
+
+def with_copy(docs: DataFrame) -> DataFrame:
+    """The documents as (doc, copy): all their columns in one, and the hash of their words."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            words = words_of(batch.column("text"))
+            copies = pa.array(copy_keys(words, word_hashes(words)), mask=words.counts == 0)
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), copies], names=["doc", "copy"])
+
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return rows.mapInArrow(add, T.StructType([rows.schema["doc"], T.StructField("copy", T.LongType())]))
+
+
+def one_of_each(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """One document of every class of near duplicates, with all its columns: the one that names the class,
+    or any where none has a doc_id.  Documents without words are like nothing else and stay.  Of repeated
+    rows one stays."""
+    known = stored(classified(docs, threshold), "classes")
+    several = known.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    gone = several.union(known.where("doc_id != class_id").select("doc_id"))
+    plain = docs.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").select(docs.columns)
+    # Rows that repeat a doc_id or have none are few; only these are told apart by their words.
+    odd = docs.join(several, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id IS NULL"))
+    odd = stored(with_copy(odd), "odd rows")
+    classes = known.where("copy IS NOT NULL").select(F.col("copy").alias("own"), "root", "class_id").distinct()
+    named = odd.join(classes, F.col("copy") == F.col("own"), "left").select("doc", "copy", "root", "class_id", F.col("doc.doc_id").alias("id"))
+    return plain.union(named.where(F.col("copy").isNull() | F.col("id").eqNullSafe(F.col("class_id"))).dropDuplicates(["root", "id"]).select("doc.*"))

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from lakeshelf.llm.tables import label_share, labelled_examples, stored
 from lakeshelf.llm.words import blocks, hash_spans, mix, words_of
@@ -192,7 +193,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, parts: int = 5, held_out
     plain = sum(stand[r.label] for r in rows if not r.terms)
     silent = float(sum(stand[1] for r in rows if not r.terms and r.label) / plain) if plain else float(share)
     names = [r.doc_id for r in known]
-    evidence_type = pa.list_(pa.struct([("doc_id", pa.int64() if kind == "bigint" else pa.string()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
+    evidence_type = pa.list_(pa.struct([("doc_id", to_arrow_type(docs.schema["doc_id"].dataType)), ("similarity", pa.float64()), ("toxic", pa.int32())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
