@@ -102,7 +102,8 @@ def dart_signature(elements: np.ndarray, size: int, weights: np.ndarray | None =
 
 
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: its id, a hash of its words in order and a hash per band (null: no words)."""
+    """Per document: its id, a hash of its words in order, a hash per band (null: no words) and how many
+    different shingles it has."""
     for batch in blocks(batches, "text"):
         words = words_of(batch.column("text"))
         word = word_hashes(words)
@@ -113,12 +114,13 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 band = np.zeros(BANDS, np.uint64)
                 for k in range(BAND_ROWS):
                     band = mix(band * HASH_PRIME + rows[:, k], k)
-                known[copy] = band.astype(np.int64)
+                known[copy] = band.astype(np.int64), len(shingles)
         empty = words.counts == 0
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(copies, mask=empty),
-             pa.array([known.get(c) if not e else None for c, e in zip(copies.tolist(), empty, strict=True)], pa.list_(pa.int64()))],
-            names=["doc_id", "copy", "bands"])
+             pa.array([known[c][0] if not e else None for c, e in zip(copies.tolist(), empty, strict=True)], pa.list_(pa.int64())),
+             pa.array([known[c][1] if not e else 0 for c, e in zip(copies.tolist(), empty, strict=True)], pa.int32())],
+            names=["doc_id", "copy", "bands", "shingles"])
 
 
 def chosen_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,19 +151,27 @@ def with_roots(banded: DataFrame, roots: DataFrame) -> DataFrame:
             .withColumn("root", F.coalesce("root", "copy")))
 
 
-def mixed_values(banded: DataFrame, roots: DataFrame) -> DataFrame:
-    """The rows of band values whose texts are of several classes."""
-    rooted = with_roots(banded, roots)
-    mixed = rooted.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return rooted.join(mixed, ["band", "value"]).select("band", "value", "copy")
+def unlinked(banded: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """(copy, shingles) of the texts that share a band value with a text of another class and of a size that
+    allows them to be similar."""
+    def of_several(rows: DataFrame, *keys: str) -> DataFrame:
+        mixed = rows.groupBy(*keys).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select(*keys)
+        return rows.join(mixed, list(keys))
 
+    # Sizes grow by 1 / threshold from step to step, so similar texts are at most one step apart.
+    step = F.floor(F.log("shingles") / -F.log(F.lit(threshold)) + 1e-9)
+    rows = of_several(with_roots(banded, roots), "band", "value")
+    stepped = stored(rows.select("band", "value", "copy", "shingles", "root", F.explode(F.array(step, step + 1)).alias("step")), "mixed")
+    return of_several(stepped, "band", "value", "step").select("copy", "shingles").distinct()
 
-def rare_values(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+
+def rare_values(texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The rarest shingles of each text, of which similar texts share one: (value, copy, size, shared).
     ``shared`` is how many of a text's ``size`` shingles any other of these texts has."""
-    each = sets.join(mixed.select("copy").distinct(), "copy").select("copy", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
-    several = each.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
-    known = each.join(several, "value").groupBy("copy").agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("texts", "value"))).alias("known"))
+    each = sets.join(texts.select("copy"), "copy").select("copy", F.explode("shingles").alias("value"))
+    several = each.groupBy("value").agg(F.count("*").cast("int").alias("texts")).where("texts > 1")
+    known = (each.join(several, "value").groupBy("copy").agg(F.sort_array(F.collect_list(F.struct("texts", "value"))).alias("known"))
+             .join(texts.withColumnRenamed("shingles", "size"), "copy"))
     shared = F.size("known")
     # So many of the rarest need be looked at; those that no other text has are among them.
     first = (F.col("size") - F.ceil(threshold * F.col("size") - 1e-6) + 1 - (F.col("size") - shared)).cast("int")
@@ -223,10 +233,10 @@ def classified(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     (the same for all of a class), ``class_id`` and ``class_size``."""
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    signed = stored(docs.mapInArrow(signatures, f"doc_id {kind}, copy long, bands array<long>"), "signatures")
+    signed = stored(docs.mapInArrow(signatures, f"doc_id {kind}, copy long, bands array<long>, shingles int"), "signatures")
     texts = stored(signed.where("copy IS NOT NULL").groupBy("copy")
-                   .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("size"), F.first("bands").alias("bands")), "texts")
-    banded = texts.select("copy", F.posexplode("bands").alias("band", "value"))
+                   .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("size"), F.first("bands").alias("bands"), F.first("shingles").alias("shingles")), "texts")
+    banded = texts.select("copy", "shingles", F.posexplode("bands").alias("band", "value"))
     outer = stored(outer_links(banded), "candidates")
     wanted = outer.select(F.explode(F.array("member", "leader")).alias("copy")).distinct()
     chosen = docs.join(texts.join(wanted, "copy").select("copy", "doc_id", "size"), "doc_id").select("copy", "text", "size")
@@ -234,7 +244,7 @@ def classified(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     # A document may stand there many times; its shingles are needed once.
     sets = found.where("size = 1").union(found.where("size > 1").dropDuplicates(["copy"])).select("copy", "shingles")
     roots = components(checked_links(outer, sets, threshold))
-    values, turn = stored(rare_values(mixed_values(banded, roots), sets, threshold), "rare"), 0
+    values, turn = stored(rare_values(stored(unlinked(banded, roots, threshold), "unlinked"), sets, threshold), "rare"), 0
     compared = outer.select(F.greatest("member", "leader").alias("member"), F.least("member", "leader").alias("leader"))
     while True:
         pairs = stored(inner_links(values, roots, turn, threshold).join(compared, ["member", "leader"], "left_anti"), "candidates")

@@ -32,6 +32,7 @@ MOST_EXAMPLES = 10_000
 BUCKETS = 1 << 14
 WIDTH, INDEX_SIGNS = 64, 8
 HIDDEN = 32
+BLOCK_BYTES = 1 << 20  # of text at once, which bounds a task's memory
 LEAST_SCORE = 0.7  # of a document worth keeping
 EPOCHS, BATCH, RATE = 60, 256, 0.003
 # The kind of each byte: small letters and bytes of other scripts, capitals, digits, other signs.
@@ -80,7 +81,7 @@ def bucket_of(words: np.ndarray) -> np.ndarray:
 def add_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per bucket, the sum of the index vectors of all neighbours that its words have."""
     total = np.zeros(BUCKETS * WIDTH)
-    for batch in blocks(batches, "text"):
+    for batch in blocks(batches, "text", BLOCK_BYTES):
         word, _, first = items_of(batch.column("text"))
         if not len(word):
             continue
@@ -175,7 +176,7 @@ def quality_model(docs: DataFrame, labels: DataFrame, parts: int = 4, held_out:
     vectors = WordVectors(sums["bucket"].to_numpy(np.int64), sums[places].to_numpy(np.float32))
 
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", BLOCK_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(list(vectors.pool(batch.column("text"))), pa.list_(pa.float32()))],
                                              names=["label", "vector"])
 
@@ -200,7 +201,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, **split: int) -> DataFram
     probability = quality_model(docs, labels, **split)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", BLOCK_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(probability(batch.column("text")), pa.float64())],
                                              names=["doc_id", "score"])
 
@@ -213,7 +214,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = LEAST_SCORE, **
     probability = quality_model(docs, labels, **split)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", BLOCK_BYTES):
             yield batch.filter(pa.array(probability(batch.column("text")) >= least))
 
     return docs.mapInArrow(keep, docs.schema)
