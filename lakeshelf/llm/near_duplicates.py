@@ -242,8 +242,9 @@ def classified(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     chosen = docs.join(texts.join(wanted, "copy").select("copy", "doc_id", "size"), "doc_id").select("copy", "text", "size")
     found = stored(chosen.mapInArrow(chosen_shingles, "copy long, shingles array<long>, size long"), "shingles")
     # A document may stand there many times; its shingles are needed once.
-    sets = found.where("size = 1").union(found.where("size > 1").dropDuplicates(["copy"])).select("copy", "shingles")
-    roots = components(checked_links(outer, sets, threshold))
+    once = stored(found.where("size > 1").dropDuplicates(["copy"]), "shingles")
+    sets = found.where("size = 1").union(once).select("copy", "shingles")
+    roots = components(stored(checked_links(outer, sets, threshold), "links"))
     values, turn = stored(rare_values(stored(unlinked(banded, roots, threshold), "unlinked"), sets, threshold), "rare"), 0
     compared = outer.select(F.greatest("member", "leader").alias("member"), F.least("member", "leader").alias("leader"))
     while True:
