@@ -84,7 +84,8 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents drawn for the training mix, with their raked weights and probabilities."""
-    return mix_to_targets(table(spark, folder, "documents")).select("doc_id", "source", "lang", "_mix.*")
+    return mix_to_targets(table(spark, folder, "documents")).select(
+        "doc_id", "source", "lang", *(f"_mix.{c}" for c in ("topic", "tokens", "weight", "probability")))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
