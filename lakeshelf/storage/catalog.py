@@ -29,13 +29,14 @@ def create_file_table(spark: SparkSession, name: str, schema_ddl: str, fmt: str,
     return spark.table(name)
 
 
-def create_table_as(spark: SparkSession, name: str, df: DataFrame, replace: bool = False,
+def create_table_as(spark: SparkSession, name: str, df: DataFrame,
                     partition_by: list[str] | None = None, location: str | None = None,
                     comment: str | None = None) -> DataFrame:
-    """``CREATE [OR REPLACE] TABLE name [PARTITIONED BY] [LOCATION] AS query`` in Parquet."""
+    """``CREATE TABLE name [PARTITIONED BY] [LOCATION] AS query`` in Parquet.  A table or files that
+    are there already are refused, never replaced."""
     if partition_by:
         df = for_partitioned_write(df, partition_by)
-    writer = df.write.format("parquet").mode("overwrite" if replace else "errorifexists")
+    writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if location:
@@ -71,10 +72,11 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+def create_view(spark: SparkSession, name: str, query: str, comment: str | None = None) -> DataFrame:
     """``CREATE OR REPLACE VIEW``: a stored view, re-evaluated on each read.  It may refer to
     tables and stored views only, not to temporary views."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    described = f"COMMENT '{comment}' " if comment else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {described}AS {query}")
     return spark.table(name)
 
 

@@ -56,10 +56,22 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+_claimed: set[str] = set()
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Note a new path that this run is about to write, so that ``delete`` may remove it later.  A path
+    that exists already is refused."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    _claimed.add(qualify(spark, path))
+    return path
+
+
 def delete(spark: SparkSession, path: str) -> bool:
-    """Delete a file or folder recursively.  Callers pass only paths they created themselves."""
+    """Delete a folder that this run claimed, with all it holds.  Anything else stays: returns False."""
     fs, p = _fs(spark, path)
-    return bool(fs.delete(p, True))
+    return qualify(spark, path) in _claimed and bool(fs.delete(p, True))
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:

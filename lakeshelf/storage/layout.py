@@ -125,10 +125,18 @@ def _zvalue(df: DataFrame, columns: list[str], coarse: int = 8, sample_rows: int
 
 def expire(table: SnapshotTable, retention_hours: float = SEVEN_DAYS_HOURS,
            allow_short_retention: bool = False, now_ms: int | None = None) -> list[str]:
-    """``VACUUM``: delete this table's data folders that no version inside the retention period
-    uses.  The current version is always kept and the history is never touched; versions whose
+    """``VACUUM``: delete the data folders that no version inside the retention period uses, as far as
+    this run made them; ``unused_folders`` also lists those of earlier runs, for whoever looks after
+    the store.  The current version is always kept and the history is never touched; versions whose
     folders are gone fail to read.  A retention below seven days must be asked for explicitly.
     Returns the deleted folders."""
+    unused = unused_folders(table, retention_hours, allow_short_retention, now_ms)
+    return [path for path in unused if fs.delete(table.spark, path)]
+
+
+def unused_folders(table: SnapshotTable, retention_hours: float = SEVEN_DAYS_HOURS,
+                   allow_short_retention: bool = False, now_ms: int | None = None) -> list[str]:
+    """The table's data folders that no version inside the retention period uses."""
     if retention_hours < SEVEN_DAYS_HOURS and not allow_short_retention:
         raise TableError(
             f"retention of {retention_hours} hours is below the {SEVEN_DAYS_HOURS:.0f}-hour safety "
@@ -144,12 +152,8 @@ def expire(table: SnapshotTable, retention_hours: float = SEVEN_DAYS_HOURS,
         if following.timestamp_ms > cutoff:
             keep.update(v.dirs)
     keep_q = {fs.qualify(table.spark, d) for d in keep}
-    deleted = []
-    for st in fs.list_dir(table.spark, f"{table.root}/{DATA}"):
-        if st.is_dir and st.path not in keep_q and st.modified_ms <= cutoff:
-            fs.delete(table.spark, st.path)
-            deleted.append(st.path)
-    return deleted
+    return [st.path for st in fs.list_dir(table.spark, f"{table.root}/{DATA}")
+            if st.is_dir and st.path not in keep_q and st.modified_ms <= cutoff]
 
 
 def deep_clone(source: SnapshotTable, root: str, version: int | None = None) -> SnapshotTable:

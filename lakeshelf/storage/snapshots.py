@@ -322,7 +322,7 @@ class SnapshotTable:
             raise ReadOnlyTable(f"{self.root} is read-only")
         self._rows_written = None
         df, obs = self._enforce(df, v)
-        path = self._new_dir(number)
+        path = fs.claim(self.spark, self._new_dir(number))
         if v.partition_columns and not arranged:
             df = for_partitioned_write(df, v.partition_columns)
         writer = df.write.mode("errorifexists")

@@ -3,6 +3,7 @@ gives the batch answer."""
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshelf.plans.orders import daily_books_backfill
@@ -11,7 +12,7 @@ from lakeshelf.sources.sinks import write_json_lines
 from lakeshelf.storage import fs
 from lakeshelf.streaming.hops import OrderHops
 from lakeshelf.streaming.ingest import remembered_schema
-from lakeshelf.streaming.order_flow import declare_order_flow
+from lakeshelf.streaming.order_flow import OrderFlow
 
 ORDERS = ("order_id STRING, order_timestamp BIGINT, customer_id STRING, quantity BIGINT, "
           "books ARRAY<STRUCT<book_id: STRING, quantity: BIGINT, subtotal: DOUBLE>>")
@@ -104,25 +105,52 @@ def test_bronze_lineage_and_remembered_schema(spark):
     assert bronze.where(F.col("arrival_time").isNull()).count() == 0
 
 
-def test_declared_flow_counts_dropped_rows_and_keeps_comments(spark):
-    root, landing = _setup(spark, [ORDER_ROWS])
+def test_order_flow_counts_dropped_rows_and_describes_its_tables(spark):
+    from lakeshelf.session import fresh_database
+
+    root, landing = _setup(spark, [ORDER_ROWS[:5], ORDER_ROWS[5:]])
     # Joined through the bucketed lookup rather than a broadcast.
-    flow = declare_order_flow(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers",
-                              partitions=4, broadcast_limit=0)
-    _arrive(spark, landing[0], f"{root}/orders")
-    report = flow.refresh()
-    assert report["orders_cleaned"] == {"valid_order_number": 1}
-    assert flow.read("orders_raw").count() == len(ORDER_ROWS)
-    cleaned = flow.read("orders_cleaned")
+    flow = OrderFlow(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers", partitions=4, broadcast_limit=0)
+    with pytest.raises(FileNotFoundError):
+        flow.customers()
+    dropped = []
+    for path in landing:
+        _arrive(spark, path, f"{root}/orders")
+        dropped.append(flow.refresh()["valid_order_number"])
+    assert dropped == [0, 1] and flow.refresh() == {"valid_order_number": 0}
+    assert flow.orders_raw().count() == len(ORDER_ROWS)
+    cleaned = flow.orders_cleaned()
     assert cleaned.count() == len(ORDER_ROWS) - 1
     assert cleaned.where("customer_id = 'zz' AND f_name IS NULL AND country IS NULL").count() == 1
-    cn = {(r["customer_id"], r["books_count"]) for r in flow.read("cn_daily_customer_books").collect()}
-    assert cn == {("c1", 6), ("c1", 0)}
-    assert flow.read("fr_daily_customer_books").count() == 1
-    assert flow.comment("orders_raw") == "Every order line of the arriving files, as delivered"
-    assert flow.refresh()["orders_cleaned"] == {"valid_order_number": 0}
-    assert flow.read("orders_raw").count() == len(ORDER_ROWS)
-    assert flow.events().count() == 10
+    assert {(r["customer_id"], r["books_count"]) for r in flow.daily_books("China").collect()} == {("c1", 6), ("c1", 0)}
+    database = fresh_database(spark, "flow")
+    flow.create_views(database)
+    assert bag(spark.table(f"{database}.fr_daily_customer_books")) == bag(flow.daily_books("France")) and flow.daily_books("France").count() == 1
+    assert spark.catalog.getTable(f"{database}.orders_raw").description == "Orders of the arriving files, as delivered"
+
+
+def test_order_flow_continues_after_a_restart(spark):
+    root, landing = _setup(spark, [ORDER_ROWS[:5], ORDER_ROWS[5:]])
+    for path in landing:
+        _arrive(spark, path, f"{root}/orders")
+        flow = OrderFlow(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers")
+        flow.refresh()
+    assert flow.orders_raw().count() == len(ORDER_ROWS) and flow.customers().count() == len(CUSTOMERS)
+    # A folder that no job finished is not read.
+    fs.mkdirs(spark, f"{root}/flow/customers/99999999999999999999-unfinished")
+    assert flow.customers().count() == len(CUSTOMERS)
+
+
+def test_only_folders_of_this_run_are_deleted(spark):
+    from lakeshelf.session import new_dir
+
+    found, own = new_dir(spark, "found"), new_dir(spark, "own")
+    spark.range(1).write.parquet(found)
+    spark.range(1).write.parquet(fs.claim(spark, own))
+    assert not fs.delete(spark, found) and fs.exists(spark, found)
+    assert fs.delete(spark, own) and not fs.exists(spark, own)
+    with pytest.raises(FileExistsError):
+        fs.claim(spark, found)
 
 
 def test_views_visibility(spark):
@@ -162,8 +190,6 @@ def test_author_counts_sql_over_a_stream(spark):
 
 
 def test_empty_source_without_stored_schema_is_an_error(spark):
-    import pytest
-
     root = new_dir(spark, "empty")
     fs.mkdirs(spark, f"{root}/incoming")
     with pytest.raises(FileNotFoundError):
@@ -171,8 +197,6 @@ def test_empty_source_without_stored_schema_is_an_error(spark):
 
 
 def test_complete_mode_table_expires_old_copies(spark):
-    import pytest
-
     from lakeshelf.storage.snapshots import SnapshotTable, VersionExpired
     from lakeshelf.streaming.catalogue import author_counts
     from lakeshelf.streaming.complete import write_complete
