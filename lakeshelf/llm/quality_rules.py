@@ -1,10 +1,11 @@
 """Quality rules whose limits adapt to each language and source.
 
 Plain counts are taken from every text with built-in functions.  Their ratios go into mergeable
-quantile sketches, one per language and source; a source with few documents uses the merged sketches
-of its language.  A document fails when a ratio lies far outside the middle half of its group: beyond
-a quartile by FENCE times the distance between the quartiles, or by the ratio's least distance where
-a group hardly varies.  The limits are joined to the documents' counts, never to their texts.
+quantile sketches, one per language and source, which merged give those of the language.  A document
+fails when a ratio lies far outside the middle half of its group: beyond a quartile by FENCE times the
+distance between the quartiles, or by the ratio's least distance where a group hardly varies.  The limits
+of a source are a weighted mean of its own and those of its language; its own count the more, the more
+documents it has, and half at EVEN_DOCUMENTS.  The limits are joined to the documents' counts, never to their texts.
 
 A word is a run of characters other than the six ASCII blanks.  Defined results: a null or empty text
 has no words and fails; a null language or source is a group like any other; every row gives one row,
@@ -27,7 +28,7 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 WINDOW_WORDS = 3
 FENCE = 6.0
-LEAST_DOCUMENTS = 200
+EVEN_DOCUMENTS = 200
 SKETCH_SIZE = 400
 # Per ratio: the columns it divides, and the least distance of a limit from the quartile.
 RATIOS = {
@@ -90,12 +91,17 @@ def group_limits(counts: DataFrame) -> DataFrame:
         F.count("*").alias("size"), *(F.kll_sketch_agg_double(r, F.lit(SKETCH_SIZE)).alias(name) for name, r in ratios.items()))
     languages = groups.groupBy(F.col("lang").alias("language")).agg(
         *(F.kll_merge_agg_double(name, F.lit(SKETCH_SIZE)).alias(f"all_{name}") for name in RATIOS))
-    limits = ["lang", "source"]
-    for name, (_, _, least) in RATIOS.items():
-        sketch = F.when(F.col("size") >= LEAST_DOCUMENTS, F.col(name)).otherwise(F.col(f"all_{name}"))
+    own = F.col("size") / (F.col("size") + EVEN_DOCUMENTS)
+
+    def around(sketch: str, least: float) -> tuple[Column, Column]:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         apart = F.greatest(FENCE * (high - low), F.lit(least))
-        limits += [(low - apart).alias(f"least_{name}"), (high + apart).alias(f"most_{name}")]
+        return low - apart, high + apart
+
+    limits = ["lang", "source"]
+    for name, (_, _, least) in RATIOS.items():
+        for bound, a, b in zip(("least", "most"), around(name, least), around(f"all_{name}", least), strict=True):
+            limits.append((own * a + (1 - own) * b).alias(f"{bound}_{name}"))
     return groups.join(languages, F.col("lang").eqNullSafe(F.col("language"))).select(*limits)
 
 
