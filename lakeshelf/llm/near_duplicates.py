@@ -210,22 +210,21 @@ def components(links: DataFrame) -> DataFrame:
     node that a node reaches, and has no row itself.
 
     Each round links the larger neighbours of every node to its smallest neighbour, then does the
-    same with the smaller ones, until nothing moves.  Rounds grow with the logarithm of the longest
-    chain, and no step gathers the neighbours of a node in one place."""
+    same with the smaller ones, until every node has one link, and that to a root.  Rounds grow with the
+    logarithm of the longest chain, and no step gathers the neighbours of a node in one place."""
     def smallest(edges: DataFrame) -> DataFrame:
         return edges.groupBy("a").agg(F.min("b").alias("low"))
 
-    edges, before = links.toDF("a", "b"), None
+    edges = links.toDF("a", "b")
     while True:
         both = edges.union(edges.select("b", "a"))
         larger = (both.join(smallest(both), "a").where("b > a")
                   .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
         low = smallest(larger)
         edges = stored(larger.join(low, "a").where("b > low").select("b", "low").union(low).distinct().toDF("a", "b"), "links")
-        now = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == before:
+        ends = edges.select("a", F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+        if ends.groupBy("a").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > 1 OR ups > least").isEmpty():
             return edges.toDF("node", "root")
-        before = now
 
 
 def classified(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -253,6 +252,9 @@ def classified(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         inner = stored(checked_links(pairs, sets, threshold), "links")
         if inner.isEmpty():
             break
+        if not turn:  # smaller groups have been compared in full
+            crowded = values.groupBy("value").count().where(F.col("count") > LEADERS + 1).select("value")
+            values = stored(values.join(crowded, "value"), "crowded")
         roots, turn = components(roots.union(inner)), turn + 1
 
     rooted = (texts.select("copy", "doc_id", "size").join(roots, F.col("copy") == F.col("node"), "left")
