@@ -43,6 +43,7 @@ TRAIN_LANES, TRAIN_STEPS = 512, 16
 SCORE_LANES, SCORE_STEPS, SCORE_BYTES = 512, 16, 16 << 20
 RATE, LARGEST_STEP = 0.2, 1.0
 ROUNDS = ((0, 1), (1, 10))  # tenths of the documents
+MOST_ADDED = 8  # networks added up in one task, about
 
 
 def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -242,9 +243,11 @@ def trained(learned: DataFrame, lexicon: Lexicon, counts: np.ndarray) -> Network
         def add(a: tuple, b: tuple) -> tuple:
             return a[0] + b[0], a[1] + b[1]
 
-        size, total = (learned.where((part >= low) & (part < high)).select("text").mapInArrow(copies, "size long, values binary").rdd
-                       .map(lambda row: (row["size"], np.frombuffer(row["values"], np.float32) * np.float64(row["size"])))
-                       .treeAggregate((0, 0.0), add, add))
+        networks = (learned.where((part >= low) & (part < high)).select("text").mapInArrow(copies, "size long, values binary").rdd
+                    .map(lambda row: (row["size"], np.frombuffer(row["values"], np.float32) * np.float64(row["size"]))))
+        # As many levels as it takes for every task, and the driver, to add up no more than a few networks.
+        levels = max(2, int(np.ceil(np.log(max(networks.getNumPartitions(), 1)) / np.log(MOST_ADDED))))
+        size, total = networks.treeAggregate((0, 0.0), add, add, levels)
         if size:
             network.unpack((total / size).astype(np.float32))
     return network
