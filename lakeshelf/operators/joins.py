@@ -66,4 +66,5 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     # result does not depend on the salt values.
     salted_facts = facts.withColumn("_salt", F.floor(F.rand(seed=13) * salt).cast("int"))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    return salted_facts.join(salted_lookup, on=keys + ["_salt"], how=how).drop("_salt")
+    # Spark's own estimate leaves out the copies and would broadcast all of them through the driver.
+    return salted_facts.join(salted_lookup.hint("merge"), on=keys + ["_salt"], how=how).drop("_salt")

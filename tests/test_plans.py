@@ -49,6 +49,13 @@ def test_lookup_join_strategy_follows_measured_size(spark):
     assert "_salt" in big_plan and "Generate" in big_plan
 
 
+def test_copies_of_a_large_lookup_are_not_broadcast(spark):
+    facts, lookup = spark.range(1000).selectExpr("id % 10 AS k", "id"), spark.range(10).selectExpr("id AS k", "'v' AS v")
+    for how in ("inner", "left"):
+        text = plan(lookup_join(facts, lookup, ["k"], how=how, broadcast_limit=0))
+        assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
 def test_large_stream_lookup_is_joined_through_its_buckets(spark):
     from lakeshelf.plans.orders import silver_orders
     from lakeshelf.session import new_dir
