@@ -5,7 +5,7 @@ bestsellers hold a large share of all lines)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -57,26 +57,28 @@ def customer_book_sets(orders: DataFrame) -> DataFrame:
     """Per customer: distinct order ids, all order ids, the distinct per-order book-id arrays
     concatenated, and their distinct book ids.
 
-    Orders are first reduced per (customer, order) - a shuffle spread over order ids, so one
-    large account does not land in a single task - and only then gathered per customer.  Arrays
-    are sorted so results are stable; a NULL book id is kept like any other.
+    Order ids and book-id arrays are first made distinct per customer, each in a shuffle spread over
+    their values, and only then gathered: comparing the arrays of a large account with each other takes
+    the square of their number.  Arrays are sorted so results are stable; a NULL book id is kept like any other.
     """
-    per_order = (orders
-                 .select("customer_id", "order_id", F.col("books.book_id").alias("ids"))
-                 .groupBy("customer_id", "order_id")
-                 .agg(F.count("*").alias("n"), F.collect_set("ids").alias("id_arrays")))
-    gathered = per_order.groupBy("customer_id").agg(
-        F.collect_set("order_id").alias("orders_set"),
-        F.flatten(F.collect_list(F.array_repeat(F.col("order_id"), F.col("n").cast("int")))).alias("orders_list"),
-        F.array_distinct(F.flatten(F.collect_list("id_arrays"))).alias("id_arrays"),
+    rows = orders.select("customer_id", "order_id", F.col("books.book_id").alias("ids"))
+    per_order = rows.groupBy("customer_id", "order_id").agg(F.count("*").cast("int").alias("n"))
+    arrays = rows.where("ids IS NOT NULL").select("customer_id", "ids").distinct()
+    gathered = per_order.unionByName(arrays, allowMissingColumns=True).groupBy("customer_id").agg(
+        F.collect_list("order_id").alias("orders_set"),
+        F.flatten(F.collect_list(F.when(F.col("order_id").isNotNull(), F.array_repeat("order_id", F.col("n"))))).alias("orders_list"),
+        F.flatten(F.collect_list("ids")).alias("books_set"),
     )
-    books_set = F.flatten("id_arrays")
+
+    def nulls_last(ids: Column) -> Column:
+        return F.concat(F.sort_array(F.array_compact(ids)), F.filter(ids, lambda x: x.isNull()))
+
     return gathered.select(
         "customer_id",
-        F.array_sort("orders_set").alias("orders_set"),
-        F.array_sort(books_set).alias("books_set"),
-        F.array_sort(F.array_distinct(books_set)).alias("unique_books_set"),
-        F.array_sort(F.filter("orders_list", lambda x: x.isNotNull())).alias("orders_list"),
+        F.sort_array("orders_set").alias("orders_set"),
+        nulls_last(F.col("books_set")).alias("books_set"),
+        nulls_last(F.array_distinct("books_set")).alias("unique_books_set"),
+        F.sort_array("orders_list").alias("orders_list"),
     )
 
 

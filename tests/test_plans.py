@@ -3,6 +3,7 @@ the lookup join broadcasts only below its measured limit."""
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,10 @@ def test_nested_fields_are_pruned(spark, small):
     assert "books:array<struct<book_id:string>>" in text
 
 
+def test_book_arrays_are_distinct_before_they_are_gathered(spark, small):
+    assert re.search(r"Keys \[2\]: \[customer_id#\d+, ids#\d+\]", plan(nested.customer_book_sets(spark, small)))
+
+
 def test_lookup_join_strategy_follows_measured_size(spark):
     facts = spark.range(1000).select((F.col("id") % 10).cast("string").alias("k"), "id")
     lookup = spark.range(10).select(F.col("id").cast("string").alias("k"), F.lit("v").alias("v"))
