@@ -83,7 +83,8 @@ def transactions_listed_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transactions_discovered_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    """Per customer, copies ordered of every book id found in the enriched orders."""
+    """Per customer, copies ordered of every book id found in the enriched orders: one column per id, or
+    a map from id to copies where there are more ids than a table can have columns."""
     return reshape.pivot_book_quantities(customer_book_totals(spark, folder))
 
 

@@ -39,16 +39,17 @@ def pivot_book_quantities(totals: DataFrame, book_ids: list[str] | None = None,
     when none).
 
     With ``book_ids`` the columns are exactly those ids, in that order.  Without them the ids
-    are discovered first (a distinct over the data; only the id list reaches the driver), and
-    more than ``max_columns`` ids (default ``spark.sql.pivotMaxValues``) is refused rather than
-    building an unbounded number of columns; ``customer_book_totals`` itself has no such limit.
+    are discovered first (a distinct over the data; only the id list reaches the driver).  A table
+    cannot have any number of columns: for more than ``max_columns`` ids (default
+    ``spark.sql.pivotMaxValues``) the one column ``quantities`` maps every id that a customer ordered to
+    its copies, so none is left out.
     """
     if book_ids is None:
         limit = max_columns or int(totals.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
         found = totals.select("book_id").distinct().orderBy("book_id").limit(limit + 1).collect()
         if len(found) > limit:
-            raise ValueError(f"more than {limit} distinct book ids; pass book_ids, raise max_columns, "
-                             "or use the rows of customer_book_totals, which has no such limit")
+            sums = totals.groupBy("customer_id", "book_id").agg(F.sum("quantity").alias("quantity"))
+            return sums.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("book_id", "quantity"))).alias("quantities"))
         book_ids = [r[0] for r in found]
     return totals.groupBy("customer_id").pivot("book_id", book_ids).agg(F.sum("quantity"))
 

@@ -130,6 +130,12 @@ def test_pivot_matches_python(spark):
     assert discovered.columns == ["customer_id", "b1", "b2", "b9"]
 
 
+def test_more_books_than_columns_come_as_a_map(spark):
+    totals = spark.createDataFrame([("c1", "b1", 2), ("c1", "b2", 1), ("c1", "b2", 3), ("c2", "b3", None)], "customer_id string, book_id string, quantity long")
+    found = reshape.pivot_book_quantities(totals, max_columns=2)
+    assert {r.customer_id: r.quantities for r in found.collect()} == {"c1": {"b1": 2, "b2": 4}, "c2": {"b3": None}}
+
+
 def test_lookup_join_broadcast_and_salted_agree(spark):
     facts = spark.range(0, 3000).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.format_string("k%d", F.col("id") % 50)).alias("k"),
