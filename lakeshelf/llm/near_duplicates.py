@@ -19,7 +19,8 @@ no other has come first, then the others by how many texts have them.  Similar t
 first fifth; and what a text shares with any other at all bounds its similarity to each, which rules out
 nearly all pairs of a template before their shingles are read.  Among more than LEADERS + 1 texts with such a
 shingle in common, each is compared with LEADERS of them, first with those that have least of their own, then
-with drawn ones in rounds until a round finds no link.
+with drawn ones in rounds until a round finds no link.  Whatever is in different classes then is compared in
+full, so no link depends on the draw.
 
 Defined results: a class is named by its smallest doc_id; a document like no other is a class of its
 own; texts of one to four words are one shingle; null texts and texts without words are like nothing
@@ -46,6 +47,7 @@ SIMILARITY = 0.8
 # 20 bands of 4: one pair in 38,000 at similarity 0.8 shares no band, and far fewer above it.
 BANDS, BAND_ROWS = 20, 4
 LEADERS = 6  # for each rare shingle in a round
+BLOCK = 2000  # texts with a rare shingle in common that a task compares with as many others
 
 
 def word_hashes(words: Words) -> np.ndarray:
@@ -178,6 +180,12 @@ def rare_values(texts: DataFrame, sets: DataFrame, threshold: float) -> DataFram
     return known.where(first > 0).select(F.explode(F.slice("known", F.lit(1), first)).alias("v"), "copy", "size", shared.alias("shared")).select("v.value", "copy", "size", "shared")
 
 
+def crowded(values: DataFrame) -> DataFrame:
+    """The rare shingles that more texts have than one round compares in full."""
+    many = values.groupBy("value").count().where(F.col("count") > LEADERS + 1).select("value")
+    return stored(values.join(many, "value"), "crowded")
+
+
 def inner_links(values: DataFrame, roots: DataFrame, turn: int, threshold: float) -> DataFrame:
     """Distinct pairs of a text and a leader of another class with a rare shingle in common, as far as what
     they share with others allows them to be similar."""
@@ -194,6 +202,24 @@ def inner_links(values: DataFrame, roots: DataFrame, turn: int, threshold: float
             .select(F.greatest("copy", "leader.copy").alias("member"), F.least("copy", "leader.copy").alias("leader")).distinct())
 
 
+def remaining_links(values: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """All distinct pairs of texts of different classes with a rare shingle in common, as far as what they
+    share with others allows them to be similar.  The texts of a shingle are cut into blocks, and each two
+    blocks meet on their own, so no task holds a large group."""
+    groups = (with_roots(values, roots).groupBy("value")
+              .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+              .where("low < high").select("value", "blocks"))
+    rows = (with_roots(values, roots).join(groups, "value")
+            .withColumn("block", F.pmod(F.xxhash64("copy"), "blocks").cast("int")))
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    sides = [rows.select("value", F.struct("copy", "root", "size", "shared").alias(name), F.explode(others).alias(across), F.col("block").alias(own))
+             for name, own, across in (("a", "x", "y"), ("b", "y", "x"))]
+    least = threshold / (1 + threshold)
+    able = F.least("a.shared", "b.shared") >= least * (F.col("a.size") + F.col("b.size")) - 1e-6
+    return (sides[0].join(sides[1], ["value", "x", "y"]).where((F.col("a.copy") > F.col("b.copy")) & (F.col("a.root") != F.col("b.root")) & able)
+            .select(F.col("a.copy").alias("member"), F.col("b.copy").alias("leader")).distinct())
+
+
 def checked_links(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The candidates whose shingle sets are at least as similar as the threshold."""
     members = sets.select(F.col("copy").alias("member"), F.col("shingles").alias("a"))
@@ -253,9 +279,14 @@ def classified(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         if inner.isEmpty():
             break
         if not turn:  # smaller groups have been compared in full
-            crowded = values.groupBy("value").count().where(F.col("count") > LEADERS + 1).select("value")
-            values = stored(values.join(crowded, "value"), "crowded")
+            values = crowded(values)
         roots, turn = components(roots.union(inner)), turn + 1
+    if not turn:
+        values = crowded(values)
+    pairs = stored(remaining_links(values, roots, threshold).join(compared, ["member", "leader"], "left_anti"), "candidates")
+    rest = stored(checked_links(pairs, sets, threshold), "links")
+    if not rest.isEmpty():
+        roots = components(roots.union(rest))
 
     rooted = (texts.select("copy", "doc_id", "size").join(roots, F.col("copy") == F.col("node"), "left")
               .withColumn("root", F.coalesce("root", "copy")))
