@@ -3,6 +3,8 @@ while order files arrive."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,7 @@ from lakeshelf.jobs.deliveries import NEWEST_BOOKS_SQL, ORDERS_ONCE_SQL, merged_
 from lakeshelf.operators.changes import latest_per_key, merge_upsert
 from lakeshelf.operators.joins import lookup_join
 from lakeshelf.plans.orders import utc_day_start
+from lakeshelf.session import setting
 from lakeshelf.sources.files import read_table
 from lakeshelf.storage.snapshots import SnapshotTable
 from lakeshelf.storage.writes import stored
@@ -26,6 +29,9 @@ def orders_once(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ books bought together
+PAIRS_IN_TASK = 2_000_000
+
+
 def pairs_of(items: Column) -> Column:
     """All pairs of a sorted array of different items, as structs of the lesser and the greater."""
     return F.flatten(F.transform(items, lambda a, i: F.transform(
@@ -37,13 +43,17 @@ def bought_together(orders: DataFrame) -> DataFrame:
     many times more orders hold both than would if books were bought independently.
 
     Pairs and books are counted on the map side first, so a bestseller costs no more than other books; its
-    count is joined to the pairs that were found, not to orders."""
+    count is joined to the pairs that were found, not to orders.  Baskets are small on disk for the pairs that
+    they hold, so they are dealt out by the number of pairs, which bounds what a task counts."""
     ids = F.sort_array(F.array_distinct(F.filter(F.transform("books", lambda b: b.book_id), lambda b: b.isNotNull())))
     baskets = stored(orders.select(ids.alias("ids")).where("size(ids) > 0"), "baskets")
-    n = baskets.count()
+    n, held = baskets.agg(F.count("*"), F.coalesce(F.sum(F.expr("size(ids) * (size(ids) - 1L) div 2")), F.lit(0))).first()
     books = stored(baskets.select(F.explode("ids").alias("book")).groupBy("book").agg(F.count("*").alias("orders")), "books")
-    pairs = stored(baskets.where("size(ids) > 1").select(F.inline(pairs_of(F.col("ids")))).groupBy("book_a", "book_b").agg(
-        F.count("*").alias("orders_both")), "pairs")
+    spark = orders.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(held / PAIRS_IN_TASK))
+    with setting(spark, "spark.sql.shuffle.partitions", str(parts)):
+        pairs = stored(baskets.where("size(ids) > 1").repartition(parts).select(F.inline(pairs_of(F.col("ids")))).groupBy("book_a", "book_b").agg(
+            F.count("*").alias("orders_both")), "pairs")
     for side in ("a", "b"):
         pairs = lookup_join(pairs, books.toDF(f"book_{side}", f"orders_{side}"), [f"book_{side}"])
     return pairs.select("book_a", "book_b", "orders_both", "orders_a", "orders_b",

@@ -104,3 +104,11 @@ def test_daily_sales_follow_orders_sent_again(spark):
     assert load() == (1, {(0, "b1"): (2, 4, 6.0), (0, "b2"): (1, 0, 0.0)})
     arrive(spark, [("o1", day + 5, "c", 1, [("b3", 1, 1.0)]), ("o1", day + 5, "c", 2, [("b3", 2, 2.0)]), ("o3", 7, "c", 0, None)], ORDER, source, "02")
     assert load() == (0, {(0, "b1"): (1, 1, 2.0), (1, "b3"): (1, 2, 2.0)})
+
+
+def test_pairs_of_books_are_counted_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sales, "PAIRS_IN_TASK", 1)
+    orders = spark.createDataFrame([(["a", "b", "c"],), (["b", "a", "a"],), ([],), (["c"],)], "ids array<string>")
+    found = sales.bought_together(orders.selectExpr("transform(ids, i -> named_struct('book_id', i)) AS books")).collect()
+    assert {(r.book_a, r.book_b): (r.orders_both, r.orders_a, r.orders_b, r.lift) for r in found} == {
+        ("a", "b"): (2, 2, 2, 1.5), ("a", "c"): (1, 2, 2, 0.75), ("b", "c"): (1, 2, 2, 0.75)}
