@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.jobs import nested
 from lakeshelf.operators.joins import lookup_join
+from lakeshelf.storage.writes import for_partitioned_write
 
 
 def plan(df) -> str:
@@ -119,6 +120,11 @@ def test_scale_settings_are_valid_session_settings(spark):
             spark.conf.unset(key)
 
 
+def test_partition_folders_of_few_bytes_are_made_by_several_tasks(spark):
+    rows = for_partitioned_write(spark.range(100), ["id"])
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_stream_partitions_restores_the_session_setting(spark):
     from lakeshelf.session import stream_partitions
 
