@@ -16,10 +16,10 @@ from lakeshelf.operators.joins import lookup_join
 from lakeshelf.plans.orders import utc_day_start
 from lakeshelf.session import setting
 from lakeshelf.sources.files import read_table
-from lakeshelf.storage.snapshots import SnapshotTable
+from lakeshelf.storage.layout import expire
+from lakeshelf.storage.snapshots import SEVEN_DAYS_HOURS, SnapshotTable
 from lakeshelf.storage.writes import stored
 from lakeshelf.streaming.catalogue import ENTRY
-from lakeshelf.streaming.complete import write_complete
 
 
 def orders_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +109,9 @@ def monthly_sales_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ daily sales, streamed
+EXACT = 1e6  # subtotals up to this leave no visible rest when they are taken away from a sum
+
+
 def sales_by_day(orders: DataFrame) -> DataFrame:
     """Orders, copies and revenue of every day and book, from rows with different order ids."""
     lines = orders.select(utc_day_start(F.timestamp_seconds("order_timestamp")).alias("order_date"), "order_id", F.explode("books").alias("line"))
@@ -119,18 +122,50 @@ def sales_by_day(orders: DataFrame) -> DataFrame:
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
 
 
+def with_changes(days: DataFrame, arrived: DataFrame, lost: DataFrame) -> DataFrame:
+    """Daily sales after the ``arrived`` orders are added and the forms that ``lost`` to another are taken away."""
+    minus = sales_by_day(lost).select("order_date", "book_id", *((-F.col(c)).alias(c) for c in ("orders", "copies", "revenue")))
+    return (days.unionByName(sales_by_day(arrived)).unionByName(minus).groupBy("order_date", "book_id")
+            .agg(*(F.sum(c).alias(c) for c in ("orders", "copies", "revenue"))).where("orders > 0"))
+
+
 def keep_daily_sales(orders: DataFrame, table: SnapshotTable, checkpoint: str) -> StreamingQuery:
     """Bring the table of daily sales up to date with the order files that arrived.
 
-    ``orders`` is a file stream.  Its state holds each order in its last form, so an order sent again
-    takes the place of the earlier one, on whatever day that was.  Files count by name, and within a file
-    the greatest quantity wins, then the greatest time, customer and lines.  Rows without an order id are
-    dropped; their number is the metric ``dropped`` of the query's progress."""
+    ``orders`` is a file stream.  An order sent again takes the place of the earlier one, on whatever day that
+    was.  Files count by name, and within a file the greatest quantity wins, then the greatest time, customer
+    and lines.  Rows without an order id are dropped; their number is the metric ``dropped`` of the query's
+    progress.
+
+    The orders received are stored below the table, a folder for each micro-batch.  A batch looks up only those
+    that it sends again, and changes the sums by these and by its own orders."""
     form = F.struct(F.col("_metadata.file_name").alias("file"), "quantity", "order_timestamp", "customer_id", "books")
-    last = (orders.select("order_id", form.alias("form"))
-            .observe("dropped", F.count_if(F.col("order_id").isNull()).alias("rows"))
-            .where("order_id IS NOT NULL").groupBy("order_id").agg(F.max("form").alias("form")))
-    return write_complete(last.select("order_id", "form.*"), table, checkpoint, finish=sales_by_day)
+    rows = (orders.select("order_id", form.alias("form"))
+            .observe("dropped", F.count_if(F.col("order_id").isNull()).alias("rows")).where("order_id IS NOT NULL"))
+    received = SnapshotTable(table.spark, f"{table.root}/orders")
+    last = lambda forms: forms.groupBy("order_id").agg(F.max("form").alias("form"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        txn = f"{checkpoint}#{batch_id}"
+        if not received.exists():
+            received.create(batch.schema)
+        *earlier, newest = received.append(last(batch), txn=txn).dirs
+        arrived, before = received.read_dirs([newest]), received.read_dirs(earlier)
+        again = stored(before.select("order_id").join(arrived.select("order_id"), "order_id").distinct(), "again")
+        pairs = last(before.join(again, "order_id")).withColumnRenamed("form", "other").join(arrived, "order_id")
+        lost = stored(pairs.select("order_id", F.least("form", "other").alias("form")), "lost").select("order_id", "form.*")
+        # What is infinite or huge cannot be taken away from a sum again.
+        if lost.where(F.exists("books", lambda b: F.abs(b.subtotal) > EXACT)).isEmpty():
+            if not table.exists():
+                table.create(sales_by_day(lost).schema)
+            days = with_changes(table.read(), arrived.select("order_id", "form.*"), lost)
+        else:
+            days = sales_by_day(last(before.union(arrived)).select("order_id", "form.*"))
+        table.overwrite(days, operation="STREAMING UPDATE", parameters={"batchId": batch_id}, txn=txn)
+        expire(table, SEVEN_DAYS_HOURS)
+
+    return (rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 # Reference SQL (DuckDB) over the source tables.

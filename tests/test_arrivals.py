@@ -106,6 +106,23 @@ def test_daily_sales_follow_orders_sent_again(spark):
     assert load() == (0, {(0, "b1"): (1, 1, 2.0), (1, "b3"): (1, 2, 2.0)})
 
 
+def test_daily_sales_take_only_what_changed_from_earlier_orders(spark):
+    source, root = new_dir(spark, "source"), new_dir(spark, "sales")
+    table = SnapshotTable(spark, f"{root}/table")
+
+    def load(file, *orders):
+        arrive(spark, [(order, 5, "c", copies, [("b1", copies, price)]) for order, copies, price in orders], ORDER, source, file)
+        query = sales.keep_daily_sales(file_stream(spark, source, "parquet", ORDER), table, f"{root}/checkpoint")
+        run_available(query)
+        assert not query.lastProgress["stateOperators"]  # no order is kept in memory between files
+        return [tuple(r)[2:] for r in table.read().collect()]
+
+    assert load("05", ("o1", 1, float("inf")), ("o2", 1, 2.0)) == [(2, 2, float("inf"))]
+    assert load("04", ("o2", 9, 9.0), ("o3", 1, 1.0)) == [(3, 3, float("inf"))]  # an earlier file does not replace a later one
+    assert load("06", ("o1", 2, 4.0)) == [(3, 4, 7.0)]
+    assert load("07", ("o1", 0, None), ("o2", 0, None), ("o3", 3, 1.5)) == [(3, 3, 1.5)]
+
+
 def test_pairs_of_books_are_counted_in_bounded_tasks(spark, monkeypatch):
     monkeypatch.setattr(sales, "PAIRS_IN_TASK", 1)
     orders = spark.createDataFrame([(["a", "b", "c"],), (["b", "a", "a"],), ([],), (["c"],)], "ids array<string>")
