@@ -10,6 +10,7 @@ from lakeshelf.plans.orders import daily_books_backfill
 from lakeshelf.session import new_dir
 from lakeshelf.sources.sinks import write_json_lines
 from lakeshelf.storage import fs
+from lakeshelf.streaming import ingest
 from lakeshelf.streaming.hops import OrderHops
 from lakeshelf.streaming.ingest import remembered_schema
 from lakeshelf.streaming.order_flow import OrderFlow
@@ -87,6 +88,23 @@ def test_three_hops_equal_batch_for_any_split(spark):
     assert by_day[("c1", "2024-01-01")] == 2 + 2 + 1 + 1
 
 
+def test_joined_backlog_is_split_by_its_bytes(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "TASK_BYTES", 1)
+    root, landing = _setup(spark, [ORDER_ROWS[:4], ORDER_ROWS[4:]])
+    hops = OrderHops(spark, f"{root}/hops", f"{root}/orders", f"{root}/customers", broadcast_limit=0)
+    flow = OrderFlow(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers", broadcast_limit=0)
+    for path in landing:
+        _arrive(spark, path, f"{root}/orders")
+        hops.run_bronze()
+        flow.load_orders()
+    hops.run_silver()
+    flow.load_customers()
+    flow.clean_orders()
+    batches = lambda folder: len([f for f in fs.list_dir(spark, f"{folder}/commits") if f.name.isdigit()])
+    assert batches(f"{root}/hops/checkpoints/orders_silver") > 1 and hops.silver().count() == 7
+    assert batches(f"{root}/flow/checkpoints/orders_cleaned") > 1 and flow.orders_cleaned().count() == 8
+
+
 def test_bronze_lineage_and_remembered_schema(spark):
     root, landing = _setup(spark, [ORDER_ROWS[:4], ORDER_ROWS[4:]])
     hops = OrderHops(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers")
