@@ -115,21 +115,28 @@ class BlockMaxIndex:
                 own: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the k examples of largest cosine above 0, ties to the earlier.  With ``own``
         the texts are the examples themselves, and each leaves itself out.  The blocks that promise
-        most are opened first, then all that could still hold a nearer example."""
+        most are opened first, then all that could still hold a nearer example.  Only the first ones
+        are ranked for the bound, so the time for it does not grow with the number of examples."""
+        first = -(-2 * k // BLOCK) + 1
         for low in range(0, len(vectors), TEXTS):
             some = vectors[low:low + TEXTS]
-            texts, cosine = np.zeros((len(some), len(self.most))), np.zeros((len(some), self.size))
+            texts, cosine = np.zeros((len(some), len(self.most))), np.zeros((len(some), len(self.blocks) * BLOCK))
             for row, (terms, weights) in zip(texts, some, strict=True):
                 row[terms] = weights
-            reach = texts @ self.most
+            reach, rows = texts @ self.most, np.arange(len(some))
+            best = np.argsort(-reach, axis=1)[:, :first]
             chosen = np.zeros(reach.shape, bool)
-            np.put_along_axis(chosen, np.argsort(-reach, axis=1)[:, :-(-2 * k // BLOCK) + 1], True, 1)
-            for _ in range(2):
-                self.open(texts, chosen, cosine)
-                if own:
-                    cosine[np.arange(len(some)), low + np.arange(len(some))] = 0
-                least = np.partition(cosine, -k, axis=1)[:, -k] if self.size > k else np.zeros(len(some))
-                chosen = ~chosen & (reach > 0) & (reach >= least[:, None] - 1e-9)
+            np.put_along_axis(chosen, best, True, 1)
+            self.open(texts, chosen, cosine)
+            if own:
+                cosine[rows, low + rows] = 0
+            least = np.zeros(len(some))
+            if self.size > k:
+                opened = cosine.reshape(len(some), -1, BLOCK)[rows[:, None], best].reshape(len(some), -1)
+                least = np.partition(opened, -k, axis=1)[:, -k]
+            self.open(texts, ~chosen & (reach > 0) & (reach >= least[:, None] - 1e-9), cosine)
+            if own:
+                cosine[rows, low + rows] = 0
             for row, bound in zip(cosine, least, strict=True):
                 best = np.flatnonzero((row >= bound) & (row > 0))
                 best = best[np.argsort(-row[best], kind="stable")[:k]]
