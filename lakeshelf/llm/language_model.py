@@ -37,6 +37,7 @@ from lakeshelf.llm.words import blocks, hash_spans, words_of
 
 END = np.int64(-1)
 FREQUENT = 65_536
+LEADING_BITS = 18
 VOCABULARY, CLASS_WORDS = 4_096, 64
 HIDDEN = 32
 TRAIN_LANES, TRAIN_STEPS = 512, 16
@@ -69,6 +70,12 @@ class Lexicon:
     count: np.ndarray
     number: np.ndarray
 
+    def __post_init__(self):
+        """Hashes are spread evenly, so their first bits lead to within a few places of a word."""
+        half = 1 << LEADING_BITS - 1
+        self.begin = np.searchsorted(self.word, np.arange(-half, half) << 64 - LEADING_BITS).astype(np.int32)
+        self.most = int(np.diff(self.begin, append=len(self.word)).max())
+
     @classmethod
     def of(cls, word: np.ndarray, count: np.ndarray) -> Lexicon:
         """From words by falling count, the end token first."""
@@ -77,7 +84,12 @@ class Lexicon:
 
     def find(self, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each token in the lexicon, and whether it is there."""
-        at = np.minimum(np.searchsorted(self.word, token), len(self.word) - 1)
+        last = np.int32(len(self.word) - 1)
+        at = self.begin[(token >> 64 - LEADING_BITS) + (1 << LEADING_BITS - 1)]
+        np.minimum(at, last, out=at)
+        for _ in range(self.most):
+            at += self.word[at] < token
+            np.minimum(at, last, out=at)
         return at, self.word[at] == token
 
     def numbers(self, token: np.ndarray) -> np.ndarray:
@@ -86,7 +98,10 @@ class Lexicon:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """Of each value, in place."""
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.divide(1, x, out=x)
 
 
 def shares(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,20 +136,33 @@ class Network:
         for p in self.parameters:
             p[...], values = values[:p.size].reshape(p.shape), values[p.size:]
 
+    @property
+    def inner_gates(self) -> np.ndarray:
+        """The inner weights of each gate, a view."""
+        return self.inner.reshape(HIDDEN, 3, HIDDEN).transpose(1, 0, 2)
+
     def step(self, state: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and what backpropagation needs; an end token clears the state."""
-        x, h = self.inputs[token], state @ self.inner
-        gates = sigmoid(x[:, :2 * HIDDEN] + h[:, :2 * HIDDEN])
-        reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(x[:, 2 * HIDDEN:] + reset * h[:, 2 * HIDDEN:])
-        after = (new + keep * (state - new)) * (token > 0)[:, None]
-        return after, reset, keep, new, h[:, 2 * HIDDEN:]
+        x = self.inputs.reshape(-1, HIDDEN).take(3 * token + np.arange(3)[:, None], 0)
+        h = np.matmul(state, self.inner_gates)
+        x[:2] += h[:2]
+        reset, keep = sigmoid(x[:2])
+        new = reset * h[2]
+        new += x[2]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        after[token == 0] = 0
+        return after, reset, keep, new, h[2]
 
     def outputs(self, state: np.ndarray, token: np.ndarray, learn: bool = False):
         """log p(token | state), with the class alone for words outside the vocabulary.  To learn:
         also the slopes of the summed loss by state and by the output parameters."""
         kind, rows = token // CLASS_WORDS, np.arange(len(token))
-        off, total = shares(state @ self.to_class + self.class_bias)
+        off = state @ self.to_class
+        off += self.class_bias
+        off, total = shares(off)
         score = np.log(off[rows, kind] / total)
         if learn:
             off /= total[:, None]
@@ -142,17 +170,23 @@ class Network:
             back, slopes = off @ self.to_class.T, [state.T @ off, off.sum(0), np.zeros_like(self.to_word), np.zeros_like(self.word_bias)]
         order = np.argsort(kind.astype(np.uint8), kind="stable")
         ends = np.searchsorted(kind[order], np.arange(VOCABULARY // CLASS_WORDS + 1))
-        sorted_state, sorted_token = state[order], token[order]
+        sorted_state, sorted_token = state.take(order, 0), token[order]
+        within, sorted_back = np.ones(len(token), score.dtype), np.zeros_like(state) if learn else None
         for c in np.flatnonzero(np.diff(ends)).tolist():
             some, words = slice(ends[c], ends[c + 1]), slice(c * CLASS_WORDS, (c + 1) * CLASS_WORDS)
-            off, total = shares(sorted_state[some] @ self.to_word[words].T + self.word_bias[words])
-            own = np.arange(len(off)), sorted_token[some] - c * CLASS_WORDS
-            score[order[some]] += np.log(off[own] / total)
+            off = sorted_state[some] @ self.to_word[words].T
+            off += self.word_bias[words]
+            off, total = shares(off)
+            own = rows[:len(off)], sorted_token[some] - c * CLASS_WORDS
+            within[some] = off[own] / total
             if learn:
                 off /= total[:, None]
                 off[own] -= 1
-                back[order[some]] += off @ self.to_word[words]
+                np.matmul(off, self.to_word[words], out=sorted_back[some])
                 slopes[2][words], slopes[3][words] = off.T @ sorted_state[some], off.sum(0)
+        score[order] += np.log(within)
+        if learn:
+            back[order] += sorted_back
         return (score, back, slopes) if learn else score
 
     def train(self, tokens: np.ndarray) -> None:
@@ -170,20 +204,29 @@ class Network:
                 saved.append(rest)
             _, back, slopes = self.outputs(np.concatenate(states), window.ravel(), learn=True)
             back = back.reshape(len(window), lanes, HIDDEN)
-            into, inner, later = np.empty((len(window), lanes, 3 * HIDDEN), np.float32), np.zeros_like(self.inner), np.zeros_like(state)
+            into, inner, later = np.empty((3, len(window), lanes, HIDDEN), np.float32), np.zeros((3, HIDDEN, HIDDEN), np.float32), np.zeros_like(state)
             for t in range(len(window) - 1, -1, -1):
-                before, (reset, keep, new, h) = states[t], saved[t]
-                later = later * (window[t] > 0)[:, None]
-                by_new = later * (1 - keep) * (1 - new * new)
-                by_reset = by_new * h * reset * (1 - reset)
-                by_keep = later * (before - new) * keep * (1 - keep)
-                into[t] = np.concatenate((by_reset, by_keep, by_new), 1)
-                through = np.concatenate((by_reset, by_keep, by_new * reset), 1)
-                inner += before.T @ through
-                later = later * keep + through @ self.inner.T + back[t]
+                before, (reset, keep, new, h), (by_reset, by_keep, by_new) = states[t], saved[t], into[:, t]
+                later[window[t] == 0] = 0
+                kept = later * keep
+                np.subtract(later, kept, out=by_new)
+                by_new *= 1 - new * new
+                through = by_new * reset
+                np.multiply(through, h, out=by_reset)
+                by_reset *= 1 - reset
+                np.subtract(before, new, out=by_keep)
+                by_keep *= kept
+                by_keep *= 1 - keep
+                later = kept
+                later += back[t]
+                for gate, slope in enumerate((by_reset, by_keep, through)):
+                    inner[gate] += before.T @ slope
+                    later += slope @ self.inner_gates[gate].T
             order = np.argsort(window.ravel(), kind="stable")
             token, first = np.unique(window.ravel()[order], return_index=True)
-            self.learn(0, np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], first), window.size, token)
+            by_token = [np.add.reduceat(slope.reshape(-1, HIDDEN).take(order, 0), first) for slope in into]
+            self.learn(0, np.concatenate(by_token, 1), window.size, token)
+            inner = inner.transpose(1, 0, 2).reshape(self.inner.shape)
             for i, slope in enumerate((inner, *slopes), 1):
                 self.learn(i, slope, window.size)
 
