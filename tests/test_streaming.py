@@ -10,6 +10,7 @@ from lakeshelf.plans.orders import daily_books_backfill
 from lakeshelf.session import new_dir
 from lakeshelf.sources.sinks import write_json_lines
 from lakeshelf.storage import fs
+from lakeshelf.streaming import hops as order_hops
 from lakeshelf.streaming import ingest
 from lakeshelf.streaming.hops import OrderHops
 from lakeshelf.streaming.ingest import remembered_schema
@@ -105,6 +106,22 @@ def test_joined_backlog_is_split_by_its_bytes(spark, monkeypatch):
     assert batches(f"{root}/flow/checkpoints/orders_cleaned") > 1 and flow.orders_cleaned().count() == 8
 
 
+def test_state_is_parted_by_the_orders_that_the_first_start_finds(spark, monkeypatch):
+    root, landing = _setup(spark, [ORDER_ROWS[:6], ORDER_ROWS[6:]])
+    hops = OrderHops(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers")
+    cores = spark.sparkContext.defaultParallelism
+    _arrive(spark, landing[0], f"{root}/orders")
+    hops.run_bronze()
+    hops.run_silver()
+    monkeypatch.setattr(order_hops, "ORDERS_PER_PARTITION", hops.silver().count() / (cores + 3))
+    hops.run_gold()
+    _arrive(spark, landing[1], f"{root}/orders")
+    hops.run_all()  # a restart keeps the partitions of the first start
+    state = fs.list_dir(spark, f"{hops.checkpoint('daily_customer_books')}/state/0")
+    assert len([f for f in state if f.name.isdigit()]) == cores + 3
+    assert bag(hops.gold()) == bag(daily_books_backfill(spark.createDataFrame(ORDER_ROWS, ORDERS), spark.read.json(f"{root}/customers")))
+
+
 def test_bronze_lineage_and_remembered_schema(spark):
     root, landing = _setup(spark, [ORDER_ROWS[:4], ORDER_ROWS[4:]])
     hops = OrderHops(spark, f"{root}/flow", f"{root}/orders", f"{root}/customers")
